@@ -67,13 +67,13 @@ class _Weights:
         purchase = self.actions[np.full(len(pairs), CANDIDATE_ACTION)]
         queries = np.hstack([matrix(pairs["embedding"], self.merchant_width), purchase])
         keys = np.hstack([matrix(pairs["vectors"].flatten(), self.merchant_width), self.actions[actions]])
-        return Embedded(queries, queries, keys, ragged(pairs["copies"])[0], lengths)
+        return Embedded(queries.T, queries.T, np.ascontiguousarray(keys.T), ragged(pairs["copies"])[0], lengths)
 
     def pool(self, rows: Embedded) -> np.ndarray:
         return Pooling(rows, self.attention).pooled
 
     def score(self, rows: Embedded) -> np.ndarray:
-        return sigmoid(Prediction(rows, self.attention, self.head).log_odds)[:, None]
+        return sigmoid(Prediction(rows, self.attention, self.head).log_odds)[None]
 
 
 class StoredNetwork:
@@ -148,7 +148,7 @@ class StoredNetwork:
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     some = batch.slice(start, _ROWS_AT_ONCE)
-                    yield pa.record_batch([*some.select(kept).columns, *compute(weights.embed(some)).T], [*kept, *names])
+                    yield pa.record_batch([*some.select(kept).columns, *compute(weights.embed(some))], [*kept, *names])
 
         schema = pairs.selectExpr(*kept, *(f"0D AS {name}" for name in names)).schema
         return lookup(candidates, pairs.fillna({"history_length": 0}).mapInArrow(apply, schema), PAIR_KEYS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -82,4 +83,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def pairwise_auc(labels: Sequence[int] | pd.Series, scores: Sequence[float] | pd.Series) -> float:
     """AUC by its definition: over all positive-negative pairs, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+    positive, negative = scores[labels == 1, None], scores[labels == 0]
+    return float((positive > negative).mean() + (positive == negative).mean() / 2)
+
+
+class Stopped(RuntimeError):
+    """Stands in for a crash."""
+
+
+def fail_once_after(monkeypatch, owner: type, method: str, calls: int = 1) -> None:
+    """Raise :class:`Stopped` as soon as a method has done its work ``calls`` times."""
+    original, finished = getattr(owner, method), count(1)
+
+    def failing(*arguments, **options):
+        result = original(*arguments, **options)
+        if next(finished) == calls:
+            raise Stopped
+        return result
+
+    monkeypatch.setattr(owner, method, failing)
