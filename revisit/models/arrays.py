@@ -15,8 +15,8 @@ def vector(column: ArrowColumn) -> np.ndarray:
 
 
 def ragged(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """The elements of a column of lists, end to end, and each list's length. A null list is empty."""
-    return vector(pc.list_flatten(column)), vector(pc.list_value_length(column).fill_null(0))
+    """The elements of a column of lists, end to end, and each list's length. Nulls read as empty or as 0."""
+    return vector(pc.list_flatten(column).fill_null(0)), vector(pc.list_value_length(column).fill_null(0))
 
 
 def matrix(column: ArrowColumn, width: int) -> np.ndarray:

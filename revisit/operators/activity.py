@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,18 @@ def with_derived_measures(totals: DataFrame, grain: Grain) -> DataFrame:
     return totals.withColumns(derived).drop("first_time", "last_time")
 
 
+def user_routes(log: DataFrame) -> list[DataFrame]:
+    """The log in parts that share no user, arranged for grains that are keyed by ``user_id``.
+
+    A user's rows are scattered over the input, so map-side combining would barely shrink their
+    facts. Moving each row once, by user, is several times cheaper and serves every such grain.
+    Hot users are kept out of that shuffle, and their facts are spread by value as usual.
+    """
+    ordinary, hot = split_hot(log, "user_id")
+    by_user = ordinary.repartition("user_id")
+    return [by_user] if hot is None else [by_user, hot]
+
+
 def activity_profile(log: DataFrame, grain: Grain) -> DataFrame:
     """One row of measures per key of ``grain`` in a clean log."""
     totals = distinct_facts(log, grain).groupBy(*grain.keys).agg(*fact_totals(grain))
@@ -115,14 +128,6 @@ def activity_profile(log: DataFrame, grain: Grain) -> DataFrame:
 
 
 def shopper_profiles(log: DataFrame, *grains: Grain) -> list[DataFrame]:
-    """:func:`activity_profile` for grains that are keyed by ``user_id``, from one shuffle of the log.
-
-    A user's rows are scattered over the input, so map-side combining would barely shrink their
-    facts. Moving each row once, by user, is several times cheaper and serves every such grain.
-    Hot users are kept out of that shuffle and take the general route.
-    """
-    ordinary, hot = split_hot(log, "user_id")
-    by_user = ordinary.repartition("user_id")
-    if hot is None:
-        return [activity_profile(by_user, grain) for grain in grains]
-    return [activity_profile(by_user, grain).unionByName(activity_profile(hot, grain)) for grain in grains]
+    """:func:`activity_profile` for grains that are keyed by ``user_id``, all from one shuffle of the log."""
+    routes = user_routes(log)
+    return [reduce(DataFrame.unionByName, (activity_profile(part, grain) for part in routes)) for grain in grains]

@@ -22,9 +22,11 @@ def earliest_actions(log: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     return first_per_key(log, "user_id", ["log_seq"], length, "entry_no")
 
 
-def latest_actions(log: DataFrame, order: Sequence[str], length: int = HISTORY_LENGTH) -> DataFrame:
+def latest_actions(
+    log: DataFrame, order: Sequence[str], length: int = HISTORY_LENGTH, may_be_hot: bool = True
+) -> DataFrame:
     """Each user's last ``length`` rows in ``order``. ``entry_no`` rises with that order and ends at -1."""
-    kept = first_per_key(log, "user_id", [F.desc(column) for column in order], length, "entry_no")
+    kept = first_per_key(log, "user_id", [F.desc(column) for column in order], length, "entry_no", may_be_hot)
     return kept.withColumn("entry_no", F.expr("-entry_no"))
 
 

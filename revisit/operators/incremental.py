@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from revisit.operators.activity import (
     Grain,
     distinct_facts,
     fact_totals,
+    user_routes,
     with_derived_measures,
 )
-from revisit.sources.store import Store, without_stored
-from revisit.sources.workspace import materialize
+from revisit.sources.store import Store, matching, without_stored
+from revisit.sources.workspace import materialized
 
 
 class StoredProfiles:
@@ -33,12 +36,6 @@ class StoredProfiles:
         if self._store.is_empty():
             self._seed()
 
-    def _seed(self) -> None:
-        found = materialize(distinct_facts(self._log, self._grain))
-        profiles = found.groupBy(*self._grain.keys).agg(*fact_totals(self._grain), F.expr("0L AS added_rows"))
-        members = found.where(f"kind != {ACTION_FACT}").select(*self._member_columns)
-        self._store.commit({"profiles": profiles, "members": members, "counted": self._log.select("log_seq").limit(0)})
-
     def current(self) -> DataFrame:
         """Every key's measures, and in ``added_rows`` how many of its actions came from deliveries."""
         return with_derived_measures(self._store.current("profiles", self._grain.keys), self._grain)
@@ -49,37 +46,50 @@ class StoredProfiles:
         Each value of ``delivery``, such as a date, is committed on its own and in order, with the
         profiles as they stand after it. A backlog of deliveries shares one probe of the stored tables.
         """
-        grain, keys = self._grain, list(self._grain.keys)
-        fresh = without_stored(actions, "log_seq", self._log, self._store.rows("counted"))
-        fresh = materialize(fresh.withColumn("delivery", F.lit(0) if delivery is None else delivery))
-        if fresh.isEmpty():
-            return
-        found = materialize(self._uncounted(distinct_facts(fresh, grain.within("delivery"))))
+        unseen = without_stored(actions, "log_seq", self._log, self._store.rows("counted"))
+        with materialized(unseen.withColumn("delivery", F.lit(0) if delivery is None else delivery)) as fresh:
+            if fresh.isEmpty():
+                return
+            with materialized(self._uncounted(distinct_facts(fresh, self._grain.within("delivery")))) as found:
+                tables = {
+                    "profiles": self._profiles_after(found),
+                    "members": found.where(f"kind != {ACTION_FACT}").select("delivery", *self._member_columns),
+                    "counted": fresh.select("delivery", "log_seq"),
+                }
+                self._store.commit_each(tables, "delivery")
+        self._store.compact("profiles", self._grain.keys)
+
+    def _seed(self) -> None:
+        grain = self._grain
+        parts = user_routes(self._log) if "user_id" in grain.keys else [self._log]
+        with materialized(reduce(DataFrame.unionByName, (distinct_facts(part, grain) for part in parts))) as found:
+            tables = {
+                "profiles": found.groupBy(*grain.keys).agg(*fact_totals(grain), F.expr("0L AS added_rows")),
+                "members": found.where(f"kind != {ACTION_FACT}").select(*self._member_columns),
+                "counted": self._log.select("log_seq").where("false"),
+            }
+            self._store.commit(tables)
 
+    def _profiles_after(self, found: DataFrame) -> DataFrame:
+        """The totals of each changed key after each delivery: its stored totals, and then a running sum."""
+        grain, keys = self._grain, self._grain.keys
         changes = found.groupBy("delivery", *keys).agg(*fact_totals(grain)).withColumn("added_rows", F.col(grain.rows))
-        before = self._store.current("profiles", keys, among=fresh)
         so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY delivery NULLS FIRST)"
         folds = dict.fromkeys([*grain.counts, "added_rows"], "sum")
         if grain.span:
             folds.update(first_time="min", last_time="max")
-        profiles = (
-            before.unionByName(changes, allowMissingColumns=True)
+        return (
+            self._store.current("profiles", keys, among=found)
+            .unionByName(changes, allowMissingColumns=True)
             .withColumns({name: F.expr(f"{fold}({name}) {so_far}") for name, fold in folds.items()})
             .where("delivery IS NOT NULL")
         )
-        tables = {
-            "profiles": profiles,
-            "members": found.where(f"kind != {ACTION_FACT}").select("delivery", *self._member_columns),
-            "counted": fresh.select("delivery", "log_seq"),
-        }
-        self._store.commit_each(tables, "delivery")
-        self._store.compact("profiles", keys)
 
     def _uncounted(self, found: DataFrame) -> DataFrame:
         """All action facts, and each new member in the first delivery that brings it."""
         members = found.where(f"kind != {ACTION_FACT}")
         # Reducing the large stored side first leaves an anti-join between two small ones.
-        known = self._store.rows("members").join(members, self._member_columns, "left_semi")
+        known = matching(self._store.rows("members"), members, self._member_columns)
         new = members.groupBy(*self._member_columns).agg(F.expr("min(delivery) AS delivery"))
         new = new.join(known, self._member_columns, "left_anti")
         return found.where(f"kind = {ACTION_FACT}").unionByName(new, allowMissingColumns=True)

@@ -44,18 +44,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str | Column], limit: int, place: str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: str, order: Sequence[str | Column], limit: int, place: str, may_be_hot: bool = True
+) -> DataFrame:
     """Each key's first ``limit`` rows in ``order``, numbered from 1 in the column ``place``.
 
     Spark trims every input partition to ``limit`` rows per key before the shuffle. A hot key is in
     every partition, so it gets a further trim, in salted groups, before its rows meet in one task.
+    A caller that knows no key to be hot saves the probe for them with ``may_be_hot``.
     """
 
     def trimmed(frame: DataFrame, *groups: str) -> DataFrame:
         numbering = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return frame.withColumn(place, numbering).where(f"{place} <= {limit}")
 
-    ordinary, hot = split_hot(rows, key)
+    ordinary, hot = split_hot(rows, key) if may_be_hot else (rows, None)
     if hot is None:
         return trimmed(ordinary, key)
     salted = hot.withColumn("_salt", F.spark_partition_id() % _SALTS)

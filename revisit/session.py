@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from revisit.sources.files import Files, join
+from revisit.sources.files import Files, join, unique_name
 from revisit.sources.workspace import scratch_folder
 
 T = TypeVar("T")
@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more classes than the default cache holds, and evicted ones are compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Exact distinct counts need streaming state that outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,7 +58,7 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         files = Files(spark)
-        path = files.qualified(join(scratch_folder(spark), f"{package.name}-modules.zip"))
+        path = files.qualified(join(scratch_folder(spark), f"{unique_name(package.name)}.zip"))
         files.write_bytes(path, content.getvalue())
         context.addPyFile(path)
         _shipped.add(context)

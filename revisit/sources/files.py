@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,9 +39,9 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def beside(self, path: str, name: str) -> str:
-        """The path of ``name`` in the folder that holds ``path``."""
-        return join(self.qualified(path).rpartition("/")[0], name)
+    def parent(self, path: str) -> str:
+        """The folder that holds ``path``."""
+        return self._path(self.qualified(path)).getParent().toString()
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -56,18 +58,25 @@ class Files:
         found = (entry.getPath().toString() for entry in system.globStatus(location) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
-    def make_folder(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.mkdirs(location)
-
-    def scratch_folder(self, parent: str, prefix: str) -> str:
+    def scratch_folder(self, parent: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
-        path = join(parent, unique_name(prefix))
+        path = join(parent, unique_name("scratch"))
         system, location = self._locate(path)
         system.mkdirs(location)
         system.deleteOnExit(location)
         return path
 
+    @contextmanager
+    def draft(self, parent: str) -> Iterator[str]:
+        """A free path inside a new hidden folder in ``parent``. What has not been moved out is removed afterwards."""
+        folder = join(parent, unique_name("_draft"))
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield join(folder, "draft")
+        finally:
+            system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that must still be free."""
         system, destination = self._locate(target)
@@ -88,22 +97,16 @@ class Files:
 
     def write_bytes(self, path: str, content: bytes, replace: bool = False) -> None:
         """Create a file that appears only once it is complete. Unless ``replace``, its name must be free."""
-        draft = self.beside(path, unique_name("_draft"))
-        system, location = self._locate(draft)
-        stream = system.create(location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        (self.replace_file if replace else self.move)(draft, path)
+        with self.draft(self.parent(path)) as draft:
+            system, location = self._locate(draft)
+            with closing(system.create(location)) as stream:
+                stream.write(content)
+            (self.replace_file if replace else self.move)(draft, path)
 
     def write_json(self, path: str, value: Any, replace: bool = False) -> None:
         self.write_bytes(path, json.dumps(value, indent=2).encode(), replace)
 
     def read_json(self, path: str) -> Any:
         system, location = self._locate(path)
-        stream = system.open(location)
-        try:
+        with closing(system.open(location)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()

@@ -1,7 +1,7 @@
 """Changing stored Parquet tables so that a stopped run can be repeated. One writer at a time.
 
-Nothing is rewritten or deleted: new files are written under a hidden name and then renamed into
-view. The cost of a change follows the size of the change, not of the table.
+Stored files are never rewritten or deleted: new ones are written under a hidden name and then renamed
+into view. The cost of a change follows the size of the change, not of the table.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ COMPACT_AFTER = 32
 _FULL_COPY = ".all"
 
 
+def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a stored table that some ``rows`` concern. If they are few, it is scanned but not shuffled."""
+    return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def without_stored(rows: DataFrame, key: str, *stored: DataFrame) -> DataFrame:
     """One copy of each of ``rows`` whose ``key`` is in none of the ``stored`` tables.
 
@@ -61,13 +66,13 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be missing. The first rows of a table appear all at once."""
-        draft = join(self._files.scratch_folder(self._files.beside(self._path, ""), "_draft"), "rows")
-        rows.write.parquet(draft, partitionBy=self._partition_by or None)
-        if not self.exists():
-            self._files.move(draft, self._path)
-            return
-        for name in self._files.matching(draft, "*/" * len(self._partition_by) + "part-*"):
-            self._files.move(join(draft, name), join(self._path, name))
+        with self._files.draft(self._files.parent(self._path)) as draft:
+            rows.write.parquet(draft, partitionBy=self._partition_by or None)
+            if not self.exists():
+                self._files.move(draft, self._path)
+                return
+            for name in self._files.matching(draft, "*/" * len(self._partition_by) + "part-*"):
+                self._files.move(join(draft, name), join(self._path, name))
 
     def insert(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks."""
@@ -95,16 +100,19 @@ class Store:
 
     def commit(self, tables: Mapping[str, DataFrame], batch: int | None = None) -> None:
         """Write one batch, by default under the next free number."""
-        self._publish(self._write_draft(tables), batch)
+        with self._files.draft(self._root) as draft:
+            self._write(tables, draft)
+            self._publish(draft, batch)
 
     def commit_each(self, tables: Mapping[str, DataFrame], column: str) -> None:
         """Commit one batch per value of ``column``, in the order of its text, from one write of each table."""
-        draft = self._write_draft(tables, partition_by=column)
-        pieces = [name.split("/") for name in self._files.matching(draft, f"*/{column}=*")]
-        for table, value in pieces:
-            self._files.move(join(draft, table, value), join(draft, value, table))
-        for value in sorted({value for _, value in pieces}):
-            self._publish(join(draft, value))
+        with self._files.draft(self._root) as draft:
+            self._write(tables, draft, partition_by=column)
+            pieces = [name.split("/") for name in self._files.matching(draft, f"*/{column}=*")]
+            for table, value in pieces:
+                self._files.move(join(draft, table, value), join(draft, value, table))
+            for value in sorted({value for _, value in pieces}):
+                self._publish(join(draft, value))
 
     def rows(self, table: str) -> DataFrame:
         """The rows that all batches have added to ``table``."""
@@ -120,7 +128,7 @@ class Store:
             return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
 
         if among is not None:
-            return latest(self._read(table, [base, *upserts]).join(among.select(*keys).distinct(), keys, "left_semi"))
+            return latest(matching(self._read(table, [base, *upserts]), among, keys))
         unchanged = self._read(table, [base]).drop("batch")
         if not upserts:
             return unchanged
@@ -132,15 +140,13 @@ class Store:
         if len(self._folders(table)) > after:
             self.commit({table + _FULL_COPY: self.current(table, keys)})
 
-    def _write_draft(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> str:
-        draft = join(self._files.scratch_folder(self._root, "_draft"), "tables")
+    def _write(self, tables: Mapping[str, DataFrame], draft: str, partition_by: str | None = None) -> None:
         writes = [
             partial(rows.write.parquet, join(draft, name), partitionBy=partition_by) for name, rows in tables.items()
         ]
         side_by_side(self._spark, *writes)
         for name, rows in tables.items():
             self._schemas[name] = StructType([field for field in rows.schema if field.name != partition_by])
-        return draft
 
     def _publish(self, draft: str, batch: int | None = None) -> None:
         number = max(self.batches(), default=-1) + 1 if batch is None else batch

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the application."""
-    return Files(spark).scratch_folder(shared_folder(spark), "scratch")
+    return Files(spark).scratch_folder(shared_folder(spark))
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -51,3 +53,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     that Spark knows when it chooses a join strategy.
     """
     return write_table(frame, join(scratch_folder(frame.sparkSession), "rows"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a ``with`` block, so that a long-running stream leaves nothing behind."""
+    with Files(frame.sparkSession).draft(shared_folder(frame.sparkSession)) as path:
+        yield write_table(frame, path)

@@ -8,7 +8,7 @@ from revisit.functions.sequences import action_code
 from revisit.operators.histories import MERCHANT_HISTORY, collect_histories, latest_actions, padded
 from revisit.schema import HISTORY_LENGTH
 from revisit.sources.store import Store, without_stored
-from revisit.sources.workspace import materialize
+from revisit.sources.workspace import materialized
 from revisit.streaming.feed import FeedJob, Flow
 
 # The stored lists, and the column of an entry that fills each.
@@ -32,23 +32,26 @@ class LatestHistories(FeedJob):
         self._log = user_log
         self._length = length
         if self._store.is_empty():
-            self._upsert(_entries(user_log))
+            self._upsert(latest_actions(_entries(user_log), ["log_seq"], length))
 
     def flows(self, feed: DataFrame) -> list[Flow]:
         return [Flow("histories", _entries(feed), self._extend)]
 
     def result(self) -> DataFrame:
         users = self._store.current("histories", ["user_id"])
-        summary = users.selectExpr("user_id", "kept_rows", "element_at(log_seqs, -1) AS last_log_seq", *MERCHANT_HISTORY)
-        return padded(summary, MERCHANT_HISTORY, self._length)
+        last = "element_at(log_seqs, -1) AS last_log_seq"
+        return padded(users.selectExpr("user_id", "kept_rows", last, *MERCHANT_HISTORY), MERCHANT_HISTORY, self._length)
 
     def _extend(self, entries: DataFrame) -> None:
-        fresh = materialize(without_stored(entries, "log_seq", self._log))
-        changed = self._store.current("histories", ["user_id"], among=fresh)
-        kept = changed.selectExpr("user_id", f"inline(arrays_zip({', '.join(_LISTS)})) AS ({', '.join(_LISTS.values())})")
-        self._upsert(kept.unionByName(fresh).distinct())
-
-    def _upsert(self, entries: DataFrame) -> None:
-        latest = latest_actions(entries, ["log_seq"], self._length)
+        with materialized(without_stored(entries, "log_seq", self._log)) as fresh:
+            kept = self._store.current("histories", ["user_id"], among=fresh).selectExpr(
+                "user_id", f"inline(arrays_zip({', '.join(_LISTS)})) AS ({', '.join(_LISTS.values())})"
+            )
+            # From here on a user has at most two histories' worth of rows.
+            both = kept.unionByName(latest_actions(fresh, ["log_seq"], self._length).drop("entry_no"))
+            merged = both.repartition("user_id").distinct()
+            self._upsert(latest_actions(merged, ["log_seq"], self._length, may_be_hot=False))
+
+    def _upsert(self, latest: DataFrame) -> None:
         self._store.commit({"histories": collect_histories(latest, _LISTS)})
         self._store.compact("histories", ["user_id"])

@@ -10,8 +10,8 @@ from revisit.operators.cleaning import clean_log
 from revisit.operators.matrix import FeatureTables
 from revisit.schema import PAIR_KEYS, PURCHASE, TREE_INPUTS
 from revisit.sources.files import join
-from revisit.sources.store import AppendTable, Store
-from revisit.sources.workspace import materialize
+from revisit.sources.store import AppendTable, Store, matching
+from revisit.sources.workspace import materialized
 from revisit.streaming.feed import FeedJob, Flow
 
 _SCORES = "log_seq bigint, user_id bigint, merchant_id bigint, event_time timestamp_ntz, prob double"
@@ -58,12 +58,7 @@ class PurchaseScores(FeedJob):
         return self._scores.read(_SCORES)
 
     def _score(self, batch: DataFrame) -> None:
-        purchases = materialize(self._scores.missing(batch))
-
-        def needed(table: DataFrame, keys: list[str]) -> DataFrame:
-            """Only what the batch asks for, so that the stored table is scanned but not shuffled."""
-            return table.join(purchases.select(*keys).distinct(), keys, "left_semi")
-
-        features = FeatureTables(**{name: needed(self._features[name], keys) for name, keys in _FEATURE_KEYS.items()})
-        matrix = features.matrix(purchases, needed(self._user_info, ["user_id"]))
-        self._scores.append(with_scores(matrix, self._ensemble).select(*purchases.columns, "prob"))
+        with materialized(self._scores.missing(batch)) as purchases:
+            tables = {name: matching(self._features[name], purchases, keys) for name, keys in _FEATURE_KEYS.items()}
+            matrix = FeatureTables(**tables).matrix(purchases, matching(self._user_info, purchases, ["user_id"]))
+            self._scores.append(with_scores(matrix, self._ensemble).select(*purchases.columns, "prob"))
