@@ -14,7 +14,7 @@ from revisit.functions.sequences import action_code
 from revisit.models.arrays import matrix, ragged, sigmoid
 from revisit.models.attention.network import Embedded, Pooling, Prediction
 from revisit.operators.histories import CANDIDATE_ACTION, collect_histories, earliest_actions
-from revisit.operators.skew import lookup
+from revisit.operators.skew import find_salts, lookup
 from revisit.schema import ACTIONS, HISTORY_LENGTH, PADDING, PAIR_KEYS, InputError
 from revisit.session import ship_package
 
@@ -151,7 +151,8 @@ class StoredNetwork:
                     yield pa.record_batch([*some.select(kept).columns, *compute(weights.embed(some))], [*kept, *names])
 
         schema = pairs.selectExpr(*kept, *(f"0D AS {name}" for name in names)).schema
-        return lookup(candidates, pairs.fillna({"history_length": 0}).mapInArrow(apply, schema), PAIR_KEYS)
+        results = pairs.fillna({"history_length": 0}).mapInArrow(apply, schema)
+        return lookup(candidates, results, PAIR_KEYS, salts=find_salts(candidates, PAIR_KEYS))
 
 
 def _entries(log: DataFrame, length: int) -> DataFrame:

@@ -72,7 +72,10 @@ def _stored_tree(tree_no: int, stored: Sequence[Row], inputs: Sequence[str]) ->
     unknown = sorted({node.feature for node in stored} - {None, *inputs})
     if unknown:
         raise InputError(f"tree {tree_no} splits on the unknown feature(s) {', '.join(unknown)}")
-    nodes = [Node(leaf=node.leaf) if node.feature is None else Node(inputs.index(node.feature), *node[1:4]) for node in stored]
+    nodes = [
+        Node(leaf=leaf) if feature is None else Node(inputs.index(feature), threshold, below, not_below)
+        for feature, threshold, below, not_below, leaf in stored
+    ]
     children = [child for node in nodes if node.is_split for child in (node.below, node.not_below)]
     is_complete = all((node.threshold if node.is_split else node.leaf) is not None for node in nodes)
     if not is_complete or len(children) != len(nodes) - 1 or set(children) != set(range(1, len(nodes))):

@@ -45,7 +45,8 @@ def _settle(block: _Routed, refitted: Sequence[np.ndarray]) -> _Routed:
 def _leaf_sums(block: _Routed, refitted: Sequence[np.ndarray], leaf_count: int) -> list[np.ndarray]:
     block = _settle(block, refitted)
     chance = sigmoid(block.margins)
-    return [np.bincount(block.leaves[0], weights, leaf_count) for weights in (None, block.labels - chance, chance * (1 - chance))]
+    residuals, weights = block.labels - chance, chance * (1 - chance)
+    return [np.bincount(block.leaves[0], summed, leaf_count) for summed in (None, residuals, weights)]
 
 
 def refit_leaves(

@@ -128,7 +128,9 @@ def _credits(tree: Tree, reaching: Mapping[int, int]) -> dict[int, tuple[int, fl
     return credits
 
 
-def top_reasons(rows: DataFrame, background: DataFrame, ensemble: Ensemble, keys: Sequence[str], count: int) -> DataFrame:
+def top_reasons(
+    rows: DataFrame, background: DataFrame, ensemble: Ensemble, keys: Sequence[str], count: int
+) -> DataFrame:
     """For each row, the ``count`` features whose splits moved its margin most, ties going by name.
 
     A split is credited with the change in the leaf value expected over the ``background`` rows.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revisit.operators.skew import lookup
+from revisit.operators.skew import Salts, lookup
 from revisit.schema import PAIR_KEYS, UNKNOWN_AGE, UNKNOWN_GENDER
 
 PROFILE_DEFAULTS = {"age_range": UNKNOWN_AGE, "gender": UNKNOWN_GENDER}
@@ -34,7 +34,7 @@ def unique_profiles(user_info: DataFrame) -> DataFrame:
     return profiles.where(f"IF(copies = 1, true, raise_error({complaint}))").drop("copies")
 
 
-def with_profile(rows: DataFrame, user_info: DataFrame) -> DataFrame:
+def with_profile(rows: DataFrame, user_info: DataFrame, salts: Salts | None = None) -> DataFrame:
     """Add ``age_range`` and ``gender``, with defaults where they are unknown, and ``has_profile``."""
     profiles = unique_profiles(user_info).withColumn("has_profile", F.lit(True))
-    return lookup(rows, profiles, ["user_id"]).fillna({**PROFILE_DEFAULTS, "has_profile": False})
+    return lookup(rows, profiles, ["user_id"], salts=salts).fillna({**PROFILE_DEFAULTS, "has_profile": False})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.sequences import action_code, fixed_length
 from revisit.operators.encoding import MERCHANTS, PAIR_VOCABULARIES, encode
-from revisit.operators.skew import first_per_key, lookup
+from revisit.operators.skew import Salts, first_per_key, lookup
 from revisit.schema import HISTORY_LENGTH, PAIR_KEYS, PURCHASE
 
 MERCHANT_HISTORY = ("hist_merchant_id", "hist_action_type")
@@ -55,14 +55,14 @@ def merchant_histories(log: DataFrame, vocabularies: DataFrame, length: int = HI
     return collect_histories(entries, dict(zip(MERCHANT_HISTORY, ("merchant_code", "action_code"))))
 
 
-def with_codes(candidates: DataFrame, vocabularies: DataFrame) -> DataFrame:
+def with_codes(candidates: DataFrame, vocabularies: DataFrame, salts: Salts) -> DataFrame:
     """Describe candidates in the codes that histories use: ``user_code``, ``merchant_code``, ``action_type``."""
-    return encode(candidates, vocabularies, PAIR_VOCABULARIES).withColumn("action_type", F.lit(CANDIDATE_ACTION))
+    return encode(candidates, vocabularies, PAIR_VOCABULARIES, salts).withColumn("action_type", F.lit(CANDIDATE_ACTION))
 
 
-def with_histories(candidates: DataFrame, histories: DataFrame) -> DataFrame:
+def with_histories(candidates: DataFrame, histories: DataFrame, salts: Salts) -> DataFrame:
     """Add each shopper's :func:`merchant_histories`. Join them last, as they make the rows much wider."""
-    return lookup(candidates, histories.select("user_id", *MERCHANT_HISTORY), ["user_id"])
+    return lookup(candidates, histories.select("user_id", *MERCHANT_HISTORY), ["user_id"], salts=salts)
 
 
 def length_costs(log: DataFrame, candidates: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from revisit.functions.text import quoted
 from revisit.operators.activity import MERCHANT, PAIR, USER, activity_profile, shopper_profiles
 from revisit.operators.candidates import with_profile
 from revisit.operators.indicators import Indicators, one_hot
-from revisit.operators.skew import lookup
+from revisit.operators.skew import Salts, find_salts, lookup
 from revisit.schema import AGE_RANGES, BEHAVIOUR_FEATURES, GENDERS, NOT_A_CANDIDATE, PAIR_KEYS
 
 PROFILE_INDICATORS = (Indicators("age_range", "age", AGE_RANGES), Indicators("gender", "g", GENDERS))
@@ -41,19 +41,21 @@ class FeatureTables:
         merchants = activity_profile(log, MERCHANT.within(*scope))
         return cls(users, pairs, merchants, non_candidate_counts(aux_labels), tuple(scope))
 
-    def behaviour(self, candidates: DataFrame) -> DataFrame:
+    def behaviour(self, candidates: DataFrame, salts: Salts | None = None) -> DataFrame:
         """Add the 32 behaviour features to rows that have ``user_id`` and ``merchant_id``. What is unknown is 0."""
-        rows = lookup(candidates, self.pairs, [*self.scope, *PAIR_KEYS])
-        rows = lookup(rows, self.users, [*self.scope, "user_id"])
-        rows = lookup(rows, self.merchants, [*self.scope, "merchant_id"])
-        rows = lookup(rows, self.non_candidates, ["merchant_id"])
+        salts = salts or find_salts(candidates, PAIR_KEYS)
+        rows = lookup(candidates, self.pairs, [*self.scope, *PAIR_KEYS], salts=salts)
+        rows = lookup(rows, self.users, [*self.scope, "user_id"], salts=salts)
+        rows = lookup(rows, self.merchants, [*self.scope, "merchant_id"], salts=salts)
+        rows = lookup(rows, self.non_candidates, ["merchant_id"], salts=salts)
         features = (f"coalesce({feature}, 0) AS {feature}" for feature in BEHAVIOUR_FEATURES)
         return rows.selectExpr(*map(quoted, candidates.columns), *features)
 
     def matrix(self, candidates: DataFrame, user_info: DataFrame) -> DataFrame:
         """Add all 44 features: the behaviour, and indicators for every documented age band and gender."""
-        profiled = with_profile(candidates, user_info).drop("has_profile")
-        return one_hot(self.behaviour(profiled), PROFILE_INDICATORS)
+        salts = find_salts(candidates, PAIR_KEYS)
+        profiled = with_profile(candidates, user_info, salts).drop("has_profile")
+        return one_hot(self.behaviour(profiled, salts), PROFILE_INDICATORS)
 
 
 def features_at_cutoffs(

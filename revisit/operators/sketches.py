@@ -99,7 +99,8 @@ def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataF
 def quantile_cuts(rows: DataFrame, features: Sequence[str], bins: int, rank_error: float) -> DataFrame:
     """The values that cut each feature into ``bins`` equally filled parts, off by at most ``rank_error``."""
     levels = ", ".join(f"{cut / bins!r}D" for cut in range(1, bins))
-    cuts = by_feature(rows, features, [f"percentile_approx(value, array({levels}), {math.ceil(1 / rank_error)}) AS cuts"])
+    accuracy = math.ceil(1 / rank_error)
+    cuts = by_feature(rows, features, [f"percentile_approx(value, array({levels}), {accuracy}) AS cuts"])
     listed = cuts.selectExpr("feature", "posexplode(cuts) AS (place, cut_value)")
     return listed.selectExpr("feature", "place + 1 AS cut_no", "cut_value")
 

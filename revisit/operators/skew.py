@@ -2,46 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with about this many rows is too much for one task.
-HOT_KEY_ROWS = 200_000
-_PROBES_PER_HOT_KEY = 100
+# A key with about this many log rows is too much for one task.
+HOT_KEY_ROWS = 100_000
+# Joins make candidate rows hundreds of times wider, so far fewer of them are too many.
+HOT_JOIN_ROWS = 10_000
+_PROBES_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 10_000
-_SALTS = 1024
+_MAX_SALTED_KEYS = 200
+_TRIM_GROUPS = 1024
 
+# For each column, the number of parts that each of its hot values is split into.
+Salts = Mapping[str, Mapping[int, int]]
 
-def split_hot(rows: DataFrame, key: str, hot_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary keys from those of hot keys, which are None if there are none.
 
-    Hot keys are spotted by probing the key column. The probe only chooses the route that a key's
-    rows take: every row is in exactly one of the two parts. ``key`` must not be null.
+def _probe(rows: DataFrame, hot_rows: int) -> tuple[DataFrame, str]:
+    """A thin sample for spotting hot keys, and the condition on its ``count`` of a key that marks one.
+
+    A probe only chooses the route that a key's rows take. No result depends on what it finds.
     """
-    hot_rows = hot_rows or HOT_KEY_ROWS
     share = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
-    hits = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    heaviest = hits.where(f"count >= {share * hot_rows / 2}").orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    hot_keys = [row[key] for row in heaviest.collect()]
-    if not hot_keys:
+    return rows.sample(share, seed=0), f"count >= {share * hot_rows}"
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """Divide rows into those of ordinary keys and those of hot keys, if there are any. ``key`` must not be null."""
+    sample, is_heavy = _probe(rows.select(key), HOT_KEY_ROWS)
+    heaviest = sample.groupBy(key).count().where(is_heavy).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    if not heaviest:
         return rows, None
-    is_hot = F.col(key).isin(hot_keys)
+    is_hot = F.col(key).isin([row[key] for row in heaviest])
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows`` on ``keys`` in a way that lets Spark split a hot key over many tasks.
+def find_salts(rows: DataFrame, columns: Sequence[str]) -> Salts:
+    """The ids that would overfill a shuffle partition, each with a number of parts in proportion to its share."""
+    sample, is_heavy = _probe(rows.select(*columns), HOT_JOIN_ROWS)
+    counts = sample.unpivot([], list(columns), "source", "id").dropna().rollup("source", "id").count()
+    heaviest = counts.where(is_heavy).orderBy(F.desc("count"), "id").take(_MAX_SALTED_KEYS)
+    totals = {source: count for source, value, count in heaviest if value is None}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts: dict[str, dict[int, int]] = {column: {} for column in columns}
+    for source, value, count in heaviest:
+        filled = partitions * count / totals[source]
+        if value is not None and filled >= 0.5:
+            # Parts are hashed to partitions, so they must be small to fill them evenly.
+            salts[source][value] = math.ceil(32 * filled)
+    return salts
+
+
+def _parts(keys: Sequence[str], salts: Salts) -> str | None:
+    """A SQL expression for the number of parts of a row's key. A composite key is only as hot as its coolest id."""
+    probed = [key for key in keys if key in salts]
+    if not probed or not all(salts[key] for key in probed):
+        return None
+    cases = (" ".join(f"WHEN {key} = {value} THEN {parts}" for value, parts in salts[key].items()) for key in probed)
+    return f"array_min(array({', '.join(f'CASE {case} ELSE 1 END' for case in cases)}))"
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salts: Salts | None = None
+) -> DataFrame:
+    """Join ``table`` to ``rows`` on ``keys``, without leaving a hot key of ``rows`` to one task.
 
-    Adaptive execution only splits a join that reads two plain shuffles and whose partitioning no
-    later step relies on. An ordinary join to an aggregate on the same keys is fused with that
-    aggregate and is never split. Null-safe equality partitions on other expressions, which keeps
-    the join on its own, and shows Spark the true size of ``table`` before it decides to broadcast.
+    Keys with :func:`find_salts` are split: their rows are dealt out over parts, each of which gets
+    a copy of the match. Any other heavy key is left to adaptive execution. That only splits a join
+    of two plain shuffles whose partitioning no later step relies on, so an ordinary join to an
+    aggregate on the same keys, being fused with it, is never split. Null-safe equality partitions on
+    other expressions. This keeps the join on its own, and shows Spark the true size of ``table``
+    before it decides whether to broadcast.
     """
+    parts = _parts(keys, salts or {})
+    if parts:
+        rows = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {parts})"))
+        table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {parts} - 1))"))
+        keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop("_salt", *aliases.values())
 
 
 def first_per_key(
@@ -61,5 +104,5 @@ def first_per_key(
     ordinary, hot = split_hot(rows, key) if may_be_hot else (rows, None)
     if hot is None:
         return trimmed(ordinary, key)
-    salted = hot.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    salted = hot.withColumn("_salt", F.spark_partition_id() % _TRIM_GROUPS)
     return trimmed(ordinary.unionByName(trimmed(salted, key, "_salt").drop("_salt", place)), key)

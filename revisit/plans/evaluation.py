@@ -15,7 +15,9 @@ def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "train_pairs").select(*TABLES["train_pairs"])
 
 
-def split_random(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_random(
+    spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Hold out a random share of the labelled pairs; the same seed always holds out the same rows."""
     return _labelled_pairs(spark, data_dir).withColumn("subset", subset_name(random_holdout("row_id", share, seed)))
 

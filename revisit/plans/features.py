@@ -18,6 +18,7 @@ from revisit.operators.cleaning import clean_log, report_malformed_times
 from revisit.operators.indicators import fit_indicators, one_hot
 from revisit.operators.matrix import PROFILE_INDICATORS, FeatureTables, features_at_cutoffs, non_candidate_counts
 from revisit.operators.scaling import Scaler
+from revisit.operators.skew import find_salts
 from revisit.schema import (
     CANDIDATE_COLUMNS,
     FEATURES,
@@ -67,7 +68,9 @@ def _write_train_and_test(rows: DataFrame, folder: str) -> None:
     )
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build the model table: every candidate pair with its 44 behaviour and profile features.
 
     Writes the labelled rows to ``train`` and the others, without a label, to ``test``. Malformed
@@ -113,7 +116,8 @@ def dense_standardized(spark: SparkSession, data_dir: str, output_dir: str | Non
 def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack labelled and unlabelled pairs, and add each shopper's age band and gender or their defaults."""
     tables = Tables(spark, data_dir)
-    return with_profile(all_candidates(tables), tables["user_info"])
+    candidates = all_candidates(tables)
+    return with_profile(candidates, tables["user_info"], find_salts(candidates, ["user_id"]))
 
 
 def profile_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

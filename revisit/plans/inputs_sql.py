@@ -44,7 +44,8 @@ PACKED_ACTIVITY_UNPACK_SQL = """
         FROM (SELECT *, split(activity_log, '#') AS entries FROM aux_labels WHERE activity_log != '')),
     checked AS (
         SELECT *, len(f) = 5 AND regexp_full_match(f[1], '-?[0-9]{1,18}') AND regexp_full_match(f[2], '-?[0-9]{1,18}')
-                  AND regexp_full_match(f[3], '|-?[0-9]{1,18}') AND regexp_full_match(f[5], '|-?[0-9]{1,9}') AS is_valid,
+                  AND regexp_full_match(f[3], '|-?[0-9]{1,18}') AND regexp_full_match(f[5], '|-?[0-9]{1,9}')
+                  AS is_valid,
                CASE WHEN is_valid THEN f END AS v
         FROM pieces)
     SELECT row_id, entry_no, user_id, merchant_id, is_valid, v[1]::BIGINT AS item_id, v[2]::BIGINT AS cat_id,
@@ -58,7 +59,8 @@ UPLOADS = """
                rtrim(if(is_header AND line_text[1] = chr(65279), line_text[2:], line_text), chr(13)) AS content,
                split(replace(content, '"', ''), ',') AS fields
         FROM csv_lines),
-    headers AS (SELECT file_name, split_part(file_name, '/', 1) AS dataset, fields AS header FROM lines WHERE is_header),
+    headers AS (
+        SELECT file_name, split_part(file_name, '/', 1) AS dataset, fields AS header FROM lines WHERE is_header),
     data_lines AS (FROM lines JOIN headers USING (file_name) WHERE NOT is_header AND content != '')"""
 
 

@@ -14,7 +14,7 @@ from revisit.schema import NEEDED_COLUMNS, TABLES
 from revisit.sources.files import join
 from revisit.sources.store import AppendTable, Store
 from revisit.sources.tables import Tables
-from revisit.sources.uploads import parse_lines
+from revisit.sources.uploads import file_headers, parse_lines
 from revisit.sources.workspace import materialize, output_folder
 
 
@@ -52,7 +52,8 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     if store.is_empty():
         store.commit({"profiles": unique_profiles(tables["user_info"])})
 
-    lines = materialize(parse_lines(tables["csv_lines"].where("startswith(file_name, 'user_info/')"), ["user_info"]))
+    uploaded = tables["csv_lines"].where("startswith(file_name, 'user_info/')")
+    lines = materialize(parse_lines(uploaded, file_headers(uploaded), ["user_info"]))
     rejected = lines.where("problem IS NOT NULL").select("line_id", "file_name", "problem", "line_text")
     AppendTable(spark, join(folder, "rejected"), "line_id").insert(rejected)
 

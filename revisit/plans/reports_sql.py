@@ -40,4 +40,5 @@ MERCHANT_MONTHLY_PIVOT_SQL = f"""
                (sum(1) FILTER (coalesce(action_type, -1) NOT BETWEEN 0 AND 3))::BIGINT AS action_other
         FROM ({CLEAN_LOG}) GROUP BY merchant_id, month_no)
     SELECT m.*, CASE WHEN m.month_no > 1 THEN m.row_count - coalesce(earlier.row_count, 0) END AS row_change
-    FROM months m LEFT JOIN months earlier ON earlier.merchant_id = m.merchant_id AND earlier.month_no = m.month_no - 1"""
+    FROM months m
+    LEFT JOIN months earlier ON earlier.merchant_id = m.merchant_id AND earlier.month_no = m.month_no - 1"""

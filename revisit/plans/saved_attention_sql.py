@@ -29,7 +29,8 @@ def _through_layers(rows: str, *layers: str) -> str:
 
 _ENTRIES = f"SELECT *, seller_id AS merchant_id FROM ({NUMBERED_LOG}) WHERE entry_no <= 500"
 EMBEDDING_LOOKUP_SQL = f"""
-    SELECT user_id, entry_no::INT AS entry_no, merchant_id, has_vector, vector AS embedding FROM ({_embedded(_ENTRIES)})"""
+    SELECT user_id, entry_no::INT AS entry_no, merchant_id, has_vector, vector AS embedding
+    FROM ({_embedded(_ENTRIES)})"""
 
 _POOLED = [f"p{number}" for number in range(1, 13)]
 
@@ -50,7 +51,8 @@ def _pooled(pairs: str) -> str:
 ATTENTION_POOL_SQL = f"SELECT * EXCLUDE (label, q) FROM ({_pooled(CANDIDATES)})"
 
 _HEAD_INPUTS = f"""
-    SELECT *, [{", ".join(_POOLED)}] || q AS x FROM ({_pooled("SELECT row_id, user_id, merchant_id FROM test_pairs")})"""
+    SELECT *, [{", ".join(_POOLED)}] || q AS x
+    FROM ({_pooled("SELECT row_id, user_id, merchant_id FROM test_pairs")})"""
 SAVED_ATTENTION_SCORES_SQL = f"""
     SELECT row_id, user_id, merchant_id, 1 / (1 + exp(-x[1])) AS prob
     FROM ({_through_layers(_HEAD_INPUTS, "dense_1", "dense_2", "dense_out")})"""

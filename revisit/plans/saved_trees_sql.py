@@ -83,7 +83,8 @@ SAVED_TREE_CONTRIBUTIONS_SQL = f"""
         JOIN counted split ON split.tree_no = v.tree_no AND split.node_no = parent_no
         GROUP BY user_id, merchant_id, split.feature)
     SELECT row_id,
-           (row_number() OVER (PARTITION BY row_id ORDER BY round(abs(contribution), 12) DESC, feature))::INT AS reason_no,
+           (row_number() OVER (PARTITION BY row_id ORDER BY round(abs(contribution), 12) DESC, feature))::INT
+               AS reason_no,
            user_id, merchant_id, feature, contribution
     FROM test_pairs JOIN totals USING (user_id, merchant_id) QUALIFY reason_no <= 3"""
 

@@ -23,6 +23,7 @@ from revisit.operators.encoding import (
     report_unknown_ids,
     with_padding_entries,
 )
+from revisit.operators.skew import find_salts
 from revisit.plans.features import all_candidates, read_clean_log, with_features
 from revisit.schema import HISTORY_LENGTH, PAIR_KEYS
 from revisit.session import side_by_side
@@ -46,17 +47,22 @@ def log_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode the whole log to dense id codes and shifted action codes, ready for embedding."""
     log = read_clean_log(spark, data_dir)
     codes = ["user_code", "item_code", "cat_code", "merchant_code", "brand_code"]
-    encoded = encode(log, materialize(fit_vocabularies(log)), ALL_VOCABULARIES)
+    ids = [vocabulary.id_column for vocabulary in ALL_VOCABULARIES]
+    entries, salts = side_by_side(spark, lambda: materialize(fit_vocabularies(log)), lambda: find_salts(log, ids))
+    encoded = encode(log, entries, ALL_VOCABULARIES, salts)
     return encoded.select("log_seq", *codes, "time_stamp", action_code("action_type").alias("action_code"))
 
 
 def candidates_encoded(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Apply the log's vocabularies to pairs and profiles. An id that the log lacks is flagged, or fails if ``strict``."""
+    """Apply the log's vocabularies to pairs and profiles. An id that the log lacks is flagged.
+
+    If ``strict``, such an id is an error that names it.
+    """
     tables = Tables(spark, data_dir)
     pairs = all_candidates(tables).selectExpr("origin", "row_id AS row_key", *PAIR_KEYS)
     profiles = tables["user_info"].selectExpr("'profile' AS origin", "user_id AS row_key", "user_id")
     rows = pairs.unionByName(profiles, allowMissingColumns=True)
-    encoded = encode(rows, materialize(pair_vocabularies(tables)), PAIR_VOCABULARIES)
+    encoded = encode(rows, materialize(pair_vocabularies(tables)), PAIR_VOCABULARIES, find_salts(pairs, PAIR_KEYS))
     if strict:
         report_unknown_ids(encoded, PAIR_VOCABULARIES, strict)
     return encoded.withColumn("has_unknown", F.expr(" OR ".join(map(is_unknown, PAIR_VOCABULARIES))))
@@ -102,22 +108,29 @@ def sequence_matrix(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "sequence_matrix")
-    vocabularies = write_table(pair_vocabularies(tables), join(folder, "vocabularies"))
     candidates = all_candidates(tables)
-    report_unknown_ids(histories.with_codes(candidates, vocabularies), PAIR_VOCABULARIES, strict)
-    coded = histories.with_codes(with_features(candidates, tables), vocabularies)
+    vocabularies, salts, features = side_by_side(
+        spark,
+        lambda: write_table(pair_vocabularies(tables), join(folder, "vocabularies")),
+        lambda: find_salts(candidates, PAIR_KEYS),
+        lambda: with_features(candidates, tables),
+    )
+    report_unknown_ids(histories.with_codes(candidates, vocabularies, salts), PAIR_VOCABULARIES, strict)
     lists = histories.merchant_histories(clean_log(tables["user_log"]), vocabularies, length)
-    matrix = histories.with_histories(coded, lists)
+    matrix = histories.with_histories(histories.with_codes(features, vocabularies, salts), lists, salts)
     return write_table(histories.padded(matrix, histories.MERCHANT_HISTORY, length), join(folder, "matrix"))
 
 
 def feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the attention model's inputs: kinds, cardinalities, vocabulary sizes, widths and shared tables."""
     tables = Tables(spark, data_dir)
-    vocabularies, matrix = side_by_side(
-        spark, lambda: materialize(pair_vocabularies(tables)), lambda: with_features(tables["train_pairs"], tables)
+    vocabularies, salts, matrix = side_by_side(
+        spark,
+        lambda: materialize(pair_vocabularies(tables)),
+        lambda: find_salts(tables["train_pairs"], PAIR_KEYS),
+        lambda: with_features(tables["train_pairs"], tables),
     )
-    return describe_repurchase_inputs(histories.with_codes(matrix, vocabularies), vocabularies)
+    return describe_repurchase_inputs(histories.with_codes(matrix, vocabularies, salts), vocabularies)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, spec: FeatureSpec = ITEM_OFFER_SPEC) -> DataFrame:

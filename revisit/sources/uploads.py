@@ -44,7 +44,7 @@ def _fields(line: str) -> str:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per ``file_name`` with the ``header_id`` and the field names, ``header``, of its first line."""
     first = lines.groupBy("file_name").agg(F.expr("min(struct(line_id, line_text)) AS line"))
-    text = r"regexp_replace(line.line_text, '^﻿', '')"
+    text = r"regexp_replace(line.line_text, '^\ufeff', '')"
     return first.selectExpr(
         "file_name", "line.line_id AS header_id", f"{_fields(text)} AS header", f"{_is_filled(text)} AS has_header"
     )
@@ -72,22 +72,22 @@ def _problem(dataset: str) -> str:
     return "CASE " + " ".join(f"WHEN {' OR '.join(signs)} THEN '{name}'" for name, signs in problems.items()) + " END"
 
 
-def parse_lines(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """Type the data lines among ``(file_name, line_id, line_text)`` whose folder is one of ``datasets``.
 
-    Adds ``dataset``, ``has_header``, ``problem`` and the columns of all those datasets. They are
-    null on a line that has a problem.
+    ``headers`` comes from :func:`file_headers`. Adds ``dataset``, ``has_header``, ``problem`` and the
+    columns of all those datasets, which are null on a line that has a problem.
     """
     types = _column_types(datasets)
-    lines = lines.withColumn("dataset", F.expr(_DATASET)).where(F.col("dataset").isin(*datasets))
-    headers = file_headers(lines).selectExpr(
+    layouts = headers.where(F.expr(_DATASET).isin(*datasets)).selectExpr(
+        f"{_DATASET} AS dataset",
         "file_name",
         "header_id",
         "has_header",
         "size(header) AS width",
         *(f"int(array_position(header, '{column}')) AS {column}_place" for column in types),
     )
-    texts = _data_lines(lines, headers).selectExpr(
+    texts = _data_lines(lines, layouts).selectExpr(
         "*", *(f"nullif(get(fields, {column}_place - 1), '') AS {column}_text" for column in types)
     )
     values = texts.withColumns(
@@ -97,9 +97,9 @@ def parse_lines(lines: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFra
         }
     )
     problem = "CASE dataset " + " ".join(f"WHEN '{dataset}' THEN {_problem(dataset)}" for dataset in datasets) + " END"
-    return values.withColumn("problem", F.expr(problem)).selectExpr(
-        *lines.columns, "has_header", "problem", *(f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in types)
-    )
+    accepted = [f"IF(problem IS NULL, {column}, NULL) AS {column}" for column in types]
+    judged = values.withColumn("problem", F.expr(problem))
+    return judged.selectExpr(*lines.columns, "dataset", "has_header", "problem", *accepted)
 
 
 def infer_types(lines: DataFrame, overrides: Mapping[str, str]) -> DataFrame:
@@ -143,12 +143,12 @@ class UploadLoader:
     def load(self, upload_dir: str, files_per_batch: int = 10_000) -> None:
         """Load every upload that has not been loaded yet."""
         root = re.sub(_SCHEME_AND_HOST, "", Files(self._spark).qualified(upload_dir))
-        path = f"url_decode(replace(regexp_replace(file_path, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+        path = f"url_decode(replace(regexp_replace(file_name, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
         # By default a stream ignores files that are a week older than the newest one.
         reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         folders = join(upload_dir, "{" + ",".join(self._datasets) + "}")
         lines = with_blocks(reader.text(folders, lineSep="\n", recursiveFileLookup=True)).selectExpr(
-            "file_path", "block_start", f"substring({path}, {len(root) + 2}) AS file_name", "value AS line_text"
+            "block_start", f"substring({path}, {len(root) + 2}) AS file_name", "value AS line_text"
         )
         writer = lines.writeStream.foreachBatch(self._load_batch).trigger(availableNow=True)
         writer.start(checkpointLocation=self._checkpoint).awaitTermination()
@@ -156,7 +156,7 @@ class UploadLoader:
     def table(self, name: str) -> DataFrame:
         """All loaded rows of a dataset, of ``QUARANTINE`` or of ``LEDGER``."""
         if self._store.is_empty():
-            no_lines = "file_path string, block_start bigint, file_name string, line_text string"
+            no_lines = "block_start bigint, file_name string, line_text string"
             return self._tables(self._spark.createDataFrame([], no_lines))[name]
         return self._store.rows(name)
 
@@ -165,9 +165,11 @@ class UploadLoader:
             self._store.commit(self._tables(lines), batch=batch)
 
     def _tables(self, lines: DataFrame) -> dict[str, DataFrame]:
+        first_blocks = lines.where("block_start = 0").withColumn("line_id", F.monotonically_increasing_id())
+        headers = materialize(file_headers(first_blocks).withColumn("header_id", F.lit(0)))
         ordered = with_positions(lines, {"line_id": "true", "filled_before": _is_filled("line_text")}, per_file=True)
         parsed = materialize(
-            parse_lines(ordered, self._datasets).selectExpr(
+            parse_lines(ordered, headers, self._datasets).selectExpr(
                 "dataset",
                 "file_name",
                 "filled_before - int(has_header) AS row_no",
@@ -186,6 +188,6 @@ class UploadLoader:
         counts = parsed.groupBy("file_name").agg(
             F.expr("count_if(problem IS NULL) AS loaded_rows"), F.expr("count(problem) AS rejected_rows")
         )
-        names = lines.select("file_name").distinct().withColumn("dataset", F.expr(_DATASET))
+        names = headers.selectExpr("file_name", f"{_DATASET} AS dataset")
         tables[LEDGER] = names.join(counts, "file_name", "left").fillna(0)
         return tables

@@ -40,13 +40,22 @@ UPLOADS = {
         LOG_HEADER,
     ],
     "user_log/2025 nov/a+b%20é.csv": [
-        '﻿"action_type","time_stamp","brand_id","seller_id","cat_id","item_id","user_id","user_id"\r',
+        '\ufeff"action_type","time_stamp","brand_id","seller_id","cat_id","item_id","user_id","user_id"\r',
         '"2","0101","","4","3","2","1","ignored"\r\r',
     ],
     "user_log/no_time.csv": ["user_id,item_id,cat_id,seller_id,brand_id,Time_Stamp,action_type", "1,2,3,4,5,0511,0"],
     "user_log/header_only.csv": [LOG_HEADER],
     "user_log/empty_header.csv": ["", LOG_HEADER, "1,2,3,4,5,0511,0"],
-    "user_info/first.csv": ["user_id,age_range,gender", "2,6.0,1", "9,,", "10,3,1", "555,4,0", "555,5,0", "x,1,1", ",1,1"],
+    "user_info/first.csv": [
+        "user_id,age_range,gender",
+        "2,6.0,1",
+        "9,,",
+        "10,3,1",
+        "555,4,0",
+        "555,5,0",
+        "x,1,1",
+        ",1,1",
+    ],
     "user_info/second.csv": ["gender,user_id,age_range", "0,10,", "7,100,99.5", "1,556"],
     "train_pairs/a.csv": ["user_id,merchant_id,label", "1,2,1", "1,2,", "1,2,0.0"],
     "test_pairs/a.csv": ["user_id,merchant_id,prob", "1,2,", "1,2,junk", "1,,0.5"],
@@ -69,27 +78,31 @@ def _user_log(random: Random) -> list[tuple]:
 
 def _log_feed(random: Random, log: list[tuple]) -> list[tuple]:
     actions = [_action(random, 5000 + n, [*USERS, CRAWLER, 600, 601]) for n in range(150)]
-    actions += [(5200, 602, 900, 90, 66, 99, "1112", 2), (5201, 602, 800, 80, 65, 98, "1112", 2), _action(random, 0, [CRAWLER])]
+    actions += [(5200, 602, 900, 90, 66, 99, "1112", 2), (5201, 602, 800, 80, 65, 98, "1112", 2)]
+    actions += [_action(random, 0, [CRAWLER])]
     # Rows that the log already has: some equal to it, and some that disagree with it.
     actions += [*log[:3], *(_action(random, log_seq, [603]) for log_seq, *_ in log[3:9])]
     delays = [timedelta(hours=hours, microseconds=extra) for hours in (0, 0, 1, 24, 70) for extra in (0, 1)]
     rows = []
     for action in actions:
         # Clocks in New York skip the hour after 02:00 on this night.
-        happened = datetime(2025, 3, 9) + timedelta(minutes=30 * random.randint(-3, 8), microseconds=random.choice([0, 250]))
+        since_midnight = timedelta(minutes=30 * random.randint(-3, 8), microseconds=random.choice([0, 250]))
+        happened = datetime(2025, 3, 9) + since_midnight
         rows.append((*action, None if random.random() < 0.1 else happened, happened + random.choice(delays)))
     return [*rows, *rows[::7], *rows[::21]]
 
 
 def _pairs(random: Random, count: int) -> list[tuple]:
-    pairs = [(random.choice([*USERS, UNLOGGED_USER]), random.choice([*MERCHANTS, UNLOGGED_MERCHANT])) for _ in range(count)]
+    users, merchants = [*USERS, UNLOGGED_USER] + [CRAWLER] * 6, [*MERCHANTS, UNLOGGED_MERCHANT]
+    pairs = [(random.choice(users), random.choice(merchants)) for _ in range(count)]
     pairs += [(CRAWLER, 77), (55, 9), *((user, 5) for user in range(15, 40))]
     return [(5 * n + 2, *pair) for n, pair in enumerate(pairs)]
 
 
 def _item_samples(random: Random) -> list[tuple]:
     scores = [0.0, 1.0, 0.25, 0.25, 0.5, 0.75, 1e-9, None, math.nan, math.inf, -math.inf, -0.5]
-    histories = [None, [], [0, 0, 0, 0], [1, 2], [1, 2, 0, 0], [3, None, 1, 2], [2, -4, 1, 1], [1, 0, 3, 2, -9], [1] * 300]
+    histories = [None, [], [0, 0, 0, 0], [1, 2], [1, 2, 0, 0], [3, None, 1, 2], [2, -4, 1, 1], [1, 0, 3, 2, -9]]
+    histories += [[1] * 300]
     return [
         (
             2 * n + 1,
@@ -124,8 +137,11 @@ def _network_layers(random: Random) -> list[tuple]:
     def numbers(count: int) -> list[float]:
         return [random.uniform(-0.2, 0.2) for _ in range(count)]
 
-    shapes = {"att_hidden": (48, 16), "att_out": (16, 1), "dense_1": (24, 200), "dense_2": (200, 80), "dense_out": (80, 1)}
-    layers = [(name, [numbers(width) for _ in range(height)], numbers(width)) for name, (height, width) in shapes.items()]
+    heights = {"att_hidden": 48, "att_out": 16, "dense_1": 24, "dense_2": 200, "dense_out": 80}
+    layers = [
+        (name, [numbers(width) for _ in range(height)], numbers(width))
+        for (name, height), width in zip(heights.items(), (16, 1, 200, 80, 1))
+    ]
     return [*layers, ("action_embedding", [[0.0] * 4, *(numbers(4) for _ in range(4))], [0.0] * 4)]
 
 
@@ -133,18 +149,22 @@ def tables() -> dict[str, list[tuple]]:
     """Every input table, with its rows in random order."""
     random = Random(11)
     log = _user_log(random)
-    packed = [None, "", "#", "1:2:3:0511:0", "1:2:::#1:2:3:x y:1234567890#-1:2:-3: :-1", "a:2:3:4:5#1:2:3#1:2:3:4:0\n#:2:::"]
+    packed = [None, "", "#", "1:2:3:0511:0", "1:2:::#1:2:3:x y:1234567890#-1:2:-3: :-1"]
+    packed += ["a:2:3:4:5#1:2:3#1:2:3:4:0\n#:2:::"]
+    ages, genders, aux_labels = [None, 0, 1, 3, 8, 12, -1], [None, 0, 1, 2, 5], [-1, -1, 0, 1, None]
     lines = [(name, text) for name, texts in UPLOADS.items() for text in texts]
     built = {
         "user_log": log,
         "user_info": [
             (9, None, None),
-            *((user, random.choice([None, 0, 1, 3, 8, 12, -1]), random.choice([None, 0, 1, 2, 5])) for user in USERS[5:]),
+            *((user, random.choice(ages), random.choice(genders)) for user in USERS[5:]),
             (12345, 7, 9),
         ],
         "train_pairs": [(*pair, random.choice([0, 0, 1])) for pair in _pairs(random, 96)],
         "test_pairs": [(*pair, random.choice([None, 0.9])) for pair in _pairs(random, 40)],
-        "aux_labels": [(*pair, 1, None, random.choice([-1, -1, 0, 1, None]), random.choice(packed)) for pair in _pairs(random, 40)],
+        "aux_labels": [
+            (*pair, 1, None, random.choice(aux_labels), random.choice(packed)) for pair in _pairs(random, 40)
+        ],
         "log_feed": _log_feed(random, log),
         "item_samples": _item_samples(random),
         "csv_lines": [(2 * number + 5, name, text) for number, (name, text) in enumerate(lines)],

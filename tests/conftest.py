@@ -48,7 +48,8 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Sends small tables down the routes of large ones: hot keys, shuffled joins and many ranges."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 60)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 30)
+    monkeypatch.setattr(skew, "HOT_JOIN_ROWS", 5)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

@@ -28,7 +28,7 @@ def visits(spark):
     """The label says whether the shop is in the history, which only attention can find out."""
     random = np.random.default_rng(5)
     shops, histories = random.integers(1, 9, 8000).tolist(), random.integers(0, 9, (8000, 3)).tolist()
-    rows = [(number, shop, visited, int(shop in visited)) for number, (shop, visited) in enumerate(zip(shops, histories))]
+    rows = [(n, shop, visited, int(shop in visited)) for n, (shop, visited) in enumerate(zip(shops, histories))]
     return spark.createDataFrame(pd.DataFrame(rows, columns=["n", "the shop", "visited", "came back"]))
 
 
@@ -85,7 +85,9 @@ def test_any_table_trains_from_a_json_spec_and_the_saved_model_scores_alike(spar
     (tmp_path / "spec.json").write_text(json.dumps(asdict(SPEC)))
     paths = (f"{tmp_path}/visits", f"{tmp_path}/spec.json")
 
-    attention.attention_fit_table(spark, *paths, "n", "came back", f"{tmp_path}/model", holdout_share=0.25, params=QUICK)
+    attention.attention_fit_table(
+        spark, *paths, "n", "came back", f"{tmp_path}/model", holdout_share=0.25, params=QUICK
+    )
 
     reloaded = AttentionModel.load(spark, f"{tmp_path}/model")
     assert_same_rows(reloaded.score(visits, ["n"]), unbroken.model(unbroken.best_epoch).score(visits, ["n"]))
@@ -158,7 +160,10 @@ def test_the_comparison_reports_the_holdout_quality_of_its_scores(spark, medium_
     ("change", "message"),
     [
         ({"layer_name": "IF(layer_name = 'att_out', 'other', layer_name)"}, "lacks the layer att_out"),
-        ({"kernel": "IF(layer_name = 'dense_2', slice(kernel, 1, 7), kernel)"}, "dense_2 takes 7 inputs, but is given 200"),
+        (
+            {"kernel": "IF(layer_name = 'dense_2', slice(kernel, 1, 7), kernel)"},
+            "dense_2 takes 7 inputs, but is given 200",
+        ),
         ({"bias": "IF(layer_name = 'dense_1', slice(bias, 1, 7), bias)"}, "dense_1 does not fit its bias"),
     ],
 )

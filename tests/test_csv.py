@@ -48,7 +48,8 @@ def assert_prediction_file(path, test_scores):
 
 
 def test_inputs_bind_by_name_and_keep_leading_zeros(spark, tmp_path):
-    lines = ["﻿time_stamp,extra,action_type,brand_id,seller_id,cat_id,item_id,user_id\r", '0511,"a,b",2.0,,4,3,2,1\r']
+    header = "\ufefftime_stamp,extra,action_type,brand_id,seller_id,cat_id,item_id,user_id\r"
+    lines = [header, '0511,"a,b",2.0,,4,3,2,1\r']
     write_files(tmp_path, {"log.csv": lines})
     assert rows_of(read_input(spark, f"{tmp_path}/log.csv", "user_log")) == [(0, 1, 2, 3, 4, None, "0511", 2)]
 

@@ -85,7 +85,7 @@ def test_heavy_values_among_far_more_values_than_a_sketch_holds(spark):
 
 def test_feature_quantiles(spark, folder):
     rows, cuts = labelled_matrix(spark, folder).toPandas(), rows_of(estimates.feature_quantiles_approx(spark, folder))
-    assert [cut[:2] for cut in cuts] == [(name, number) for name in sorted(BEHAVIOUR_FEATURES) for number in range(1, 32)]
+    assert [cut[:2] for cut in cuts] == [(name, n) for name in sorted(BEHAVIOUR_FEATURES) for n in range(1, 32)]
     for name, number, value in cuts:
         target, slack = len(rows) * number / 32, 0.002 * len(rows) + 1
         assert (rows[name] == value).any()

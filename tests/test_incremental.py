@@ -66,7 +66,7 @@ def test_maintenance_jobs_survive_a_stop_and_a_rerun(spark, awkward_dir, tmp_pat
         assert rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "line_text") == [(",1,1",), ("1,556",), ("x,1,1",)]
 
 
-def test_the_refresh_commits_date_by_date_and_goes_on_with_the_first_unapplied(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_refresh_goes_on_with_the_first_unapplied_date(spark, awkward_dir, tmp_path, monkeypatch):
     dates = sorted({row[-1].date() for row in FEED})
     fail_once_after(monkeypatch, Store, "_publish", calls=3)
     with pytest.raises(Stopped):
@@ -131,8 +131,11 @@ def test_merchant_hourly(spark, follow, tmp_path):
         for key, rows in sorted(hours.items())
     ]
 
-    assert rows_of(follow("merchant_hourly"), "merchant_id", "hour_start", "row_count", "user_count", "action_2") == expected
-    assert rows_of(open_feed_job(spark, "merchant_hourly", f"{tmp_path}/out").set_aside(), "log_seq", "reason") == set_aside
+    hourly = follow("merchant_hourly")
+
+    assert rows_of(hourly, "merchant_id", "hour_start", "row_count", "user_count", "action_2") == expected
+    reopened = open_feed_job(spark, "merchant_hourly", f"{tmp_path}/out")
+    assert rows_of(reopened.set_aside(), "log_seq", "reason") == set_aside
 
 
 def test_pair_features(spark, follow, tmp_path):
@@ -154,7 +157,8 @@ def test_histories(follow):
 
 def test_purchase_scores(spark, follow, tmp_path):
     purchases = [(row[0], row[1], row[4], None) for row in DISTINCT_FEED if row[7] == 2]
-    batch = saved_trees.saved_tree_submission(spark, write_tables(tmp_path / "batch", **{**TABLES, "test_pairs": purchases}))
+    batch_dir = write_tables(tmp_path / "batch", **{**TABLES, "test_pairs": purchases})
+    batch = saved_trees.saved_tree_submission(spark, batch_dir)
     streamed = follow("purchase_scores", (AppendTable, "append"))
     assert_same_rows(streamed.drop("event_time"), batch.drop("margin").withColumnRenamed("row_id", "log_seq"))
 

@@ -1,16 +1,19 @@
 """The physical plans have the shape that large, skewed inputs need."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from revisit.models.blocks import RowBlocks
+from revisit.operators import skew
 from revisit.operators.ordering import numbered
-from revisit.operators.skew import first_per_key, lookup, split_hot
+from revisit.operators.skew import find_salts, first_per_key, lookup, split_hot
 from revisit.plans import features, reports
 from revisit.sources.workspace import materialize, shared_folder
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -56,10 +59,20 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_key(skewed, final_plan, configu
     assert "skew=true" in final_plan(lookup(skewed, sizes, ["key"]))
 
 
-def test_hot_keys_are_set_apart_and_no_row_is_lost(skewed):
-    ordinary, hot = split_hot(skewed, "key", hot_rows=2000)
+def test_a_salted_lookup_spreads_its_hot_key_evenly(skewed, as_if_large):
+    sizes, salts = skewed.groupBy("key").count(), find_salts(skewed, ["key"])
+    joined = lookup(skewed, sizes, ["key"], salts=salts)
+    assert list(salts["key"]) == [0]
+    assert_same_rows(joined, skewed.join(sizes, "key").select(joined.columns))
+    per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert per_task.max() < 1.5 * per_task.mean()
+
+
+def test_hot_keys_are_set_apart_and_no_row_is_lost(skewed, monkeypatch):
+    assert split_hot(skewed, "key")[1] is None
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2000)
+    ordinary, hot = split_hot(skewed, "key")
     assert rows_of(hot.groupBy("key").count()) == [(0, 10_000)] and ordinary.count() == 20_000
-    assert split_hot(skewed, "key", hot_rows=100_000)[1] is None
 
 
 def test_first_rows_are_trimmed_before_every_shuffle(skewed, as_if_large, final_plan):
@@ -76,6 +89,19 @@ def test_numbering_spreads_a_run_of_ties_over_tasks(skewed, as_if_large):
     assert ranked.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_lost_training_blocks_are_rebuilt_before_and_after_a_checkpoint(spark):
+    def lose_cached_blocks():
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+
+    with RowBlocks(spark.range(100), 100, "id", lambda chunk: chunk["id"].to_numpy()) as blocks:
+        for updates in range(1, 13):
+            blocks.update(lambda block: block + 1)
+            assert blocks.total(lambda block: block.sum()) == sum(range(100)) + 100 * updates
+            lose_cached_blocks()
+        assert list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     [path] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

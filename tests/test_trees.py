@@ -48,7 +48,8 @@ def exhaustive_tree(rows, depth, params):
     for name in INPUTS if depth else ():
         for threshold in sorted(set(rows[name])):
             sides = rows[rows[name] < threshold], rows[rows[name] >= threshold]
-            if min(side.weight.sum() for side in sides) >= params.min_leaf_weight and sum(map(score, sides)) > best_score:
+            is_heavy_enough = min(side.weight.sum() for side in sides) >= params.min_leaf_weight
+            if is_heavy_enough and sum(map(score, sides)) > best_score:
                 best, best_score = sides, sum(map(score, sides))
     if best:
         return pd.concat([exhaustive_tree(side, depth - 1, params) for side in best])
@@ -168,7 +169,8 @@ def test_an_exported_model_scores_like_the_fitted_one(spark, medium_dir, tmp_pat
     nodes = trees.tree_fit_export(spark, medium_dir, str(tmp_path)).toPandas().set_index(["tree_no", "node_no"])
     labelled = spark.createDataFrame(labelled_matrix(spark, medium_dir).toArrow())
 
-    assert Ensemble.load(spark, str(tmp_path)) == trees.fit_repurchase_trees(labelled, trees.EARLY_STOPPING).best_ensemble
+    fitted = trees.fit_repurchase_trees(labelled, trees.EARLY_STOPPING).best_ensemble
+    assert Ensemble.load(spark, str(tmp_path)) == fitted
     assert json.loads((tmp_path / "model.json").read_text())["parameters"]["max_depth"] == 8
     assert set(nodes.xs(0, level="node_no").row_count) == {labelled.count()}
     assert nodes.row_count.min() >= 1200
@@ -189,7 +191,8 @@ def test_importance_follows_the_signal(spark, points, medium_dir):
 def test_the_search_chooses_the_best_mean_auc(spark, medium_dir):
     search = trees.tree_parameter_search(spark, medium_dir).toPandas()
     settings = search.groupby(["max_depth", "step_size"])
-    assert len(search) == 12 and set(settings.valid_rows.sum()) == {read_table(spark, medium_dir, "train_pairs").count()}
+    assert len(search) == 12
+    assert set(settings.valid_rows.sum()) == {read_table(spark, medium_dir, "train_pairs").count()}
     assert search.is_chosen.sum() == 3 and settings.is_chosen.all().idxmax() == settings.valid_auc.mean().idxmax()
     assert settings.valid_auc.mean().max() > 0.68
 
@@ -213,7 +216,8 @@ def test_leaf_refit_equals_a_row_by_row_version(spark, awkward_dir, tmp_path):
                 expected.append((tree_no, number, len(inside), node.leaf, pytest.approx(value)))
 
     assert rows_of(saved_trees.saved_tree_leaf_refit(spark, awkward_dir, str(tmp_path))) == expected
-    np.testing.assert_allclose(margins_of(spark, rows.assign(key=rows.index), Ensemble.load(spark, str(tmp_path))), margin)
+    saved = Ensemble.load(spark, str(tmp_path))
+    np.testing.assert_allclose(margins_of(spark, rows.assign(key=rows.index), saved), margin)
 
 
 def test_leaf_refit_without_labels_gives_zeros(spark, empty_dir):
@@ -223,7 +227,7 @@ def test_leaf_refit_without_labels_gives_zeros(spark, empty_dir):
 @pytest.mark.parametrize(
     ("split", "message"),
     [
-        ({"feature": "height", "threshold": 1.0, "below": 1, "not_below": 2}, "tree 4 splits on the unknown feature.s. height"),
+        ({"feature": "hat", "threshold": 1.0, "below": 1, "not_below": 2}, "4 splits on the unknown feature.s. hat"),
         ({"feature": "u1", "threshold": 1.0, "below": 0, "not_below": 2}, "tree 4 do not form a proper tree"),
         ({"feature": "u1", "below": 1, "not_below": 2}, "tree 4 do not form a proper tree"),
     ],
