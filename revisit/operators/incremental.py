@@ -58,6 +58,8 @@ class StoredProfiles:
                 }
                 self._store.commit_each(tables, "delivery")
         self._store.compact("profiles", self._grain.keys)
+        self._store.compact("members")
+        self._store.compact("counted")
 
     def _seed(self) -> None:
         grain = self._grain

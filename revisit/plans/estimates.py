@@ -18,7 +18,7 @@ from revisit.sources.workspace import output_folder
 
 
 def merchant_distincts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every merchant's distinct shoppers, items, categories and brands."""
+    """A cheap stand-in for the merchants' exact distinct counts, good enough for dashboards."""
     columns = {
         "users_estimate": "user_id",
         "items_estimate": "item_id",
@@ -31,7 +31,7 @@ def merchant_distincts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_reach_rollup_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, spans: Sequence[int] = (1, 7, 30)
 ) -> DataFrame:
-    """Estimate each merchant's distinct shoppers over trailing days, weeks and months.
+    """Roughly how many different shoppers each merchant had in the days leading up to each date.
 
     Writes ``daily_reach``, one sketch per merchant and day, and answers from that table alone.
     :func:`revisit.operators.sketches.reach_between` reads any other range of days from it.
@@ -42,26 +42,26 @@ def merchant_reach_rollup_approx(
 
 
 def column_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of the log's id columns, to size embedding tables before exact encoding."""
+    """Roughly how many ids of each kind the log holds, and so how large their embeddings will be."""
     columns = ["user_id", "item_id", "cat_id", "seller_id", "brand_id"]
     cardinalities = sketches.column_cardinalities(read_table(spark, data_dir, "user_log"), columns)
     return cardinalities.withColumn("embedding_dim", embedding_width("distinct_estimate"))
 
 
 def heavy_keys_approx(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the crawlers, giant merchants and best sellers that each hold a given share of the log."""
+    """Name the shoppers, sellers and items that are big enough to skew a job, from one scan of the log."""
     return sketches.heavy_values(read_table(spark, data_dir, "user_log"), ["user_id", "seller_id", "item_id"], share)
 
 
 def feature_quantiles_approx(
     spark: SparkSession, data_dir: str, bins: int = 32, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Find approximate quantiles of each behaviour feature over the labelled pairs, as bin edges."""
+    """Cut points that divide each long-tailed behaviour feature into about equally filled bins."""
     tables = Tables(spark, data_dir)
     features = FeatureTables.build(clean_log(tables["user_log"]), tables["aux_labels"])
     return sketches.quantile_cuts(features.behaviour(tables["train_pairs"]), BEHAVIOUR_FEATURES, bins, rank_error)
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, score: str = "pay_score", width: float = 0.005) -> DataFrame:
-    """Estimate AUC without sorting the scores, with bounds that are sure to enclose the exact value."""
+    """Bracket the AUC of a score of the item offers, without the sort that the exact value needs."""
     return sketches.bounded_auc(read_table(spark, data_dir, "item_samples"), score, width)

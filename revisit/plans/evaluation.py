@@ -18,27 +18,27 @@ def _labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_random(
     spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Hold out a random share of the labelled pairs; the same seed always holds out the same rows."""
+    """Mark randomly drawn labelled pairs as 'valid'. A seed always draws the same rows."""
     return _labelled_pairs(spark, data_dir).withColumn("subset", subset_name(random_holdout("row_id", share, seed)))
 
 
 def split_tail(spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE) -> DataFrame:
-    """Hold out the last share of the labelled pairs in file order."""
+    """Mark the labelled pairs that come last in their file as 'valid', which is the network's holdout."""
     return with_tail_subset(_labelled_pairs(spark, data_dir), "row_id", share)
 
 
 def roc_auc(spark: SparkSession, data_dir: str, score: str = "pay_score") -> DataFrame:
-    """Compute the exact area under the ROC curve of a score of the item offers."""
+    """How well a score ranks accepted item offers above declined ones, as the exact AUC."""
     samples = read_table(spark, data_dir, "item_samples")
     skipped = samples.selectExpr(f"count_if(NOT {is_scored(score)})").scalar()
     return auc(samples, score).select("positives", "negatives", skipped.alias("skipped_rows"), "auc")
 
 
 def log_loss(spark: SparkSession, data_dir: str, score: str = "pay_score") -> DataFrame:
-    """Compute the mean cross-entropy of a probability of the item offers, beside that of the label mean."""
+    """How good a probability of the item offers is as log loss, and what a constant guess would reach."""
     return cross_entropy(read_table(spark, data_dir, "item_samples"), score)
 
 
 def threshold_report(spark: SparkSession, data_dir: str, score: str = "pay_score") -> DataFrame:
-    """List confusion counts, precision, recall and false-positive rate at every threshold, to choose a cut-off."""
+    """What acting on all offers from a given score upwards would catch and cost, for each distinct score."""
     return confusion_by_threshold(read_table(spark, data_dir, "item_samples"), score)

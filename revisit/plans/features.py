@@ -71,7 +71,7 @@ def _write_train_and_test(rows: DataFrame, folder: str) -> None:
 def feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Build the model table: every candidate pair with its 44 behaviour and profile features.
+    """Give each labelled and unlabelled pair the 44 features that all models learn from.
 
     Writes the labelled rows to ``train`` and the others, without a label, to ``test``. Malformed
     time stamps are reported, and stop the job if it is ``strict``.
@@ -84,14 +84,14 @@ def feature_matrix(
 
 
 def features_before_cutoff(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS) -> DataFrame:
-    """Rebuild the feature matrix as it stood before each cut-off day, so that back-tests see no later action."""
+    """Compute the features as they were on earlier days, so that a back-test cannot peek at the future."""
     tables = Tables(spark, data_dir)
     log = clean_log(tables["user_log"])
     return features_at_cutoffs(all_candidates(tables), log, tables["user_info"], tables["aux_labels"], cutoffs)
 
 
 def tree_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Pack each candidate's two ids and 44 features into one vector, apart from its label.
+    """Hand the trees' inputs to other tools as one array per candidate: the two ids, then the 44 features.
 
     Writes ``train``, ``test`` and ``input_names.json``, which gives the vector's order.
     """
@@ -105,7 +105,10 @@ def tree_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def dense_standardized(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scale the 44 features by the labelled rows' statistics, and save those as ``scaler.json`` for later scoring."""
+    """Express the features as standard scores, so that large counts do not drown out the rest in a network.
+
+    Only labelled rows set the means and deviations, which are saved as ``scaler.json``.
+    """
     tables = Tables(spark, data_dir)
     matrix = materialize(with_features(all_candidates(tables), tables).drop(*PAIR_KEYS, "label"))
     scaler = Scaler.fit(matrix.where("origin = 'train'"), FEATURES)
@@ -114,14 +117,14 @@ def dense_standardized(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def candidate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack labelled and unlabelled pairs, and add each shopper's age band and gender or their defaults."""
+    """List all pairs in one table with who their shoppers are; an unknown age is 0 and an unknown gender 2."""
     tables = Tables(spark, data_dir)
     candidates = all_candidates(tables)
     return with_profile(candidates, tables["user_info"], find_salts(candidates, ["user_id"]))
 
 
 def profile_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn age band and gender into indicators for exactly the values that candidates have.
+    """One-hot encode the profile, with columns for whichever age and gender codes occur among candidates.
 
     Writes the table ``indicators`` with one column per indicator. As its columns depend on the
     data, the result lists it in long form, one row per candidate and indicator.
@@ -137,26 +140,26 @@ def profile_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every shopper: volume, variety, time span, action mix and purchases per click."""
+    """How much, how widely and how long each shopper browses, and how often that ends in a purchase."""
     [users] = shopper_profiles(read_clean_log(spark, data_dir), USER)
     return users.select("user_id", *USER_FEATURES, "r1")
 
 
 def merchant_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every merchant: traffic, reach, assortment, action mix, non-candidates and purchases per click."""
+    """How busy each merchant is, how many shoppers and goods it has, and how well its clicks convert."""
     logged = activity_profile(read_clean_log(spark, data_dir), MERCHANT)
     merchants = logged.join(non_candidate_counts(read_table(spark, data_dir, "aux_labels")), "merchant_id", "full")
     return merchants.select("merchant_id", *MERCHANT_FEATURES, "r2").fillna(0)
 
 
 def pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every shopper-merchant relationship in the log, whether or not it is a candidate."""
+    """What each shopper has done at each merchant they visited, be the pair a candidate or not."""
     [pairs] = shopper_profiles(read_clean_log(spark, data_dir), PAIR)
     return pairs.select(*PAIR_KEYS, *PAIR_FEATURES, "r3")
 
 
 def catalog_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every item, category and brand: traffic, shoppers, merchants and action mix."""
+    """How popular each item, category and brand is, with how many shoppers and at how many merchants."""
     log = read_clean_log(spark, data_dir)
     grain = Grain(
         keys=("entity_id",),
@@ -171,7 +174,7 @@ def catalog_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each shopper's interest in each category, with its share of their activity and its rank."""
+    """Break each shopper's activity down by category, and rank their categories from the favourite down."""
     grain = Grain(keys=("user_id", "cat_id"), distinct={"item_count": "item_id", "merchant_count": "merchant_id"})
     [interests] = shopper_profiles(read_clean_log(spark, data_dir), grain)
     # A window holds one row per category, however many actions its user has.
@@ -185,7 +188,7 @@ def user_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_calendar_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each pair's first and last day, span, idle time and active days, reading stamps as month and day."""
+    """When each pair was active, on how many days and how long ago, taking the stamp for a date."""
     log = read_clean_log(spark, data_dir)
     days = log.groupBy(*PAIR_KEYS, "action_day").agg(F.expr(f"bool_or(action_type = {PURCHASE}) AS bought"))
     pairs = days.groupBy(*PAIR_KEYS).agg(
@@ -207,6 +210,6 @@ def pair_calendar_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each candidate to its shopper's whole activity: shares, rank, and overlap in categories and brands."""
+    """How much a candidate's merchant matters to its shopper, and how alike their categories and brands are."""
     tables = Tables(spark, data_dir)
     return with_affinity(all_candidates(tables).select(*CANDIDATE_COLUMNS), clean_log(tables["user_log"]))

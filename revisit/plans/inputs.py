@@ -30,7 +30,7 @@ _SAMPLED_TABLES = {
 
 
 def load_uploads(spark: SparkSession, upload_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load folders of raw CSV uploads into the five typed input tables, setting bad lines aside.
+    """Take in uploaded CSV files: good lines go to the table of their folder, bad ones to a quarantine.
 
     Returns one row per file with its loaded and rejected lines. Run again on the same
     ``output_dir``, it loads only the files that are new.
@@ -52,7 +52,7 @@ def ingest_log_uploads(spark: SparkSession, upload_dir: str, output_dir: str | N
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
-    """Infer the column types of every uploaded file, to reveal schema drift between files.
+    """Tell what each column of each upload really holds, so that a file unlike the others stands out.
 
     ``overrides`` fixes the type of named columns; by default it keeps time stamps as text.
     """
@@ -61,7 +61,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str, overrides: Mapping[st
 
 
 def input_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Count the input rows that would break or distort a run, after checking all columns and types.
+    """A health check of the inputs: their columns and types, and how many rows have each known defect.
 
     If ``strict``, malformed times and ids that the log lacks are errors.
     """
@@ -87,14 +87,14 @@ def log_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None,
 
 
 def packed_activity_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the second export format, with each pair's actions in one string, into typed log rows."""
+    """Expand the packed ``activity_log`` strings of ``aux_labels`` to one row per action."""
     return unpack_activity(read_table(spark, data_dir, "aux_labels"))
 
 
 def user_sample_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Write the CSV files of the sample layout: a random share of the users, each with all their rows.
+    """Write small CSV inputs for quick experiments: some of the users, but everything about those.
 
     The draw depends on the user id alone, so the tables agree without being joined. Returns each
     drawn user's row counts, read back from the files.

@@ -66,7 +66,7 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def merchant_features_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep exact merchant features current by folding in deliveries, committed one arrival date at a time."""
+    """Bring the stored merchant features up to date with the feed, committing one arrival date after another."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "merchant_features")
     merchants = StoredProfiles(spark, folder, MERCHANT, clean_log(tables["user_log"]))
@@ -75,7 +75,7 @@ def merchant_features_refresh(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def vocabulary_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give codes to ids first seen in deliveries. No stored code changes, so trained embeddings stay valid."""
+    """Append the feed's new ids to the stored vocabularies. Old codes stay, as trained models rely on them."""
     tables = Tables(spark, data_dir)
     store = Store(spark, output_folder(spark, output_dir, "vocabularies"))
     if store.is_empty():

@@ -16,13 +16,13 @@ _IS_PURCHASE = f"action_type = {PURCHASE}"
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every feature for train and test rows, to find dead features, drift and links to the label."""
+    """Check the features before training: which never vary, which drift on test rows, which follow the label."""
     tables = Tables(spark, data_dir)
     return summarize_features(with_features(all_candidates(tables), tables), FEATURES, ["origin"])
 
 
 def label_rates_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the repurchase rate by age band and gender. Subtotals are under the group 'all'."""
+    """Who comes back: the share of positive labels per age band and gender, with totals under 'all'."""
     tables = Tables(spark, data_dir)
     users = tables["train_pairs"].groupBy("user_id").agg(F.expr("count(*) AS pairs"), F.expr("sum(label) AS returns"))
     rates = (
@@ -41,7 +41,7 @@ def label_rates_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each merchant's visitors and buyers by age band and gender."""
+    """Who shops at each merchant: its shoppers, and the buyers among them, per age band and gender."""
     visitors = (
         read_clean_log(spark, data_dir)
         .groupBy(*PAIR_KEYS)
@@ -56,7 +56,7 @@ def merchant_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many of each merchant's visitors buy, and how many buyers buy again on another day."""
+    """Each merchant's funnel from visiting to buying to buying on a second day, which needs no labels."""
     purchase_day = f"IF({_IS_PURCHASE}, action_day, NULL)"
     visitors = (
         read_clean_log(spark, data_dir)
@@ -75,7 +75,7 @@ def merchant_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each merchant's actions by month and type, with the change in traffic from the month before.
+    """Follow each merchant's traffic from month to month, split by action type.
 
     Rows without a day fall into month 0. As in any pivot, a cell without actions is null.
     """

@@ -17,18 +17,18 @@ def _stored_network(spark: SparkSession, data_dir: str) -> StoredNetwork:
 
 
 def embedding_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every entry of every shopper's history into its vector of stored merchant and action embeddings."""
+    """The vectors that the stored network sees for the actions in each history."""
     return _stored_network(spark, data_dir).entry_vectors(read_clean_log(spark, data_dir))
 
 
 def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each shopper's history for a candidate merchant as a relevance-weighted sum of embeddings."""
+    """What the stored network makes of a shopper's history in view of one merchant: its attention output."""
     candidates = all_candidates(Tables(spark, data_dir)).select(*CANDIDATE_COLUMNS)
     return _stored_network(spark, data_dir).pool(candidates, read_clean_log(spark, data_dir))
 
 
 def saved_attention_scores(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Score all test pairs with the stored network, and write the prediction file."""
+    """Write the prediction file from the stored network."""
     pairs = read_table(spark, data_dir, "test_pairs").select("row_id", *PAIR_KEYS)
     scores = _stored_network(spark, data_dir).score(pairs, read_clean_log(spark, data_dir))
     return publish_scores(scores, prediction_path(spark, output_path, "saved_attention"))

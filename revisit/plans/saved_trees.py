@@ -31,7 +31,7 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def saved_tree_submission(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Score all test pairs with the stored trees, and write the prediction file."""
+    """Write the prediction file from trees that were trained earlier."""
     tables, ensemble = Tables(spark, data_dir), _stored_ensemble(spark, data_dir)
     scored = with_scores(with_features(tables["test_pairs"].select("row_id", *PAIR_KEYS), tables), ensemble)
     path = prediction_path(spark, output_path, "saved_trees")
@@ -39,14 +39,14 @@ def saved_tree_submission(spark: SparkSession, data_dir: str, output_path: str |
 
 
 def saved_tree_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the stored trees after every round, on the first four fifths of the labelled pairs and on the rest."""
+    """Replay the stored trees one by one to get their learning curve, with the last fifth as the holdout."""
     held_out = tail_holdout(read_table(spark, data_dir, "train_pairs"), "row_id")
     labelled = labelled_matrix(spark, data_dir).withColumn("held_out", held_out)
     return auc_by_round(labelled, _stored_ensemble(spark, data_dir))
 
 
 def saved_tree_early_stop(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
-    """Cut the stored trees back to their early-stopping round, and score the test pairs with what remains."""
+    """Score the test pairs with only those stored trees that early stopping would have kept."""
     ensemble = _stored_ensemble(spark, data_dir)
     train, test = _train_and_test(spark, data_dir)
     holdout = train.where(tail_holdout(train, "row_id")).withColumn("held_out", F.lit(True))
@@ -60,7 +60,7 @@ def saved_tree_early_stop(spark: SparkSession, data_dir: str, patience: int = PA
 def saved_tree_leaf_refit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, step_size: float = BoostingParams.step_size
 ) -> DataFrame:
-    """Adapt the stored trees to current labels by boosting new leaf values, and save them as a new ``tree_model``.
+    """Refresh the stored trees cheaply: keep every split, learn the leaves again, and save the result.
 
     Returns every leaf with its old and new value and the number of labelled pairs that reach it.
     """
@@ -78,14 +78,14 @@ def saved_tree_leaf_refit(
 
 
 def saved_tree_contributions(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
-    """Explain each test pair's score by the features that moved it most from what labelled pairs get on average."""
+    """Say why each test pair scored as it did, by the features that weigh most along its paths."""
     train, test = _train_and_test(spark, data_dir)
     explained = top_reasons(test, train, _stored_ensemble(spark, data_dir), ["row_id", *PAIR_KEYS], reasons)
     return explained.select("row_id", "reason_no", *PAIR_KEYS, "feature", "contribution")
 
 
 def auc_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each merchant how well the stored trees rank that merchant's own shoppers."""
+    """Find the merchants that the stored trees serve badly, by the AUC within each one's labelled pairs."""
     scored = with_scores(labelled_matrix(spark, data_dir), _stored_ensemble(spark, data_dir))
     scores = materialize(scored.select("merchant_id", "label", "margin", "prob"))
     merchants = scores.groupBy("merchant_id").agg(F.expr("count(*) AS row_count"), F.expr("avg(prob) AS mean_prob"))
@@ -94,13 +94,13 @@ def auc_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate calibration and lift of the stored trees by tenths of the labelled pairs, best scores first."""
+    """A gains table for the stored trees: predicted and observed rates from the top tenth to the bottom one."""
     scored = with_scores(labelled_matrix(spark, data_dir), _stored_ensemble(spark, data_dir))
     return lift_by_decile(materialize(scored.select("row_id", "label", "margin", "prob")))
 
 
 def top_candidates_per_merchant(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:
-    """Give each merchant a campaign list of the test shoppers most likely to buy again."""
+    """Whom each merchant should approach first: its highest-scoring shoppers among the test pairs."""
     tables = Tables(spark, data_dir)
     pairs = tables["test_pairs"].select(*PAIR_KEYS).distinct()
     scored = with_scores(with_features(pairs, tables), _stored_ensemble(spark, data_dir))

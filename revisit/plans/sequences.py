@@ -44,13 +44,13 @@ def id_vocabularies(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def log_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recode the whole log to dense id codes and shifted action codes, ready for embedding."""
+    """The log with codes in place of its ids and action types, as embedding tables are indexed."""
     log = read_clean_log(spark, data_dir)
     codes = ["user_code", "item_code", "cat_code", "merchant_code", "brand_code"]
     ids = [vocabulary.id_column for vocabulary in ALL_VOCABULARIES]
     entries, salts = side_by_side(spark, lambda: materialize(fit_vocabularies(log)), lambda: find_salts(log, ids))
-    encoded = encode(log, entries, ALL_VOCABULARIES, salts)
-    return encoded.select("log_seq", *codes, "time_stamp", action_code("action_type").alias("action_code"))
+    actions = log.select("log_seq", *ids, "time_stamp", action_code("action_type").alias("action_code"))
+    return encode(actions, entries, ALL_VOCABULARIES, salts).select("log_seq", *codes, "time_stamp", "action_code")
 
 
 def candidates_encoded(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -69,7 +69,7 @@ def candidates_encoded(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def user_histories(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Collect each shopper's first merchants and actions, in file order, as two aligned lists of fixed length."""
+    """The merchants and actions at the start of each shopper's log, as the network reads them."""
     log = read_clean_log(spark, data_dir)
     lists = histories.merchant_histories(log, materialize(fit_vocabularies(log, [MERCHANTS])), length)
     users = log.groupBy("user_id").agg(F.expr("count(*) AS total_rows")).join(lists, "user_id")
@@ -77,7 +77,7 @@ def user_histories(spark: SparkSession, data_dir: str, length: int = HISTORY_LEN
 
 
 def recent_item_histories(spark: SparkSession, data_dir: str, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Collect the items and categories of each shopper's latest dated actions, oldest first."""
+    """The items and categories that each shopper looked at most recently, by date and oldest first."""
     lists = {"hist_item_id": "item_id", "hist_cate_id": "cat_id"}
     dated = read_clean_log(spark, data_dir).where("action_day IS NOT NULL")
     entries = histories.latest_actions(dated, ["action_day", "log_seq"], length)
@@ -89,7 +89,7 @@ def recent_item_histories(spark: SparkSession, data_dir: str, length: int = HIST
 def history_coverage(
     spark: SparkSession, data_dir: str, lengths: Sequence[int] = (50, 100, 200, 500, 1000)
 ) -> DataFrame:
-    """Show what each history length costs: users cut, actions lost, padding, and candidates left without evidence."""
+    """Help to choose a history length, by weighing what each one cuts off against the padding it adds."""
     tables = Tables(spark, data_dir)
     return histories.length_costs(clean_log(tables["user_log"]), all_candidates(tables), lengths)
 
@@ -101,7 +101,7 @@ def sequence_matrix(
     strict: bool = False,
     length: int = HISTORY_LENGTH,
 ) -> DataFrame:
-    """Build the attention model's table: the feature matrix with id codes, the candidate action and histories.
+    """Extend the feature matrix by what the network needs besides: id codes and each shopper's history.
 
     Writes ``matrix`` and the ``vocabularies`` that decode it. Ids that the log lacks get null codes
     and are reported, or stop the job if it is ``strict``.
@@ -122,7 +122,7 @@ def sequence_matrix(
 
 
 def feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the attention model's inputs: kinds, cardinalities, vocabulary sizes, widths and shared tables."""
+    """List how the network treats each column of the sequence matrix, and how large its embeddings get."""
     tables = Tables(spark, data_dir)
     vocabularies, salts, matrix = side_by_side(
         spark,
@@ -134,5 +134,5 @@ def feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_inputs(spark: SparkSession, data_dir: str, spec: FeatureSpec = ITEM_OFFER_SPEC) -> DataFrame:
-    """Arrange the item offers in the order of a spec, forcing history lengths and flagging doubtful rows."""
+    """Show the item offers as a spec feeds them to the network, and point out rows that look wrong."""
     return checked_inputs(read_table(spark, data_dir, "item_samples"), spec, ["sample_id", "label"])

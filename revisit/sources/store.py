@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from revisit.session import side_by_side
 from revisit.sources.files import Files, join
 
-# Upserts are folded into a full copy of their table once this many have piled up.
+# A table's changes are merged into one folder once they lie in this many.
 COMPACT_AFTER = 32
-_FULL_COPY = ".all"
+_MERGED = ".merged"
 
 
 def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,25 +120,25 @@ class Store:
 
     def current(self, table: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         """The latest version of each key's row, for all keys or only for those ``among`` some rows."""
-        keys = list(keys)
         base, *upserts = self._folders(table)
-
-        def latest(versions: DataFrame) -> DataFrame:
-            age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY batch DESC)")
-            return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
-
         if among is not None:
-            return latest(matching(self._read(table, [base, *upserts]), among, keys))
+            return _latest(matching(self._read(table, [base, *upserts]), among, keys), keys)
         unchanged = self._read(table, [base]).drop("batch")
         if not upserts:
             return unchanged
         changes = self._read(table, upserts)
-        return latest(changes).unionByName(unchanged.join(changes, keys, "left_anti"))
+        return _latest(changes, keys).unionByName(unchanged.join(changes, list(keys), "left_anti"))
+
+    def compact(self, table: str, keys: Sequence[str] = (), after: int = COMPACT_AFTER) -> None:
+        """Merge a table's changes if there are ``after`` of them, keeping each key's latest row if it has ``keys``.
 
-    def compact(self, table: str, keys: Sequence[str], after: int = COMPACT_AFTER) -> None:
-        """Commit a full copy of an upserted table if it has ``after`` upserts, so that readers can skip them."""
-        if len(self._folders(table)) > after:
-            self.commit({table + _FULL_COPY: self.current(table, keys)})
+        That bounds the folders that a reader opens. The first batch, usually most of the table, is not rewritten.
+        """
+        _, *folders = self._folders(table)
+        if len(folders) >= after:
+            changes = self._read(table, folders)
+            merged = _latest(changes, keys) if keys else changes.drop("batch").hint("rebalance")
+            self.commit({table + _MERGED: merged})
 
     def _write(self, tables: Mapping[str, DataFrame], draft: str, partition_by: str | None = None) -> None:
         writes = [
@@ -153,12 +153,12 @@ class Store:
         self._files.move(draft, join(self._root, f"batch={number}"))
 
     def _folders(self, table: str) -> list[str]:
-        """The folders that make up a table, oldest first, from its latest full copy on."""
-        folders = sorted(self._files.matching(self._root, f"batch=*/{table}{{,{_FULL_COPY}}}"), key=_batch_number)
+        """The folders that make up a table, oldest first, without those that have been merged into a later one."""
+        folders = sorted(self._files.matching(self._root, f"batch=*/{table}{{,{_MERGED}}}"), key=_batch_number)
         if not folders:
             raise FileNotFoundError(f"{self._root} holds no table {table}")
-        copies = [place for place, folder in enumerate(folders) if folder.endswith(_FULL_COPY)]
-        return folders[max(copies, default=0) :]
+        merges = [place for place, folder in enumerate(folders) if folder.endswith(_MERGED)]
+        return [folders[0], *folders[max(merges, default=1) :]]
 
     def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
         paths = [join(self._root, folder) for folder in folders]
@@ -167,5 +167,10 @@ class Store:
         return self._spark.read.schema(self._schemas[table]).option("basePath", self._root).parquet(*paths)
 
 
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY batch DESC)")
+    return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+
+
 def _batch_number(folder: str) -> int:
     return int(folder.split("/")[0].removeprefix("batch="))

@@ -12,6 +12,8 @@ CRAWLER = 7
 USERS = [CRAWLER, -3, 0, 2, 9, 10, 100, 2**40, *range(20, 32)]
 MERCHANTS = [5, -1, 0, 2, 9, 10, 2**35]
 UNLOGGED_USER, UNLOGGED_MERCHANT = 999, 888
+# The crawler meets this merchant only after its history is full.
+LATE_MERCHANT = 77
 VALID_STAMPS = ["0511", "511", "0101", "0131", "0228", "0831", "0901", "1031", "1101", "1110", "1111", "1231"]
 ODD_STAMPS = ["000", "0000", "0229", "0931", "1300", "2359", "2400", "1260", "7", "11111", "", " 511", "+511", "1111\n"]
 STAMPS = [*VALID_STAMPS, *ODD_STAMPS, "５１１", "n/a", None]
@@ -72,8 +74,8 @@ def _action(random: Random, log_seq: int, users: list[int]) -> tuple:
 def _user_log(random: Random) -> list[tuple]:
     rows = [_action(random, 3 * n + 10, USERS + [CRAWLER] * 60) for n in range(1500)]
     rows += [(log_seq + 1, *rest) for log_seq, *rest in rows[::9]]
-    # A merchant that the crawler meets only after its history is full, and a user without any valid time.
-    return [*rows, (4600, CRAWLER, 1, 1, 77, 1, "1111", 2), (4601, 55, 1, 9, 9, None, "n/a", 2)]
+    # User 55 has no valid time at all.
+    return [*rows, (4600, CRAWLER, 1, 1, LATE_MERCHANT, 1, "1111", 2), (4601, 55, 1, 9, 9, None, "n/a", 2)]
 
 
 def _log_feed(random: Random, log: list[tuple]) -> list[tuple]:
@@ -95,7 +97,7 @@ def _log_feed(random: Random, log: list[tuple]) -> list[tuple]:
 def _pairs(random: Random, count: int) -> list[tuple]:
     users, merchants = [*USERS, UNLOGGED_USER] + [CRAWLER] * 6, [*MERCHANTS, UNLOGGED_MERCHANT]
     pairs = [(random.choice(users), random.choice(merchants)) for _ in range(count)]
-    pairs += [(CRAWLER, 77), (55, 9), *((user, 5) for user in range(15, 40))]
+    pairs += [(CRAWLER, LATE_MERCHANT), (55, 9), *((user, 5) for user in range(15, 40))]
     return [(5 * n + 2, *pair) for n, pair in enumerate(pairs)]
 
 

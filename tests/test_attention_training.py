@@ -16,7 +16,9 @@ from revisit.models.attention.stored import StoredNetwork
 from revisit.models.attention.training import TrainingParams
 from revisit.plans import attention
 from revisit.schema import InputError
+from revisit.session import side_by_side
 from revisit.sources.tables import read_table
+from tests.awkward import LATE_MERCHANT, MERCHANTS
 from tests.support import assert_same_rows, pairwise_auc, rows_of
 
 SPEC = FeatureSpec((Sparse("the shop", 6),), (), (History("visited", "the shop"),), ("the shop",), max_length=3)
@@ -103,8 +105,11 @@ def test_a_table_that_does_not_fit_the_spec_is_refused(visits, tmp_path):
 
 
 def test_item_offers_are_learned_and_scored_with_the_best_epoch(spark, medium_dir):
-    losses = attention.attention_fit_from_spec(spark, medium_dir).toPandas().set_index("epoch")
-    scores = attention.attention_scores_from_spec(spark, medium_dir).toPandas()
+    losses, scores = side_by_side(
+        spark,
+        lambda: attention.attention_fit_from_spec(spark, medium_dir).toPandas().set_index("epoch"),
+        lambda: attention.attention_scores_from_spec(spark, medium_dir).toPandas(),
+    )
     train, valid = scores[scores.subset == "train"], scores[scores.subset == "valid"]
 
     assert list(losses.index) == list(range(1, 11)) and losses.train_loss[10] < losses.train_loss[1]
@@ -130,7 +135,11 @@ def test_history_only_scores_depend_on_merchant_and_history_alone(spark, awkward
 
 
 def test_both_runs_of_the_resume_job_agree_and_save_a_usable_model(spark, awkward_dir, tmp_path):
-    losses = attention.attention_fit_resume(spark, awkward_dir, str(tmp_path), 1, TrainingParams(epochs=2))
+    losses, exported = side_by_side(
+        spark,
+        lambda: attention.attention_fit_resume(spark, awkward_dir, str(tmp_path), 1, TrainingParams(epochs=2)),
+        lambda: attention.merchant_embedding_export(spark, awkward_dir, params=TrainingParams(epochs=2)),
+    )
     runs = {name: losses.where(f"run_name = '{name}'").drop("run_name") for name in ("unbroken", "resumed")}
     assert rows_of(runs["resumed"], "epoch", "attempt") == [(1, 1), (2, 2)]
     assert_same_rows(*(run.drop("attempt") for run in runs.values()))
@@ -139,10 +148,8 @@ def test_both_runs_of_the_resume_job_agree_and_save_a_usable_model(spark, awkwar
     assert scores[0].count() == read_table(spark, awkward_dir, "test_pairs").count()
     assert_same_rows(*scores)
 
-    exported = attention.merchant_embedding_export(spark, awkward_dir, params=TrainingParams(epochs=2))
     assert_same_rows(exported.drop("norm"), RepurchaseModel.load(spark, f"{tmp_path}/resumed/model").merchant_vectors())
-    logged = read_table(spark, awkward_dir, "user_log").select("seller_id").where("seller_id != 77").distinct()
-    assert set(rows_of(exported, "merchant_id")) - {(77,)} == set(rows_of(logged))
+    assert set(MERCHANTS) <= set(exported.toPandas().merchant_id) <= {*MERCHANTS, LATE_MERCHANT}
     assert all(norm == pytest.approx(math.hypot(*embedding)) for _, embedding, norm in exported.collect())
 
 

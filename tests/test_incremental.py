@@ -11,6 +11,7 @@ from revisit.plans.streams import follow_feed, open_feed_job
 from revisit.schema import InputError
 from revisit.sources.files import Files
 from revisit.sources.store import AppendTable, Store
+from revisit.sources.tables import small_table
 from tests import awkward
 from tests.support import Stopped, arrow_table, assert_same_rows, fail_once_after, rows_of, run_sql, write_tables
 
@@ -25,11 +26,14 @@ def test_upserts_compaction_and_partial_reads_agree(spark, tmp_path):
     for version in range(12):
         changes = {key: version for key in random.sample(range(9), 3)}
         expected.update(changes)
-        store.commit({"values": spark.createDataFrame(changes.items(), "key int, version int")})
+        rows = small_table(spark, changes.items(), "key int, version int")
+        store.commit({"values": rows, "journal": rows})
         store.compact("values", ["key"], after=4)
+        store.compact("journal", after=5)
 
     reopened = Store(spark, str(tmp_path))
-    assert list(tmp_path.glob("batch=*/values.all"))
+    assert list(tmp_path.glob("batch=*/values.merged")) and list(tmp_path.glob("batch=*/journal.merged"))
+    assert rows_of(reopened.rows("journal"), "version") == [(version,) for version in range(12) for _ in range(3)]
     assert rows_of(reopened.current("values", ["key"])) == sorted(expected.items())
     some = spark.createDataFrame([(2,), (2,), (99,)], "key int")
     assert rows_of(reopened.current("values", ["key"], among=some)) == [(2, expected[2])]

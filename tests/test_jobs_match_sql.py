@@ -1,10 +1,9 @@
 """Every job that SQL can state returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
-import pytest
-
 from revisit import plans
 from tests.support import assert_same_rows, run_sql
 
@@ -16,19 +15,27 @@ def jobs_with_sql():
             for constant, sql in vars(import_module(module.name)).items():
                 name = constant.removesuffix("_SQL").lower()
                 if constant.endswith("_SQL") and hasattr(jobs, name):
-                    yield pytest.param(getattr(jobs, name), sql, id=name)
+                    yield getattr(jobs, name), sql
 
 
-pytestmark = pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
+def assert_all_jobs_match(spark, folder, subtests):
+    """The jobs are too small to keep the cores busy one at a time, so several run together."""
+    jobs = dict(jobs_with_sql())
+    assert jobs
+    with ThreadPoolExecutor(6) as pool:
+        results = {job: pool.submit(lambda job: job(spark, folder).toArrow(), job) for job in jobs}
+        for job, sql in jobs.items():
+            with subtests.test(job.__name__):
+                assert_same_rows(results[job].result(), run_sql(sql, folder))
 
 
-def test_on_the_shared_tables(spark, small_dir, job, sql):
-    assert_same_rows(job(spark, small_dir), run_sql(sql, small_dir))
+def test_on_the_shared_tables(spark, small_dir, subtests):
+    assert_all_jobs_match(spark, small_dir, subtests)
 
 
-def test_on_odd_rows_and_hot_keys(spark, awkward_dir, as_if_large, job, sql):
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+def test_on_odd_rows_and_hot_keys(spark, awkward_dir, as_if_large, subtests):
+    assert_all_jobs_match(spark, awkward_dir, subtests)
 
 
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_same_rows(job(spark, empty_dir), run_sql(sql, empty_dir))
+def test_on_empty_tables(spark, empty_dir, subtests):
+    assert_all_jobs_match(spark, empty_dir, subtests)

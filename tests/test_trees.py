@@ -18,6 +18,7 @@ from revisit.models.trees.stopping import early_stop
 from revisit.plans import saved_trees, trees
 from revisit.plans.features import labelled_matrix
 from revisit.schema import TREE_INPUTS, InputError
+from revisit.session import side_by_side
 from revisit.sources.tables import read_table
 from tests.support import arrow_table, pairwise_auc, rows_of
 
@@ -152,13 +153,16 @@ def test_early_stop_needs_a_strict_gain_within_its_patience(aucs, expected):
 
 
 def test_training_ends_ten_rounds_after_the_best_and_that_round_scores(spark, medium_dir, tmp_path):
-    curve = trees.tree_early_stopping_curve(spark, medium_dir).toPandas()
+    curve, scores = side_by_side(
+        spark,
+        lambda: trees.tree_early_stopping_curve(spark, medium_dir).toPandas(),
+        lambda: trees.tree_best_round_scores(spark, medium_dir, f"{tmp_path}/prediction.csv").toPandas(),
+    )
     [best] = curve[curve.is_best].itertuples()
     assert list(curve.round_no) == list(range(1, best.round_no + 11))
     assert best.round_no == curve.valid_auc.idxmax() + 1
     assert best.valid_auc > 0.68 and curve.train_auc.iloc[-1] > curve.train_auc.iloc[0]
 
-    scores = trees.tree_best_round_scores(spark, medium_dir, f"{tmp_path}/prediction.csv").toPandas()
     valid = scores[scores.subset == "valid"]
     assert set(scores.best_round) == {best.round_no} and len(valid) == best.valid_rows
     assert pairwise_auc(valid.label, valid.prob) == pytest.approx(best.valid_auc)
