@@ -7,7 +7,8 @@ into view. The cost of a change follows the size of the change, not of the table
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +27,17 @@ def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def without_stored(rows: DataFrame, key: str, *stored: DataFrame) -> DataFrame:
+def without_stored(rows: DataFrame, key: str, *stored: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """One copy of each of ``rows`` whose ``key`` is in none of the ``stored`` tables.
 
-    Keys rise as a log grows, so filtering on the range of the new keys lets Parquet skip nearly
-    all that is stored.
+    Keys rise as a log grows, so filtering on the range of the new keys lets Parquet skip nearly all
+    that is stored. Copies of a row agree in ``partition_by``, whose range rules out whole folders.
     """
     fresh = rows.dropDuplicates([key])
     if stored:
-        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        columns = [key, *partition_by]
+        ranges = rows.selectExpr(*(f"struct(min({column}), max({column}))" for column in columns)).first()
+        in_range = reduce(and_, (F.col(column).between(*bounds) for column, bounds in zip(columns, ranges)))
         for table in stored:
             fresh = fresh.join(table.where(in_range).select(key), key, "left_anti")
     return fresh.select(*rows.columns)
@@ -61,8 +64,9 @@ class AppendTable:
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """One copy of each of ``rows`` whose key the table lacks."""
-        stored = [self.read(StructType([rows.schema[self._key]]))] if self.exists() else []
-        return without_stored(rows, self._key, *stored)
+        probed = StructType([rows.schema[column] for column in (self._key, *self._partition_by)])
+        stored = [self.read(probed)] if self.exists() else []
+        return without_stored(rows, self._key, *stored, partition_by=self._partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be missing. The first rows of a table appear all at once."""
