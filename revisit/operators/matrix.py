@@ -26,7 +26,10 @@ def non_candidate_counts(aux_labels: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureTables:
-    """The behaviour of users, merchants and pairs, ready to be joined to candidates."""
+    """The behaviour of users, merchants and pairs, ready to be joined to candidates.
+
+    Hot candidates are salted. A caller that has not probed for ``salts`` already may leave them out.
+    """
 
     users: DataFrame
     pairs: DataFrame
@@ -51,9 +54,9 @@ class FeatureTables:
         features = (f"coalesce({feature}, 0) AS {feature}" for feature in BEHAVIOUR_FEATURES)
         return rows.selectExpr(*map(quoted, candidates.columns), *features)
 
-    def matrix(self, candidates: DataFrame, user_info: DataFrame) -> DataFrame:
+    def matrix(self, candidates: DataFrame, user_info: DataFrame, salts: Salts | None = None) -> DataFrame:
         """Add all 44 features: the behaviour, and indicators for every documented age band and gender."""
-        salts = find_salts(candidates, PAIR_KEYS)
+        salts = salts or find_salts(candidates, PAIR_KEYS)
         profiled = with_profile(candidates, user_info, salts).drop("has_profile")
         return one_hot(self.behaviour(profiled, salts), PROFILE_INDICATORS)
 

@@ -14,7 +14,8 @@ HOT_KEY_ROWS = 100_000
 HOT_JOIN_ROWS = 10_000
 _PROBES_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 10_000
-_MAX_SALTED_KEYS = 200
+# Each salted key adds a branch to generated code, which the JVM no longer compiles once it is long.
+_MAX_SALTED_KEYS = 32
 _TRIM_GROUPS = 1024
 
 # For each column, the number of parts that each of its hot values is split into.
@@ -31,7 +32,10 @@ def _probe(rows: DataFrame, hot_rows: int) -> tuple[DataFrame, str]:
 
 
 def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into those of ordinary keys and those of hot keys, if there are any. ``key`` must not be null."""
+    """Divide rows into those of ordinary keys and those of the hottest keys, if any are hot.
+
+    Every row is in exactly one of the two parts. ``key`` must not be null.
+    """
     sample, is_heavy = _probe(rows.select(key), HOT_KEY_ROWS)
     heaviest = sample.groupBy(key).count().where(is_heavy).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not heaviest:

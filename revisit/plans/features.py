@@ -50,7 +50,12 @@ def all_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def with_features(pairs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """``pairs`` with the 44 features that a set of inputs gives them."""
-    return FeatureTables.build(clean_log(tables["user_log"]), tables["aux_labels"]).matrix(pairs, tables["user_info"])
+    features, salts = side_by_side(
+        pairs.sparkSession,
+        lambda: FeatureTables.build(clean_log(tables["user_log"]), tables["aux_labels"]),
+        lambda: find_salts(pairs, PAIR_KEYS),
+    )
+    return features.matrix(pairs, tables["user_info"], salts)
 
 
 def labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +82,11 @@ def feature_matrix(
     time stamps are reported, and stop the job if it is ``strict``.
     """
     tables = Tables(spark, data_dir)
-    report_malformed_times(tables["user_log"], strict)
-    matrix = materialize(with_features(all_candidates(tables), tables))
+    log = tables["user_log"]
+    _, planned = side_by_side(
+        spark, lambda: report_malformed_times(log, strict), lambda: with_features(all_candidates(tables), tables)
+    )
+    matrix = materialize(planned)
     _write_train_and_test(matrix, output_folder(spark, output_dir, "feature_matrix"))
     return matrix
 

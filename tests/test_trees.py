@@ -129,6 +129,13 @@ def test_models_that_share_passes_equal_those_fitted_alone(spark, points):
         assert together.ensemble == fit_trees(rows, INPUTS, "key", fold == held_out, params).ensemble
 
 
+def test_an_early_stopped_model_is_the_beginning_of_the_full_one(spark, points):
+    trials = [(replace(SMALL, rounds=150, patience=patience), 1) for patience in (10, None)]
+    stopped, full = fit_many(spark.createDataFrame(points), INPUTS, "key", F.expr(HELD_OUT), trials)
+    assert stopped.stop == full.stop and len(stopped.curve) < len(full.curve) == 150
+    assert stopped.ensemble == full.ensemble.first(full.stop.stop_round)
+
+
 def test_one_class_and_too_few_rows_give_a_constant_model(spark, points):
     rows = points[:5].assign(label=1)
     fit = fit_trees(spark.createDataFrame(rows), INPUTS, "key", F.lit(False), BoostingParams(patience=10))
