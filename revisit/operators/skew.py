@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revisit.session import shuffle_partitions
+from revisit.sources.tables import small_table
+
 # A key with about this many log rows is too much for one task.
 HOT_KEY_ROWS = 100_000
 # Joins make candidate rows hundreds of times wider, so far fewer of them are too many.
 HOT_JOIN_ROWS = 10_000
 _PROBES_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 10_000
-# Each salted key adds a branch to generated code, which the JVM no longer compiles once it is long.
-_MAX_SALTED_KEYS = 32
+# A key is salted once it would fill this share of an average shuffle partition.
+_CROWDING_SHARE = 0.1
 _TRIM_GROUPS = 1024
 
 # For each column, the number of parts that each of its hot values is split into.
-Salts = Mapping[str, Mapping[int, int]]
+Salts = Mapping[str, Mapping[Hashable, int]]
 
 
 def _probe(rows: DataFrame, hot_rows: int) -> tuple[DataFrame, str]:
@@ -45,28 +48,32 @@ def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
 
 
 def find_salts(rows: DataFrame, columns: Sequence[str]) -> Salts:
-    """The ids that would overfill a shuffle partition, each with a number of parts in proportion to its share."""
+    """The values that would crowd a shuffle partition, each with a number of parts in proportion to its share.
+
+    The columns must have one type. Each has at most ten such values per shuffle partition, however
+    many rows there are, and all of them are found.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     sample, is_heavy = _probe(rows.select(*columns), HOT_JOIN_ROWS)
     counts = sample.unpivot([], list(columns), "source", "id").dropna().rollup("source", "id").count()
-    heaviest = counts.where(is_heavy).orderBy(F.desc("count"), "id").take(_MAX_SALTED_KEYS)
-    totals = {source: count for source, value, count in heaviest if value is None}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts: dict[str, dict[int, int]] = {column: {} for column in columns}
-    for source, value, count in heaviest:
-        filled = partitions * count / totals[source]
-        if value is not None and filled >= 0.5:
-            # Parts are hashed to partitions, so they must be small to fill them evenly.
-            salts[source][value] = math.ceil(32 * filled)
+    # Only heavy keys reach the window. The count without an id is the column's total.
+    filled = partitions * F.col("count") / F.max("count").over(Window.partitionBy("source"))
+    crowding = counts.where(is_heavy).select("source", "id", filled.alias("filled"))
+    salts: dict[str, dict[Hashable, int]] = {column: {} for column in columns}
+    for source, value, filled in crowding.where(f"id IS NOT NULL AND filled >= {_CROWDING_SHARE}").collect():
+        # Parts are hashed to partitions, so they must be small to fill them evenly.
+        salts[source][value] = math.ceil(32 * filled)
     return salts
 
 
-def _parts(keys: Sequence[str], salts: Salts) -> str | None:
-    """A SQL expression for the number of parts of a row's key. A composite key is only as hot as its coolest id."""
-    probed = [key for key in keys if key in salts]
-    if not probed or not all(salts[key] for key in probed):
-        return None
-    cases = (" ".join(f"WHEN {key} = {value} THEN {parts}" for value, parts in salts[key].items()) for key in probed)
-    return f"array_min(array({', '.join(f'CASE {case} ELSE 1 END' for case in cases)}))"
+def _with_parts(frame: DataFrame, salts: Salts) -> DataFrame:
+    """Add ``_parts``, the number of parts of a row's key. A composite key is only as hot as its coolest value."""
+    for key, parts in salts.items():
+        schema = f"{key} {frame.schema[key].dataType.simpleString()}, _parts_{key} int"
+        hot = F.broadcast(small_table(frame.sparkSession, parts.items(), schema)).withColumnRenamed(key, "_hot")
+        frame = frame.join(hot, F.expr(f"{key} = _hot"), "left").drop("_hot")
+    counts = [f"_parts_{key}" for key in salts]
+    return frame.withColumn("_parts", F.array_min(F.array(*(F.coalesce(c, F.lit(1)) for c in counts)))).drop(*counts)
 
 
 def lookup(
@@ -81,10 +88,10 @@ def lookup(
     other expressions. This keeps the join on its own, and shows Spark the true size of ``table``
     before it decides whether to broadcast.
     """
-    parts = _parts(keys, salts or {})
-    if parts:
-        rows = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {parts})"))
-        table = table.withColumn("_salt", F.expr(f"explode(sequence(0, {parts} - 1))"))
+    probed = {key: salts[key] for key in keys if key in (salts or {})}
+    if probed and all(probed.values()):
+        rows = _with_parts(rows, probed).withColumn("_salt", F.expr("pmod(hash(*), _parts)")).drop("_parts")
+        table = _with_parts(table, probed).selectExpr("* EXCEPT (_parts)", "explode(sequence(0, _parts - 1)) AS _salt")
         keys = [*keys, "_salt"]
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,8 @@ from revisit.schema import TABLES, ddl
 
 def data_dir(scale: str) -> str:
     """The folder of the shared test tables at a scale such as 'sf0.001'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -42,10 +45,8 @@ def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
