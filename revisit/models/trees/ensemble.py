@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -40,17 +40,27 @@ class Tree:
     def leaves(self) -> list[int]:
         return [number for number, node in enumerate(self.nodes) if not node.is_split]
 
-    def walk(self, columns: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
-        """Each node's number with the rows that reach it, parents before their children."""
+    def walk(
+        self, columns: np.ndarray, rows: np.ndarray | None = None, through: Container[int] | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node's number with the rows that reach it, parents first. Only splits in ``through`` are followed."""
         pending = [(0, np.arange(columns.shape[1]) if rows is None else rows)]
         while pending:
             number, rows = pending.pop()
             yield number, rows
             node = self.nodes[number]
-            if node.is_split:
+            if node.is_split and (through is None or number in through):
                 is_below = columns[node.feature].take(rows) < node.threshold
                 pending += [(node.below, rows.compress(is_below)), (node.not_below, rows.compress(~is_below))]
 
+    def paths_to(self, numbers: Sequence[int]) -> set[int]:
+        """Some nodes and all their ancestors, in a tree whose children come after their parents."""
+        on_path = set(numbers)
+        for number, node in reversed(list(enumerate(self.nodes))):
+            if node.below in on_path or node.not_below in on_path:
+                on_path.add(number)
+        return on_path
+
     def reach(self, columns: np.ndarray, values: Sequence | Mapping | None = None, dtype: type = float) -> np.ndarray:
         """For each row, the entry of ``values`` for the leaf it reaches; by default that leaf's value."""
         reached = np.empty(columns.shape[1], dtype)

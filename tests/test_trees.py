@@ -66,8 +66,8 @@ def with_slopes(rows, margin):
     return rows.assign(residual=rows.label - chance, weight=chance * (1 - chance))
 
 
-def test_one_tree_at_a_time_equals_exhaustive_boosting(spark, points):
-    params = replace(SMALL, rounds=4, row_share=1, column_share=1, max_stage_rounds=1)
+def test_every_round_equals_exhaustive_boosting(spark, points):
+    params = replace(SMALL, rounds=6, row_share=1, column_share=1)
     fit = fit_trees(spark.createDataFrame(points), INPUTS, "key", F.expr(HELD_OUT), params)
 
     train = points[:900]
@@ -78,28 +78,19 @@ def test_one_tree_at_a_time_equals_exhaustive_boosting(spark, points):
     np.testing.assert_allclose(margins_of(spark, train, fit.ensemble), margin, atol=1 / 1024)
 
 
-def test_each_tree_of_a_stage_fits_what_the_trees_before_it_have_left(spark, points):
-    params = replace(SMALL, row_share=1, max_stage_rounds=4)
+def test_each_tree_fits_what_all_trees_before_it_have_left(spark, points):
+    params = replace(SMALL, row_share=1)
     fit = fit_trees(spark.createDataFrame(points), INPUTS, "key", F.expr(HELD_OUT), params)
 
     train = points[:900]
     columns, start = train[INPUTS].to_numpy(float).T, starting_margin(train)
     margin = np.full(len(train), start)
     for round_no, tree in fit.ensemble.trees.items():
-        if round_no % 4 == 1:
-            slopes = with_slopes(train, margin)
-        leaves = slopes.groupby(tree.reach(columns, range(len(tree.nodes))))
+        leaves = with_slopes(train, margin).groupby(tree.reach(columns, range(len(tree.nodes))))
         newton_step = params.step_size * leaves.residual.transform("sum") / (leaves.weight.transform("sum") + params.l2)
         values = tree.reach(columns) - (start if round_no == 1 else 0)
         np.testing.assert_allclose(values, newton_step, atol=1 / 1024)
         margin += values
-        slopes["residual"] -= slopes.weight * values
-
-
-def test_stages_are_as_accurate_as_one_tree_at_a_time(spark, points):
-    trials = [(replace(SMALL, rounds=20, max_stage_rounds=limit), 1) for limit in (100, 1)]
-    staged, single = fit_many(spark.createDataFrame(points), INPUTS, "key", F.expr(HELD_OUT), trials)
-    assert staged.curve[-1].valid_auc > single.curve[-1].valid_auc - 0.01
 
 
 def test_the_curve_is_the_exact_auc_of_each_prefix(spark, points):
@@ -123,7 +114,8 @@ def test_the_model_depends_on_neither_partitioning_nor_held_out_rows(spark, poin
 
 
 def test_models_that_share_passes_equal_those_fitted_alone(spark, points):
-    rows, fold = spark.createDataFrame(points), F.expr("key div 400")
+    # With more values than bins, cuts would differ if a held-out fold had a say in them.
+    rows, fold = spark.createDataFrame(points.assign(a=points.a + points.key / 1200)), F.expr("key div 400")
     trials = [(replace(SMALL, max_depth=2, patience=3, rounds=40), 0), (SMALL, 2)]
     for together, (params, held_out) in zip(fit_many(rows, INPUTS, "key", fold, trials), trials):
         assert together.ensemble == fit_trees(rows, INPUTS, "key", fold == held_out, params).ensemble
@@ -160,10 +152,11 @@ def test_early_stop_needs_a_strict_gain_within_its_patience(aucs, expected):
 
 
 def test_training_ends_ten_rounds_after_the_best_and_that_round_scores(spark, medium_dir, tmp_path):
+    path = f"{tmp_path}/prediction.csv"
     curve, scores = side_by_side(
         spark,
         lambda: trees.tree_early_stopping_curve(spark, medium_dir).toPandas(),
-        lambda: trees.tree_best_round_scores(spark, medium_dir, f"{tmp_path}/prediction.csv").toPandas(),
+        lambda: trees.tree_best_round_scores(spark, medium_dir, path, single_file=True).toPandas(),
     )
     [best] = curve[curve.is_best].itertuples()
     assert list(curve.round_no) == list(range(1, best.round_no + 11))
@@ -173,7 +166,7 @@ def test_training_ends_ten_rounds_after_the_best_and_that_round_scores(spark, me
     valid = scores[scores.subset == "valid"]
     assert set(scores.best_round) == {best.round_no} and len(valid) == best.valid_rows
     assert pairwise_auc(valid.label, valid.prob) == pytest.approx(best.valid_auc)
-    assert len(pd.read_csv(tmp_path / "prediction.csv")) == read_table(spark, medium_dir, "test_pairs").count()
+    assert len(pd.read_csv(path)) == read_table(spark, medium_dir, "test_pairs").count()
 
 
 def test_an_exported_model_scores_like_the_fitted_one(spark, medium_dir, tmp_path):
