@@ -27,8 +27,10 @@ def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_network(spark, data_dir).pool(candidates, read_clean_log(spark, data_dir))
 
 
-def saved_attention_scores(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def saved_attention_scores(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write the prediction file from the stored network."""
     pairs = read_table(spark, data_dir, "test_pairs").select("row_id", *PAIR_KEYS)
     scores = _stored_network(spark, data_dir).score(pairs, read_clean_log(spark, data_dir))
-    return publish_scores(scores, prediction_path(spark, output_path, "saved_attention"))
+    return publish_scores(scores, prediction_path(spark, output_path, "saved_attention"), single_file)

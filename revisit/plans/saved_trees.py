@@ -30,12 +30,14 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return split_by_origin(materialize(with_features(all_candidates(tables), tables)))
 
 
-def saved_tree_submission(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def saved_tree_submission(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write the prediction file from trees that were trained earlier."""
     tables, ensemble = Tables(spark, data_dir), _stored_ensemble(spark, data_dir)
     scored = with_scores(with_features(tables["test_pairs"].select("row_id", *PAIR_KEYS), tables), ensemble)
     path = prediction_path(spark, output_path, "saved_trees")
-    return publish_scores(scored.select("row_id", *PAIR_KEYS, "margin", "prob"), path)
+    return publish_scores(scored.select("row_id", *PAIR_KEYS, "margin", "prob"), path, single_file)
 
 
 def saved_tree_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,13 @@ class Files:
         found = (entry.getPath().toString() for entry in system.globStatus(location) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
+    def hidden(self, folder: str, pattern: str) -> list[str]:
+        """Like :meth:`matching`, for the names that start with _ or . at any depth below the pattern's matches."""
+        system, location = self._locate(join(folder, pattern, "*"))
+        if not len(system.globStatus(location) or ()):
+            return []
+        return self.matching(folder, f"{pattern}/[_.]*") + self.hidden(folder, f"{pattern}/[^_.]*")
+
     def scratch_folder(self, parent: str) -> str:
         """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
         path = join(parent, unique_name("scratch"))

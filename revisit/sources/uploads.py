@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.text import integer_pattern, parse_integer
 from revisit.operators.skew import lookup
-from revisit.schema import NEEDED_COLUMNS, NULLABLE_COLUMNS, TABLES
+from revisit.schema import NEEDED_COLUMNS, NULLABLE_COLUMNS, TABLES, InputError
 from revisit.sources.file_order import with_blocks, with_positions
 from revisit.sources.files import Files, join
 from revisit.sources.store import Store
@@ -26,6 +26,8 @@ LEDGER = "files"
 
 _DATASET = "substring_index(file_name, '/', 1)"
 _SCHEME_AND_HOST = "^[^/:]+:(//[^/]*)?"
+# What Hadoop's writers leave beside their files.
+_MARKER = re.compile(r".*/(_SUCCESS|\..*\.crc)")
 
 
 def _trimmed(line: str) -> str:
@@ -141,17 +143,25 @@ class UploadLoader:
         self._datasets = tuple(datasets)
 
     def load(self, upload_dir: str, files_per_batch: int = 10_000) -> None:
-        """Load every upload that has not been loaded yet."""
+        """Load every upload that has not been loaded yet.
+
+        Spark cannot read a file or folder whose name starts with _ or a dot. If the ledger lacks any
+        such upload afterwards, the job fails and names them.
+        """
         root = re.sub(_SCHEME_AND_HOST, "", Files(self._spark).qualified(upload_dir))
         path = f"url_decode(replace(regexp_replace(file_name, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
         # By default a stream ignores files that are a week older than the newest one.
         reader = self._spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        folders = join(upload_dir, "{" + ",".join(self._datasets) + "}")
-        lines = with_blocks(reader.text(folders, lineSep="\n", recursiveFileLookup=True)).selectExpr(
+        datasets = "{" + ",".join(self._datasets) + "}"
+        lines = with_blocks(reader.text(join(upload_dir, datasets), lineSep="\n", recursiveFileLookup=True)).selectExpr(
             "block_start", f"substring({path}, {len(root) + 2}) AS file_name", "value AS line_text"
         )
         writer = lines.writeStream.foreachBatch(self._load_batch).trigger(availableNow=True)
         writer.start(checkpointLocation=self._checkpoint).awaitTermination()
+        if hidden := [name for name in Files(self._spark).hidden(upload_dir, datasets) if not _MARKER.fullmatch(name)]:
+            loaded = {row.file_name for row in self.table(LEDGER).where(F.col("file_name").isin(hidden)).collect()}
+            if skipped := sorted(set(hidden) - loaded):
+                raise InputError(f"rename these uploads, as Spark hides their names: {', '.join(skipped)}")
 
     def table(self, name: str) -> DataFrame:
         """All loaded rows of a dataset, of ``QUARANTINE`` or of ``LEDGER``."""

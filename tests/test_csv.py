@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from revisit.models.attention.training import TrainingParams
+from revisit.operators.cleaning import report_malformed_times
 from revisit.plans.attention import predict_with_attention, predict_with_trained_attention
 from revisit.plans.evaluation import split_random
 from revisit.plans.inputs import ingest_log_uploads, load_uploads, user_sample_layout
@@ -16,12 +16,13 @@ from revisit.plans.saved_attention import saved_attention_scores
 from revisit.plans.saved_trees import saved_tree_submission
 from revisit.plans.trees import predict_with_trees
 from revisit.schema import NEEDED_COLUMNS, ORDER_COLUMNS, InputError
-from revisit.sources.csv_files import input_paths, load_inputs, read_input, write_ordered
+from revisit.sources.csv_files import input_paths, load_inputs, read_input, read_text_columns, write_ordered
+from revisit.sources.files import Files
 from revisit.sources.store import Store
 from revisit.sources.tables import read_table
 from revisit.sources.uploads import QUARANTINE, UploadLoader
 from tests.awkward import LOG_HEADER, UPLOADS
-from tests.support import assert_same_rows, fail_once_after, pairwise_auc, rows_of
+from tests.support import Stopped, assert_same_rows, fail_once_after, pairwise_auc, rows_of
 
 # Makes Spark read even a small file in many blocks.
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
@@ -41,8 +42,13 @@ def export_inputs(spark, tables_dir, folder, layout):
     return str(folder)
 
 
+def read_output(path):
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in sorted(path.glob("part-*")) or [path]]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
 def assert_prediction_file(path, test_scores):
-    written = pd.read_csv(path, float_precision="round_trip")
+    written = read_output(path)
     expected = test_scores.orderBy("row_id").select("user_id", "merchant_id", "prob").toPandas()
     pd.testing.assert_frame_equal(written, expected, check_exact=True)
 
@@ -74,28 +80,50 @@ def test_unusable_inputs_fail_clearly(spark, tmp_path):
         load_inputs(spark, str(tmp_path), "tiny")
 
 
-def test_output_is_replaced_whole_as_a_file_or_as_ordered_parts(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [False, True])
+def test_output_has_one_layout_at_every_size_and_is_replaced_whole(spark, tmp_path, single_file):
+    path = tmp_path / "out.csv"
+    for size, parts in ((0, 1), (1, 1), (250, 8), (3, 8), (0, 8)):
+        write_ordered(spark.range(size).repartition(3), str(path), "id", ["id"], single_file)
+        assert path.is_file() if single_file else len(list(path.glob("part-*"))) == parts
+        assert list(read_output(path).id) == list(range(size))
+        assert [each.name for each in tmp_path.glob("[!.]*")] == ["out.csv"]
+
+
+def test_a_rerun_recovers_from_a_stop_between_the_renames(spark, tmp_path, monkeypatch):
     path = tmp_path / "out.csv"
+    write_ordered(spark.range(1000, 1500), str(path), "id", ["id"])
+    fail_once_after(monkeypatch, Files, "replace_file", calls=4)
+    with pytest.raises(Stopped):
+        write_ordered(spark.range(90), str(path), "id", ["id"])
+    with pytest.raises(InputError, match="has not finished"):
+        read_text_columns(spark, str(path))
+
+    write_ordered(spark.range(90), str(path), "id", ["id"])
 
-    def write(size):
-        write_ordered(spark.range(size).repartition(3), str(path), "id", ["id"], rows_per_file=100)
+    assert list(read_output(path).id) == list(range(90)) and read_text_columns(spark, str(path)).count() == 90
+    assert list(tmp_path.iterdir()) == [path]
 
-    for size in (5, 3, 0):
-        write(size)
-        assert path.read_text().split() == ["id", *map(str, range(size))]
-    for size in (250, 120):
-        write(size)
-        parts = sorted(path.glob("part-*"))
-        assert len(parts) == math.ceil(size / 100) and list(pd.concat(map(pd.read_csv, parts)).id) == list(range(size))
-    write(2)
-    assert path.read_text() == "id\n0\n1\n"
+
+def test_text_survives_a_round_trip(spark, tmp_path):
+    texts = [None, "", " ", " 511 ", "a\nb", "\r\n", "\n", "\\n", "\\\n", "\\\\", "end\\", '"', '""', 'a,"b"', "１１"]
+    rows = spark.createDataFrame([(f"{n:02d}", text) for n, text in enumerate(texts)], "id string, text string")
+    write_ordered(rows, f"{tmp_path}/out.csv", "id", rows.columns)
+    assert rows_of(read_text_columns(spark, f"{tmp_path}/out.csv")) == rows_of(rows)
+
+
+def test_csv_inputs_have_as_many_malformed_times_as_their_tables(spark, medium_dir, tmp_path):
+    log = read_table(spark, medium_dir, "user_log")
+    write_ordered(log, f"{tmp_path}/log.csv", "log_seq", log.columns)
+    assert log.where("time_stamp = ''").count() > 0
+    assert report_malformed_times(read_input(spark, f"{tmp_path}/log.csv", "user_log")) == report_malformed_times(log)
 
 
 def test_a_failed_write_leaves_the_earlier_output_and_a_foreign_folder_alone(spark, tmp_path):
     write_files(tmp_path, {"out.csv": ["earlier"], "mine/notes.txt": ["keep"]})
     failing = spark.range(9).selectExpr("id", "IF(id = 7, raise_error('stopped'), 1) AS value")
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        write_ordered(failing, f"{tmp_path}/out.csv", "id", ["value"])
+        write_ordered(failing, f"{tmp_path}/out.csv", "id", ["value"], single_file=True)
     with pytest.raises(InputError, match="holds more than an earlier output"):
         write_ordered(spark.range(3), f"{tmp_path}/mine", "id", ["id"])
     assert (tmp_path / "out.csv").read_text() == "earlier\n" and (tmp_path / "mine/notes.txt").exists()
@@ -169,6 +197,13 @@ def test_no_upload_is_loaded_twice_after_a_stop_or_a_rerun(spark, tmp_path, monk
     assert ("train_pairs/a.csv", 1, "missing_id", "1,2,") in quarantine
 
 
+def test_uploads_with_names_that_spark_hides_are_not_skipped_silently(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "2025/_d/e.csv", "_SUCCESS"]
+    uploads = write_files(tmp_path, {f"user_log/{name}": [LOG_HEADER] for name in names})
+    with pytest.raises(InputError, match="names: user_log/.c.csv, user_log/2025/_d, user_log/_b.csv$"):
+        load_uploads(spark, uploads)
+
+
 def test_a_folder_without_uploads_loads_nothing(spark, tmp_path):
     assert load_uploads(spark, str(tmp_path)).isEmpty()
 
@@ -177,7 +212,7 @@ def test_a_folder_without_uploads_loads_nothing(spark, tmp_path):
 def test_stored_models_replace_the_prediction_file(spark, awkward_dir, tmp_path, job):
     path = tmp_path / "prediction.csv"
     path.write_text("earlier\n" * 1000)
-    assert_prediction_file(path, job(spark, awkward_dir, str(path)))
+    assert_prediction_file(path, job(spark, awkward_dir, str(path), single_file=True))
 
 
 def test_trees_from_csv_inputs_to_the_prediction_file(spark, medium_dir, tmp_path):
@@ -193,14 +228,17 @@ def test_trees_from_csv_inputs_to_the_prediction_file(spark, medium_dir, tmp_pat
     assert report["curve"][-1]["valid_auc"] > 0.68
 
 
-def test_attention_from_csv_inputs_to_the_prediction_file(spark, small_dir, tmp_path):
+def test_attention_from_csv_inputs_to_the_prediction_file(spark, medium_dir, tmp_path):
     path, model_dir = tmp_path / "prediction.csv", f"{tmp_path}/model"
-    input_dir = export_inputs(spark, small_dir, tmp_path, "sample")
-    scores = predict_with_attention(spark, input_dir, "sample", str(path), None, model_dir, TrainingParams(epochs=2))
+    input_dir = export_inputs(spark, medium_dir, tmp_path, "sample")
+    scores = predict_with_attention(spark, input_dir, "sample", str(path), None, model_dir)
 
     assert_prediction_file(path, scores.where("subset = 'test'"))
-    assert scores.where("subset = 'valid'").count() == read_table(spark, small_dir, "train_pairs").count() // 5
-    report = json.loads(Path(f"{path}.report.json").read_text())
-    assert all(epoch["train_loss"] > 0 and epoch["valid_loss"] > 0 for epoch in report["epochs"])
-    again = predict_with_trained_attention(spark, small_dir, model_dir)
+    valid = scores.where("subset = 'valid'").toPandas()
+    assert len(valid) == read_table(spark, medium_dir, "train_pairs").count() // 5
+    assert pairwise_auc(valid.label, valid.prob) >= 0.62
+    epochs = json.loads(Path(f"{path}.report.json").read_text())["epochs"]
+    assert len(epochs) == 10 and all(epoch["train_loss"] > 0 and epoch["valid_loss"] > 0 for epoch in epochs)
+    assert epochs[-1]["train_loss"] < epochs[0]["train_loss"]
+    again = predict_with_trained_attention(spark, medium_dir, model_dir)
     assert_same_rows(again, scores.where("subset = 'test'").select(again.columns))
