@@ -10,19 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from revisit.models.attention.model import AttentionModel
-from revisit.models.attention.repurchase import RepurchaseModel
+from revisit.models.attention.repurchase import RepurchaseModel, RepurchaseSamples
 from revisit.models.attention.spec import FeatureSpec, History, Sparse
 from revisit.models.attention.stored import StoredNetwork
 from revisit.models.attention.training import TrainingParams
+from revisit.operators.cleaning import clean_log
 from revisit.plans import attention
 from revisit.schema import InputError
 from revisit.session import side_by_side
 from revisit.sources.tables import read_table
 from tests.awkward import LATE_MERCHANT, MERCHANTS
-from tests.support import assert_same_rows, pairwise_auc, rows_of
+from tests.support import arrow_table, assert_same_rows, pairwise_auc, rows_of
 
 SPEC = FeatureSpec((Sparse("the shop", 6),), (), (History("visited", "the shop"),), ("the shop",), max_length=3)
-QUICK = TrainingParams(epochs=3, batch_size=32, learning_rate=0.01)
+QUICK = TrainingParams(epochs=3, batch_size=32, learning_rate=0.01, batches_per_round=24)
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,30 @@ def test_checkpoints_of_another_run_are_refused(visits, unbroken):
         fit(visits, unbroken.folder, replace(QUICK, batch_size=64))
     with pytest.raises(InputError, match="other rows or other settings"):
         fit(visits.withColumn("came back", F.lit(1)), unbroken.folder)
+    for changed in ({"the shop": F.col("the shop") + 1}, {"visited": F.reverse("visited")}):
+        with pytest.raises(InputError, match="other rows or other settings"):
+            fit(visits.withColumns(changed), unbroken.folder)
+
+
+def test_ten_times_the_rows_take_ten_times_the_steps_and_every_code_is_kept(visits, tmp_path):
+    params = replace(QUICK, epochs=1, batch_size=5, batches_per_round=30)
+    unique = visits.withColumn("the shop", F.col("n") + 10)
+    few, many = (fit(unique.where(f"n < {rows}"), tmp_path / str(rows), params) for rows in (800, 8000))
+    assert few.epochs[0].steps == pytest.approx(600 / (4 * 5), rel=0.05)
+    assert many.epochs[0].steps == pytest.approx(10 * few.epochs[0].steps, rel=0.05)
+    assert many.model().embeddings("the shop").count() == 6000 + 8
+
+
+def test_a_history_entry_with_an_unknown_action_moves_the_score(spark, tmp_path):
+    actions = [(1, 1, 1, 1, 5, 1, "0511", 0), (2, 2, 1, 1, 5, 1, "0511", 0), (3, 2, 1, 1, 6, 1, "0511", None)]
+    log = clean_log(spark.createDataFrame(arrow_table("user_log", actions)))
+    pairs = spark.range(1, 3).selectExpr("id AS row_id", "id AS user_id", "5L AS merchant_id")
+    pairs = pairs.withColumns({"label": F.lit(1), "subset": F.lit("train")})
+    samples = RepurchaseSamples.build(pairs, log, codes=["merchant_code", "action_type"], dense=())
+    _, model = samples.train(str(tmp_path), TrainingParams(epochs=1))
+    trained, reused = model.network.score(samples.rows, ["row_id"]), model.score(pairs, log, ["row_id"])
+    assert trained.select("prob").distinct().count() == 2
+    assert_same_rows(reused, trained)
 
 
 def test_held_out_rows_do_not_affect_the_fit(visits, unbroken, tmp_path):
