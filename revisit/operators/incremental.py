@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from revisit.operators.activity import (
     user_routes,
     with_derived_measures,
 )
-from revisit.sources.store import Store, matching, without_stored
+from revisit.sources.store import Store, Touched, without_stored
 from revisit.sources.workspace import materialized
 
 
@@ -24,12 +25,13 @@ class StoredProfiles:
 
     Three tables change together. ``profiles`` holds each key's running totals. ``members`` lists
     the values already counted as distinct for each key, and ``counted`` the delivered actions.
-    An update shuffles only what concerns its own actions; the stored tables are merely probed.
+    An update shuffles only what concerns its own actions, and it reads only the parts of the stored tables
+    that hold their keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grain: Grain, log: DataFrame):
         """Open the tables in ``folder``, seeding them from the clean batch ``log`` if they are new."""
-        self._store = Store(spark, folder)
+        self._store = Store(spark, folder, {"profiles": grain.keys[0], "members": grain.keys[0], "counted": "log_seq"})
         self._grain = grain
         self._log = log
         self._member_columns = [*grain.keys, "kind", "value"]
@@ -50,9 +52,10 @@ class StoredProfiles:
         with materialized(unseen.withColumn("delivery", F.lit(0) if delivery is None else delivery)) as fresh:
             if fresh.isEmpty():
                 return
-            with materialized(self._uncounted(distinct_facts(fresh, self._grain.within("delivery")))) as found:
+            touched = Touched.by(fresh, self._grain.keys[0])
+            with materialized(self._uncounted(distinct_facts(fresh, self._grain.within("delivery")), touched)) as found:
                 tables = {
-                    "profiles": self._profiles_after(found),
+                    "profiles": self._profiles_after(found, touched),
                     "members": found.where(f"kind != {ACTION_FACT}").select("delivery", *self._member_columns),
                     "counted": fresh.select("delivery", "log_seq"),
                 }
@@ -72,7 +75,7 @@ class StoredProfiles:
             }
             self._store.commit(tables)
 
-    def _profiles_after(self, found: DataFrame) -> DataFrame:
+    def _profiles_after(self, found: DataFrame, touched: Touched) -> DataFrame:
         """The totals of each changed key after each delivery: its stored totals, and then a running sum."""
         grain, keys = self._grain, self._grain.keys
         changes = found.groupBy("delivery", *keys).agg(*fact_totals(grain)).withColumn("added_rows", F.col(grain.rows))
@@ -81,17 +84,17 @@ class StoredProfiles:
         if grain.span:
             folds.update(first_time="min", last_time="max")
         return (
-            self._store.current("profiles", keys, among=found)
+            self._store.current("profiles", keys, among=touched)
             .unionByName(changes, allowMissingColumns=True)
             .withColumns({name: F.expr(f"{fold}({name}) {so_far}") for name, fold in folds.items()})
             .where("delivery IS NOT NULL")
         )
 
-    def _uncounted(self, found: DataFrame) -> DataFrame:
+    def _uncounted(self, found: DataFrame, touched: Touched) -> DataFrame:
         """All action facts, and each new member in the first delivery that brings it."""
         members = found.where(f"kind != {ACTION_FACT}")
         # Reducing the large stored side first leaves an anti-join between two small ones.
-        known = matching(self._store.rows("members"), members, self._member_columns)
+        known = replace(touched, rows=members).matching(self._store.rows("members", touched), self._member_columns)
         new = members.groupBy(*self._member_columns).agg(F.expr("min(delivery) AS delivery"))
         new = new.join(known, self._member_columns, "left_anti")
         return found.where(f"kind = {ACTION_FACT}").unionByName(new, allowMissingColumns=True)

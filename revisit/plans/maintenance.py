@@ -12,7 +12,7 @@ from revisit.operators.encoding import fit_vocabularies, new_entries
 from revisit.operators.incremental import StoredProfiles
 from revisit.schema import NEEDED_COLUMNS, TABLES
 from revisit.sources.files import join
-from revisit.sources.store import AppendTable, Store
+from revisit.sources.store import AppendTable, Store, Touched
 from revisit.sources.tables import Tables
 from revisit.sources.uploads import file_headers, parse_lines
 from revisit.sources.workspace import materialize, output_folder
@@ -48,7 +48,7 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "profile_upsert")
-    store = Store(spark, folder)
+    store = Store(spark, folder, {"profiles": "user_id"})
     if store.is_empty():
         store.commit({"profiles": unique_profiles(tables["user_info"])})
 
@@ -59,7 +59,7 @@ def profile_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     last_lines = lines.where("problem IS NULL").groupBy("user_id")
     updates = last_lines.agg(*(F.max_by(column, "line_id").alias(column) for column in ("age_range", "gender")))
-    changes = _with_outcome(updates, store.current("profiles", ["user_id"], among=updates))
+    changes = _with_outcome(updates, store.current("profiles", ["user_id"], Touched.by(updates, "user_id")))
     store.commit({"profiles": changes.where("outcome != 'unchanged'").drop("outcome")})
     store.compact("profiles", ["user_id"])
     return _with_outcome(store.current("profiles", ["user_id"]), tables["user_info"])

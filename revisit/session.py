@@ -26,11 +26,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates more classes than the default cache holds, and evicted ones are compiled again.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Exact distinct counts need streaming state that outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,14 +1,16 @@
 """Changing stored Parquet tables so that a stopped run can be repeated. One writer at a time.
 
 Stored files are never rewritten or deleted: new ones are written under a hidden name and then renamed
-into view. The cost of a change follows the size of the change, not of the table.
+into view. A change writes only its own rows. To read only what concerns it, it pushes its keys into the scan:
+their hash buckets rule out folders, and their ranges the row groups and pages of files sorted by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from operator import and_
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,26 +22,57 @@ from revisit.sources.files import Files, join
 # A table's changes are merged into one folder once they lie in this many.
 COMPACT_AFTER = 32
 _MERGED = ".merged"
+# A table that is probed by key has so many hash buckets. Stored tables depend on it.
+_BUCKETS = 16
+# A probe sees its keys on a grid of cells, and covers them with a few ranges.
+_PROBE_CELLS = 4096
+_MAX_RANGES = 32
 
 
-def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a stored table that some ``rows`` concern. If they are few, it is scanned but not shuffled."""
-    return stored.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+def _bucket(key: str) -> str:
+    return f"int(pmod(xxhash64(bigint({key})), {_BUCKETS}))"
+
+
+@dataclass(frozen=True)
+class Touched:
+    """Some ``rows``, with the hash buckets of their integer key and a SQL condition that covers its values."""
+
+    rows: DataFrame
+    buckets: tuple[int, ...]
+    condition: str
+
+    @classmethod
+    def by(cls, rows: DataFrame, key: str) -> Touched:
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return cls(rows, (), "false")
+        cell = F.expr(f"{key} DIV {(high - low) // _PROBE_CELLS + 1}")
+        buckets = F.expr(f"bit_or(shiftleft(1, {_bucket(key)}))")
+        _, firsts, lasts, masks = zip(*sorted(rows.groupBy(cell).agg(F.min(key), F.max(key), buckets).collect()))
+        # Cutting at the widest gaps keeps one stray key from widening a range.
+        gaps = sorted(range(1, len(firsts)), key=lambda place: lasts[place - 1] - firsts[place])[: _MAX_RANGES - 1]
+        ranges = ((firsts[start], lasts[stop - 1]) for start, stop in pairwise([0, *sorted(gaps), len(firsts)]))
+        condition = " OR ".join(f"({key} >= {first} AND {key} <= {last})" for first, last in ranges)
+        return cls(rows, tuple(bit for bit in range(_BUCKETS) if any(mask >> bit & 1 for mask in masks)), condition)
+
+    def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The part of a stored table that agrees with one of the rows in ``keys``."""
+        return stored.where(self.condition).join(self.rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def without_stored(rows: DataFrame, key: str, *stored: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """One copy of each of ``rows`` whose ``key`` is in none of the ``stored`` tables.
 
-    Keys rise as a log grows, so filtering on the range of the new keys lets Parquet skip nearly all
-    that is stored. Copies of a row agree in ``partition_by``, whose range rules out whole folders.
+    Keys rise as a log grows, so filtering on the ranges of the new keys lets Parquet skip nearly all
+    that is stored. Copies of a row agree in ``partition_by``, whose values rule out whole folders.
     """
     fresh = rows.dropDuplicates([key])
     if stored:
-        columns = [key, *partition_by]
-        ranges = rows.selectExpr(*(f"struct(min({column}), max({column}))" for column in columns)).first()
-        in_range = reduce(and_, (F.col(column).between(*bounds) for column, bounds in zip(columns, ranges)))
+        concerned = F.expr(Touched.by(rows, key).condition)
+        for column in partition_by:
+            concerned &= F.col(column).isin([value for (value,) in rows.select(column).distinct().collect()])
         for table in stored:
-            fresh = fresh.join(table.where(in_range).select(key), key, "left_anti")
+            fresh = fresh.join(table.where(concerned).select(key), key, "left_anti")
     return fresh.select(*rows.columns)
 
 
@@ -87,12 +120,15 @@ class Store:
     """Tables that change together, in numbered all-or-nothing batches: ``<root>/batch=<n>/<table>``.
 
     Read a table with :meth:`rows` if its batches add rows, or with :meth:`current` if they upsert.
+    ``probed_by`` names the integer column by which parts of a table are read. Such a table is sorted by it,
+    and its large batches, the first and the merged ones, are also divided into hash buckets.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, probed_by: Mapping[str, str] | None = None):
         self._spark = spark
         self._files = Files(spark)
         self._root = str(root)
+        self._probed_by = probed_by or {}
         self._schemas: dict[str, StructType] = {}
 
     def batches(self) -> list[int]:
@@ -118,15 +154,15 @@ class Store:
             for value in sorted({value for _, value in pieces}):
                 self._publish(join(draft, value))
 
-    def rows(self, table: str) -> DataFrame:
-        """The rows that all batches have added to ``table``."""
-        return self._read(table, self._folders(table)).drop("batch")
+    def rows(self, table: str, near: Touched | None = None) -> DataFrame:
+        """The rows that all batches have added to ``table``, or at least those in the buckets ``near`` some keys."""
+        return self._read(table, self._folders(table), near).drop("batch")
 
-    def current(self, table: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def current(self, table: str, keys: Sequence[str], among: Touched | None = None) -> DataFrame:
         """The latest version of each key's row, for all keys or only for those ``among`` some rows."""
         base, *upserts = self._folders(table)
-        if among is not None:
-            return _latest(matching(self._read(table, [base, *upserts]), among, keys), keys)
+        if among:
+            return _latest(among.matching(self._read(table, [base, *upserts], among), keys), keys)
         unchanged = self._read(table, [base]).drop("batch")
         if not upserts:
             return unchanged
@@ -145,13 +181,23 @@ class Store:
             self.commit({table + _MERGED: merged})
 
     def _write(self, tables: Mapping[str, DataFrame], draft: str, partition_by: str | None = None) -> None:
-        writes = [
-            partial(rows.write.parquet, join(draft, name), partitionBy=partition_by) for name, rows in tables.items()
-        ]
-        side_by_side(self._spark, *writes)
-        for name, rows in tables.items():
+        is_first = self.is_empty()
+
+        def write(name: str, rows: DataFrame) -> None:
+            path, key = join(draft, name), self._probed_by.get(name.removesuffix(_MERGED))
+            if key and (is_first or name.endswith(_MERGED)):
+                spread = rows.withColumn("_bucket", F.expr(_bucket(key))).hint("rebalance", "_bucket")
+                spread.sortWithinPartitions("_bucket", key).write.parquet(path, partitionBy="_bucket")
+                # Without rows there is no bucket, and so no file that holds the schema.
+                if not self._files.matching(path, "_bucket=*"):
+                    rows.limit(0).write.parquet(path, mode="append")
+            else:
+                ordered = rows.sortWithinPartitions(*filter(None, [partition_by, key])) if key else rows
+                ordered.write.parquet(path, partitionBy=partition_by)
             self._schemas[name] = StructType([field for field in rows.schema if field.name != partition_by])
 
+        side_by_side(self._spark, *(partial(write, name, rows) for name, rows in tables.items()))
+
     def _publish(self, draft: str, batch: int | None = None) -> None:
         number = max(self.batches(), default=-1) + 1 if batch is None else batch
         self._files.move(draft, join(self._root, f"batch={number}"))
@@ -164,11 +210,19 @@ class Store:
         merges = [place for place, folder in enumerate(folders) if folder.endswith(_MERGED)]
         return [folders[0], *folders[max(merges, default=1) :]]
 
-    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, folders: Sequence[str], near: Touched | None = None) -> DataFrame:
         paths = [join(self._root, folder) for folder in folders]
         if table not in self._schemas:
-            self._schemas[table] = self._spark.read.parquet(paths[0]).schema
-        return self._spark.read.schema(self._schemas[table]).option("basePath", self._root).parquet(*paths)
+            self._schemas[table] = self._spark.read.parquet(paths[0]).drop("_bucket").schema
+        schema, parts = self._schemas[table], []
+        if plain := [path for path in paths if not self._files.matching(path, "_bucket=*")]:
+            parts.append(self._spark.read.schema(schema).option("basePath", self._root).parquet(*plain))
+        for folder, path in zip(folders, paths):
+            if path not in plain:
+                rows = self._spark.read.schema(schema).parquet(path)
+                rows = rows.where(F.col("_bucket").isin(*near.buckets)) if near else rows
+                parts.append(rows.drop("_bucket").withColumn("batch", F.lit(_batch_number(folder))))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,32 @@ from pyspark.sql.streaming import StreamingQuery
 from revisit.schema import ddl
 from revisit.sources.files import join
 
+# No late action may be dropped, so streaming state only grows, and it must lie on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries that start inside keep their state in RocksDB. The session then gets its own settings back."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in _STATE_ON_DISK}
+        try:
+            for key, value in _STATE_ON_DISK.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files that are delivered to ``folder``, with the feed's declared schema."""
@@ -51,13 +79,14 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start processing: at an interval such as '1 minute', or by default until the feed is caught up with."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            flow.stream.writeStream.foreachBatch(lambda batch, _, store=flow.store: store(batch))
-            .outputMode("update")
-            .trigger(**trigger)
-            .start(checkpointLocation=join(self.folder, "_checkpoints", flow.name))
-            for flow in self.flows(feed)
-        ]
+        with _state_on_disk(feed.sparkSession):
+            return [
+                flow.stream.writeStream.foreachBatch(lambda batch, _, store=flow.store: store(batch))
+                .outputMode("update")
+                .trigger(**trigger)
+                .start(checkpointLocation=join(self.folder, "_checkpoints", flow.name))
+                for flow in self.flows(feed)
+            ]
 
     def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
         """Process the feed as :meth:`start` does, wait for that to end, and return :meth:`result`."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revisit.functions.sequences import action_code
 from revisit.operators.histories import MERCHANT_HISTORY, collect_histories, latest_actions, padded
 from revisit.schema import HISTORY_LENGTH
-from revisit.sources.store import Store, without_stored
+from revisit.sources.store import Store, Touched, without_stored
 from revisit.sources.workspace import materialized
 from revisit.streaming.feed import FeedJob, Flow
 
@@ -28,7 +28,7 @@ class LatestHistories(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, user_log: DataFrame, length: int = HISTORY_LENGTH):
         super().__init__(spark, folder)
-        self._store = Store(spark, folder)
+        self._store = Store(spark, folder, {"histories": "user_id"})
         self._log = user_log
         self._length = length
         if self._store.is_empty():
@@ -44,7 +44,7 @@ class LatestHistories(FeedJob):
 
     def _extend(self, entries: DataFrame) -> None:
         with materialized(without_stored(entries, "log_seq", self._log)) as fresh:
-            kept = self._store.current("histories", ["user_id"], among=fresh).selectExpr(
+            kept = self._store.current("histories", ["user_id"], Touched.by(fresh, "user_id")).selectExpr(
                 "user_id", f"inline(arrays_zip({', '.join(_LISTS)})) AS ({', '.join(_LISTS.values())})"
             )
             # From here on a user has at most two histories' worth of rows.

@@ -10,13 +10,14 @@ from revisit.operators.cleaning import clean_log
 from revisit.operators.matrix import FeatureTables
 from revisit.schema import PAIR_KEYS, PURCHASE, TREE_INPUTS
 from revisit.sources.files import join
-from revisit.sources.store import AppendTable, Store, matching
+from revisit.sources.store import AppendTable, Store, Touched
 from revisit.sources.workspace import materialized
 from revisit.streaming.feed import FeedJob, Flow
 
 _SCORES = "log_seq bigint, user_id bigint, merchant_id bigint, event_time timestamp_ntz, prob double"
 # The stored feature tables and their keys.
 _FEATURE_KEYS = {
+    "user_info": ["user_id"],
     "users": ["user_id"],
     "pairs": list(PAIR_KEYS),
     "merchants": ["merchant_id"],
@@ -42,13 +43,12 @@ class PurchaseScores(FeedJob):
     ):
         super().__init__(spark, folder)
         self._ensemble = Ensemble.from_table(tree_model, TREE_INPUTS)
-        self._user_info = user_info
         self._scores = AppendTable(spark, join(folder, "scores"), "log_seq")
-        store = Store(spark, join(folder, "features"))
-        if store.is_empty():
+        self._features = Store(spark, join(folder, "features"), {name: keys[0] for name, keys in _FEATURE_KEYS.items()})
+        if self._features.is_empty():
             built = FeatureTables.build(clean_log(user_log), aux_labels)
-            store.commit({name: getattr(built, name) for name in _FEATURE_KEYS})
-        self._features = {name: store.rows(name) for name in _FEATURE_KEYS}
+            tables = {name: getattr(built, name) for name in _FEATURE_KEYS if name != "user_info"}
+            self._features.commit({**tables, "user_info": user_info})
 
     def flows(self, feed: DataFrame) -> list[Flow]:
         purchases = clean_log(feed).where(f"action_type = {PURCHASE}").select("log_seq", *PAIR_KEYS, "event_time")
@@ -59,6 +59,9 @@ class PurchaseScores(FeedJob):
 
     def _score(self, batch: DataFrame) -> None:
         with materialized(self._scores.missing(batch)) as purchases:
-            tables = {name: matching(self._features[name], purchases, keys) for name, keys in _FEATURE_KEYS.items()}
-            matrix = FeatureTables(**tables).matrix(purchases, matching(self._user_info, purchases, ["user_id"]))
+            touched, tables = {key: Touched.by(purchases, key) for key in PAIR_KEYS}, {}
+            for name, keys in _FEATURE_KEYS.items():
+                tables[name] = touched[keys[0]].matching(self._features.rows(name, touched[keys[0]]), keys)
+            user_info = tables.pop("user_info")
+            matrix = FeatureTables(**tables).matrix(purchases, user_info)
             self._scores.append(with_scores(matrix, self._ensemble).select(*purchases.columns, "prob"))

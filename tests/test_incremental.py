@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from revisit.operators.activity import PAIR
+from revisit.operators.incremental import StoredProfiles
 from revisit.plans import features, maintenance, maintenance_sql, saved_trees
 from revisit.plans.streams import follow_feed, open_feed_job
 from revisit.schema import InputError
 from revisit.sources.files import Files
-from revisit.sources.store import AppendTable, Store
+from revisit.sources.store import AppendTable, Store, Touched
 from revisit.sources.tables import small_table
 from tests import awkward
 from tests.support import Stopped, arrow_table, assert_same_rows, fail_once_after, rows_of, run_sql, write_tables
@@ -22,7 +24,7 @@ MERGED_LOG = sorted({row[0]: row[:8] for row in [*FEED, *TABLES["user_log"]]}.va
 
 
 def test_upserts_compaction_and_partial_reads_agree(spark, tmp_path):
-    store, expected, random = Store(spark, str(tmp_path)), {}, Random(1)
+    store, expected, random = Store(spark, str(tmp_path), {"values": "key"}), {}, Random(1)
     for version in range(12):
         changes = {key: version for key in random.sample(range(9), 3)}
         expected.update(changes)
@@ -36,7 +38,31 @@ def test_upserts_compaction_and_partial_reads_agree(spark, tmp_path):
     assert rows_of(reopened.rows("journal"), "version") == [(version,) for version in range(12) for _ in range(3)]
     assert rows_of(reopened.current("values", ["key"])) == sorted(expected.items())
     some = spark.createDataFrame([(2,), (2,), (99,)], "key int")
-    assert rows_of(reopened.current("values", ["key"], among=some)) == [(2, expected[2])]
+    assert rows_of(reopened.current("values", ["key"], Touched.by(some, "key"))) == [(2, expected[2])]
+
+
+def test_a_batch_of_one_user_reads_a_small_part_of_the_stored_files(spark, small_dir, tmp_path):
+    log = features.read_clean_log(spark, small_dir)
+    profiles, action = StoredProfiles(spark, str(tmp_path), PAIR, log), log.first()
+    stored = [path for table in ("profiles", "members") for path in tmp_path.glob(f"batch=0/{table}/*/part-*")]
+    others = [path for path in stored if action.user_id not in pq.ParquetFile(path).read()["user_id"].to_pylist()]
+    assert len(others) > 0.9 * len(stored)
+    # Made-up damage: reading any of these files would now fail.
+    contents = {path: path.read_bytes() for path in others}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+
+    profiles.fold_in(spark.createDataFrame([{**action.asDict(), "log_seq": 10**15}], log.schema))
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    changed = rows_of(profiles.current().where("added_rows > 0"), "user_id", "merchant_id", "added_rows")
+    assert changed == [(action.user_id, action.merchant_id, 1)]
+
+
+def test_one_old_key_does_not_widen_the_scan(spark):
+    keys = spark.range(900_000, 1_000_000).union(spark.range(-3, -2))
+    assert spark.range(-10, 1_000_000).where(Touched.by(keys, "id").condition).count() == 100_001
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
@@ -118,6 +144,8 @@ def test_user_features(spark, follow, tmp_path):
     streamed = follow("user_features")
     batch = features.user_features(spark, write_tables(tmp_path / "batch", user_log=[row[:8] for row in DISTINCT_FEED]))
     assert_same_rows(streamed.drop("u6"), batch.drop("u6"))
+    assert list(tmp_path.glob("out/_checkpoints/profiles/state/*/*/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     for user, hours in streamed.select("user_id", "u6").collect():
         times = [row[8] for row in FEED if row[1] == user and row[8]]
         assert hours == pytest.approx((max(times) - min(times)).total_seconds() / 3600 if times else 0, abs=1e-12)
