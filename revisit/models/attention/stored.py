@@ -14,9 +14,9 @@ from revisit.functions.sequences import action_code
 from revisit.models.arrays import matrix, ragged, sigmoid
 from revisit.models.attention.network import Embedded, Pooling, Prediction
 from revisit.operators.histories import CANDIDATE_ACTION, collect_histories, earliest_actions
-from revisit.operators.skew import find_salts, lookup
+from revisit.operators.skew import Salts, find_salts, lookup
 from revisit.schema import ACTIONS, HISTORY_LENGTH, PADDING, PAIR_KEYS, InputError
-from revisit.session import ship_package
+from revisit.session import ship_package, side_by_side
 
 ACTION_TABLE = "action_embedding"
 ATTENTION_LAYERS = ("att_hidden", "att_out")
@@ -100,7 +100,7 @@ class StoredNetwork:
 
     def entry_vectors(self, log: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
         """One row per history entry of a clean log, with its merchant's and its action's vector as one."""
-        entries = self._with_vectors(_entries(log, length))
+        entries = self._with_vectors(_entries(log, length), find_salts(log, ["merchant_id"]))
         action_vector = F.get(F.lit(self._weights.actions.tolist()), "action_code")
         embedding = F.concat("embedding", action_vector).alias("embedding")
         return entries.select("user_id", "entry_no", "merchant_id", "has_vector", embedding)
@@ -114,8 +114,8 @@ class StoredNetwork:
         """Add ``prob``, the network's output."""
         return self._per_pair(candidates, log, length, self._weights.score, ["prob"]).drop("history_length")
 
-    def _with_vectors(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._vectors, ["merchant_id"]).withColumns(
+    def _with_vectors(self, rows: DataFrame, salts: Salts) -> DataFrame:
+        return lookup(rows, self._vectors, ["merchant_id"], salts=salts).withColumns(
             {
                 "has_vector": F.expr("embedding IS NOT NULL"),
                 "embedding": F.expr(f"coalesce(embedding, array_repeat(0D, {self._weights.merchant_width}))"),
@@ -132,16 +132,20 @@ class StoredNetwork:
     ) -> DataFrame:
         """Run ``compute`` once per distinct pair, on each distinct history entry, and join its columns back."""
         ship_package(candidates.sparkSession)
+        log_salts, salts = side_by_side(
+            log.sparkSession, lambda: find_salts(log, ["merchant_id"]), lambda: find_salts(candidates, PAIR_KEYS)
+        )
         distinct_entries = (
             _entries(log, length)
             .groupBy(*PAIR_KEYS, "action_code")
             .agg(F.expr("min(entry_no) AS entry_no"), F.expr("int(count(*)) AS copies"))
         )
         lists = {"vectors": "embedding", "actions": "action_code", "copies": "copies"}
-        histories = collect_histories(self._with_vectors(distinct_entries), lists).selectExpr(
+        histories = collect_histories(self._with_vectors(distinct_entries, log_salts), lists).selectExpr(
             "user_id", *lists, "aggregate(copies, 0, (total, each) -> total + each) AS history_length"
         )
-        pairs = lookup(self._with_vectors(candidates.select(*PAIR_KEYS).distinct()), histories, ["user_id"])
+        pairs = self._with_vectors(candidates.select(*PAIR_KEYS).distinct(), salts)
+        pairs = lookup(pairs, histories, ["user_id"], salts=salts)
         weights, kept = self._weights, [*PAIR_KEYS, "history_length"]
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +156,7 @@ class StoredNetwork:
 
         schema = pairs.selectExpr(*kept, *(f"0D AS {name}" for name in names)).schema
         results = pairs.fillna({"history_length": 0}).mapInArrow(apply, schema)
-        return lookup(candidates, results, PAIR_KEYS, salts=find_salts(candidates, PAIR_KEYS))
+        return lookup(candidates, results, PAIR_KEYS, salts=salts)
 
 
 def _entries(log: DataFrame, length: int) -> DataFrame:

@@ -7,7 +7,7 @@ cluster, and then counted per key, which combines on the map side. No set is eve
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.numbers import ratio
 from revisit.functions.times import hours_between
-from revisit.operators.skew import split_hot
+from revisit.operators.skew import lookup, split_hot
 from revisit.schema import ACTIONS, CLICK, PAIR_KEYS, PURCHASE
 
 # The kind of the fact that stands for the action itself. Counted columns follow from 1.
@@ -127,7 +127,22 @@ def activity_profile(log: DataFrame, grain: Grain) -> DataFrame:
     return with_derived_measures(totals, grain)
 
 
+def user_and_pair_profiles(log: DataFrame, user: Grain, pair: Grain, candidates: DataFrame) -> list[DataFrame]:
+    """:func:`shopper_profiles` of all users, but only of the pairs among ``candidates``."""
+    by_user, *hot = user_routes(log.where("user_id IS NOT NULL"))
+    wanted = candidates.selectExpr("user_id AS wanted_user", "merchant_id AS wanted_merchant").distinct()
+    # Written as a plain equality, the merchant would become a join key, and the log would be shuffled again.
+    same_pair = "user_id = wanted_user AND (merchant_id ^ wanted_merchant) <=> 0"
+    narrowed = [by_user.join(wanted, F.expr(same_pair))]
+    narrowed += [lookup(part, wanted.toDF(*PAIR_KEYS), PAIR_KEYS, "left_semi") for part in hot]
+    return [_from_routes([by_user, *hot], user), _from_routes(narrowed, pair)]
+
+
+def _from_routes(routes: Sequence[DataFrame], grain: Grain) -> DataFrame:
+    return reduce(DataFrame.unionByName, (activity_profile(part, grain) for part in routes))
+
+
 def shopper_profiles(log: DataFrame, *grains: Grain) -> list[DataFrame]:
     """:func:`activity_profile` for grains that are keyed by ``user_id``, all from one shuffle of the log."""
     routes = user_routes(log)
-    return [reduce(DataFrame.unionByName, (activity_profile(part, grain) for part in routes)) for grain in grains]
+    return [_from_routes(routes, grain) for grain in grains]

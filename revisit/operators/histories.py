@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.sequences import action_code, fixed_length
 from revisit.operators.encoding import MERCHANTS, PAIR_VOCABULARIES, encode
-from revisit.operators.skew import Salts, first_per_key, lookup
+from revisit.operators.skew import Salts, find_salts, first_per_key, lookup
 from revisit.schema import HISTORY_LENGTH, PAIR_KEYS, PURCHASE
 
 MERCHANT_HISTORY = ("hist_merchant_id", "hist_action_type")
@@ -51,7 +51,7 @@ def padded(rows: DataFrame, lists: Sequence[str], length: int = HISTORY_LENGTH)
 def merchant_histories(log: DataFrame, vocabularies: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """The merchant codes and shifted action codes of each user's first rows in a clean log, unpadded."""
     actions = log.select("log_seq", *PAIR_KEYS, action_code("action_type").alias("action_code"))
-    entries = encode(earliest_actions(actions, length), vocabularies, [MERCHANTS])
+    entries = encode(earliest_actions(actions, length), vocabularies, [MERCHANTS], find_salts(actions, ["merchant_id"]))
     return collect_histories(entries, dict(zip(MERCHANT_HISTORY, ("merchant_code", "action_code"))))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.functions.text import quoted
-from revisit.operators.activity import MERCHANT, PAIR, USER, activity_profile, shopper_profiles
+from revisit.operators.activity import MERCHANT, PAIR, USER, activity_profile, shopper_profiles, user_and_pair_profiles
 from revisit.operators.candidates import with_profile
 from revisit.operators.indicators import Indicators, one_hot
 from revisit.operators.skew import Salts, find_salts, lookup
@@ -38,9 +38,18 @@ class FeatureTables:
     scope: tuple[str, ...] = ()
 
     @classmethod
-    def build(cls, log: DataFrame, aux_labels: DataFrame, scope: Sequence[str] = ()) -> FeatureTables:
-        """Profile a whole clean log, separately for each value of the ``scope`` columns if there are any."""
-        users, pairs = shopper_profiles(log, USER.within(*scope), PAIR.within(*scope))
+    def build(
+        cls, log: DataFrame, aux_labels: DataFrame, candidates: DataFrame | None = None, scope: Sequence[str] = ()
+    ) -> FeatureTables:
+        """Profile a whole clean log, separately for each value of the ``scope`` columns if there are any.
+
+        If the ``candidates`` are known already, no other pairs are profiled.
+        """
+        grains = USER.within(*scope), PAIR.within(*scope)
+        if candidates is None:
+            users, pairs = shopper_profiles(log, *grains)
+        else:
+            users, pairs = user_and_pair_profiles(log, *grains, candidates)
         merchants = activity_profile(log, MERCHANT.within(*scope))
         return cls(users, pairs, merchants, non_candidate_counts(aux_labels), tuple(scope))
 
@@ -67,4 +76,5 @@ def features_at_cutoffs(
     """The feature matrix once per ``cutoff``, each from the actions on days strictly before it."""
     cutoff = F.explode(F.lit(sorted(set(cutoffs)))).alias("cutoff")
     earlier = log.select(cutoff, "*").where("action_day < cutoff")
-    return FeatureTables.build(earlier, aux_labels, ["cutoff"]).matrix(candidates.select(cutoff, "*"), user_info)
+    features = FeatureTables.build(earlier, aux_labels, candidates, ["cutoff"])
+    return features.matrix(candidates.select(cutoff, "*"), user_info)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.times import clock_status
 from revisit.operators.candidates import stack_pairs
-from revisit.operators.skew import lookup
+from revisit.operators.skew import find_salts, lookup
 from revisit.schema import ACTIONS, AGE_RANGES, GENDERS, NEEDED_COLUMNS, PAIR_KEYS, InputError
 
 # Findings that stop a strict run.
@@ -63,9 +63,10 @@ def _check_pairs(candidates: DataFrame, log: DataFrame, logged_users: DataFrame,
         F.expr("min(label) < max(label) AS both_labels"),
     )
     pairs = pairs.join(_marker(log, list(PAIR_KEYS), "pair_logged"), list(PAIR_KEYS), "left")
-    pairs = lookup(pairs, logged_users, ["user_id"])
-    pairs = lookup(pairs, _marker(user_info, ["user_id"], "has_profile"), ["user_id"])
-    pairs = lookup(pairs, _marker(log, ["merchant_id"], "merchant_logged"), ["merchant_id"])
+    salts = find_salts(candidates, PAIR_KEYS)
+    pairs = lookup(pairs, logged_users, ["user_id"], salts=salts)
+    pairs = lookup(pairs, _marker(user_info, ["user_id"], "has_profile"), ["user_id"], salts=salts)
+    pairs = lookup(pairs, _marker(log, ["merchant_id"], "merchant_logged"), ["merchant_id"], salts=salts)
     checks = {
         "user_unlogged": _failing_if("user_logged IS NULL"),
         "merchant_unlogged": _failing_if("merchant_logged IS NULL"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def with_features(pairs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     """``pairs`` with the 44 features that a set of inputs gives them."""
     features, salts = side_by_side(
         pairs.sparkSession,
-        lambda: FeatureTables.build(clean_log(tables["user_log"]), tables["aux_labels"]),
+        lambda: FeatureTables.build(clean_log(tables["user_log"]), tables["aux_labels"], pairs),
         lambda: find_salts(pairs, PAIR_KEYS),
     )
     return features.matrix(pairs, tables["user_info"], salts)
@@ -64,13 +64,18 @@ def labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(tables["train_pairs"], tables)
 
 
-def _write_train_and_test(rows: DataFrame, folder: str) -> None:
-    train, test = split_by_origin(rows)
-    side_by_side(
-        rows.sparkSession,
-        lambda: write_table(train, join(folder, "train")),
-        lambda: write_table(test, join(folder, "test")),
-    )
+def _write_train_and_test(rows: DataFrame, folder: str) -> DataFrame:
+    """Compute and write every row once, to the table ``train`` or ``test``, and return the two as one again."""
+
+    def write(origin: str, part: DataFrame) -> DataFrame:
+        return write_table(part, join(folder, origin)).withColumn("origin", F.lit(origin))
+
+    writes = [partial(write, *named) for named in zip(("train", "test"), split_by_origin(rows.persist()))]
+    try:
+        train, test = side_by_side(rows.sparkSession, *writes)
+    finally:
+        rows.unpersist()
+    return train.unionByName(test, allowMissingColumns=True).select(*rows.columns)
 
 
 def feature_matrix(
@@ -86,9 +91,7 @@ def feature_matrix(
     _, planned = side_by_side(
         spark, lambda: report_malformed_times(log, strict), lambda: with_features(all_candidates(tables), tables)
     )
-    matrix = materialize(planned)
-    _write_train_and_test(matrix, output_folder(spark, output_dir, "feature_matrix"))
-    return matrix
+    return _write_train_and_test(planned, output_folder(spark, output_dir, "feature_matrix"))
 
 
 def features_before_cutoff(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS) -> DataFrame:
@@ -105,9 +108,9 @@ def tree_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     tables = Tables(spark, data_dir)
     matrix = with_features(all_candidates(tables), tables)
-    inputs = materialize(matrix.select("origin", "row_id", "label", feature_vector(TREE_INPUTS).alias("inputs")))
+    packed = matrix.select("origin", "row_id", "label", feature_vector(TREE_INPUTS).alias("inputs"))
     folder = output_folder(spark, output_dir, "tree_inputs")
-    _write_train_and_test(inputs, folder)
+    inputs = _write_train_and_test(packed, folder)
     Files(spark).write_json(join(folder, "input_names.json"), TREE_INPUTS)
     return inputs
 

@@ -5,13 +5,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from revisit.models.blocks import RowBlocks
 from revisit.operators import skew
+from revisit.operators.encoding import PAIR_VOCABULARIES, fit_vocabularies
+from revisit.operators.histories import merchant_histories
+from revisit.operators.matrix import FeatureTables
 from revisit.operators.ordering import numbered
 from revisit.operators.skew import find_salts, first_per_key, lookup, split_hot
-from revisit.plans import features, reports
+from revisit.plans import features, reports, saved_attention
+from revisit.schema import PAIR_KEYS
+from revisit.sources.tables import Tables
 from revisit.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, rows_of
 
@@ -40,6 +46,34 @@ def test_features_need_one_shuffle_of_the_log_and_no_python(spark, small_dir, fi
     assert "EqualTo(label,-1)" in plan
 
 
+def test_only_candidate_pairs_are_profiled(spark, awkward_dir, as_if_large):
+    tables, log = Tables(spark, awkward_dir), features.read_clean_log(spark, awkward_dir)
+    candidates = tables["test_pairs"].where("row_id % 3 = 0")
+    everything = FeatureTables.build(log, tables["aux_labels"]).pairs
+    expected = everything.join(candidates, list(PAIR_KEYS), "left_semi")
+    assert_same_rows(FeatureTables.build(log, tables["aux_labels"], candidates).pairs, expected)
+    assert 0 < expected.count() < everything.count()
+
+
+def test_the_feature_matrix_is_written_once(spark, small_dir, monkeypatch):
+    paths, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        paths.append(path)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    matrix = features.feature_matrix(spark, small_dir)
+    assert sum(spark.read.parquet(path).count() for path in paths) == matrix.count()
+
+
+def test_history_and_embedding_joins_are_salted(spark, awkward_dir, as_if_large, final_plan):
+    log = features.read_clean_log(spark, awkward_dir)
+    histories = merchant_histories(log, materialize(fit_vocabularies(log, PAIR_VOCABULARIES)))
+    for joined in (histories, saved_attention.embedding_lookup(spark, awkward_dir)):
+        assert re.search(r"SortMergeJoin.*merchant_id.*_salt", final_plan(joined))
+
+
 def test_a_report_reads_only_its_columns(spark, small_dir, final_plan):
     plan = final_plan(reports.merchant_monthly_pivot(spark, small_dir))
     assert "ReadSchema: struct<seller_id:bigint,time_stamp:string,action_type:int>" in plan
@@ -68,6 +102,13 @@ def test_a_salted_lookup_spreads_its_hot_key_evenly(skewed, as_if_large):
     assert per_task.max() < 1.5 * per_task.mean()
 
 
+def test_sixty_hot_keys_in_each_column_are_all_salted(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id", "id % 60 AS one", "id div 100 AS other")
+    salts = find_salts(rows, ["one", "other"])
+    assert [sorted(parts) for parts in salts.values()] == [list(range(60))] * 2
+    assert_same_rows(lookup(rows, rows.select("one", "other").distinct(), ["one", "other"], "inner", salts), rows)
+
+
 def test_hot_keys_are_set_apart_and_no_row_is_lost(skewed, monkeypatch):
     assert split_hot(skewed, "key")[1] is None
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2000)
