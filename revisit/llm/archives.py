@@ -52,8 +52,8 @@ def _listing(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return spark.read.load(str(folder), "binaryFile", **options).select("path")
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _paths(batches: Batches) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
 
 
 def _captures(path: str) -> Iterator[tuple[int, str, ArcRecord]]:
@@ -64,11 +64,11 @@ def _captures(path: str) -> Iterator[tuple[int, str, ArcRecord]]:
 
 
 def _index_responses(batches: Batches, min_bytes: int) -> Iterator[tuple]:
-    for archive in _rows(batches):
-        for number, record_id, record in _captures(archive["path"]):
+    for path in _paths(batches):
+        for number, record_id, record in _captures(path):
             head, payload = split_http(record.content)
             if head and len(payload) >= min_bytes:
-                yield archive["path"], number, record_id, record.url, record.date, head.decode("latin-1"), sha256(payload)
+                yield path, number, record_id, record.url, record.date, head.decode("latin-1"), sha256(payload)
 
 
 def _as_warc(record_id: str, record: ArcRecord, info_id: str, original: dict | None) -> bytes:
@@ -109,7 +109,7 @@ def _as_warcinfo(record_id: str, record: ArcRecord, file_name: str) -> bytes:
 
 
 def _rewrite(batches: Batches, folder: str) -> Iterator[tuple]:
-    for archive in _rows(batches):
+    for archive in (row for batch in batches for row in batch.to_pylist()):
         path = archive["path"]
         originals = {revisit["number"]: revisit["original"] for revisit in archive["revisits"] or ()}
         stem = path.rpartition("/")[2].removesuffix(".gz").removesuffix(".arc")
@@ -172,13 +172,13 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
 
     def records(batches: Batches) -> Iterator[tuple]:
         names = ("record-id", "type", "target-uri", "date", "ip-address", "refers-to")
-        for archive in _rows(batches):
-            with open_archive(archive["path"]) as stream:
-                for headers, block in warc_records(stream, archive["path"]):
+        for path in _paths(batches):
+            with open_archive(path) as stream:
+                for headers, block in warc_records(stream, path):
                     head, payload = split_http(block)
                     stored = (len(payload), sha256(payload), payload if payloads else None)
                     stored = (None, None, None) if headers.get("warc-type") == "revisit" else stored
-                    yield archive["path"], *(headers.get(f"warc-{name}") for name in names), head.decode("latin-1"), *stored
+                    yield path, *(headers.get(f"warc-{name}") for name in names), head.decode("latin-1"), *stored
 
     rows = map_rows(_listing(spark, folder, "warc"), records, _RECORD_COLUMNS)
     return rows.withColumn("date", F.try_to_timestamp("date"))

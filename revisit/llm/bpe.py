@@ -70,7 +70,8 @@ class _Vocabulary:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten()
-        tokens = self._tokens.take(pc.if_else(pc.and_(pc.greater(flat, -1), pc.less(flat, len(self._tokens))), flat, None))
+        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(in_range, flat, None))
         if tokens.null_count:
             raise InputError(f"{flat.filter(tokens.is_null())[0]} is not an id of the vocabulary")
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
@@ -83,7 +84,7 @@ def _vocabulary(content: bytes) -> _Vocabulary:
 
 
 def _pretokenised_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
-    """``key``, ``chunk_no``, ``chunk`` and the ``bounds`` of the chunk's pre-tokens, as if it were a text of its own."""
+    """``key``, ``chunk_no``, ``chunk`` and the ``bounds`` of the pre-tokens that the chunk has on its own."""
 
     @F.arrow_udf("array<string>")
     def cut(whole: pa.Array) -> pa.Array:
@@ -151,12 +152,13 @@ def encode(docs: DataFrame, ranks_path: str, chunk_chars: int = 32_768, overlap_
     encode_whole = encode_whole.asNondeterministic()
     is_long = F.length(readable("text")) > chunk_chars + overlap_chars
     # Rows get a key only as they are stored, so that a retried task cannot number them differently.
-    long = materialize(docs.where(is_long).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")))
+    key = F.monotonically_increasing_id().alias("key")
+    long = materialize(docs.where(is_long).select(F.struct("*").alias("row"), key))
     chunks = _pretokenised_chunks(long.select("key", readable("row.text").alias("text")), chunk_chars, overlap_chars)
     parts = _stitched(chunks, chunk_chars, overlap_chars).withColumn("ids", encode_pieces("chunk", "bounds"))
     joined = parts.groupBy("key").agg(F.expr("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids"))
-    unstitched = encode_whole(readable(F.when(F.col("ids").isNull(), F.col("row.text"))))
-    long = long.join(joined, "key", "left").select(F.col("row").withField("ids", F.coalesce("ids", unstitched)).alias("row"))
+    ids = F.coalesce("ids", encode_whole(readable(F.when(F.col("ids").isNull(), F.col("row.text")))))
+    long = long.join(joined, "key", "left").select(F.col("row").withField("ids", ids).alias("row"))
     return docs.where(~is_long).withColumn("ids", encode_whole(readable("text"))).union(long.select("row.*"))
 
 

@@ -40,6 +40,7 @@ _NORMALISE = bytes.maketrans(
 )
 _WINDOWS_PER_PASSAGE = 2048
 _CANDIDATES_PER_STEP = 1 << 17
+_FINDINGS = ("hit_words", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -204,7 +205,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, matching: Matching = Match
     texts = keyed_rows(docs).select(*DOCUMENT_KEY, utf8("row.text").alias("text"))
     found = [_hits_of_block(texts, _Windows(block, matching), schema) for block in _blocks(items, id_type, matching)]
     hits = reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], schema)])
-    merged = (f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}" for name in ("hit_words", "item_ids"))
+    merged = (f"sort_array(array_distinct(flatten(collect_set({name})))) AS {name}" for name in _FINDINGS)
     return materialize(hits.groupBy(*DOCUMENT_KEY).agg(*map(F.expr, merged)))
 
 
@@ -219,7 +220,7 @@ def contamination(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
     n_words = F.regexp_count(readable("row.text"), F.lit(_WORD)).cast("long")
     lengths = keyed_rows(docs).select(*DOCUMENT_KEY, n_words.alias("n_words"))
     rows = lookup(lengths, benchmark_hits(docs, items, matching), DOCUMENT_KEY)
-    return rows.select("doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")))
+    return rows.select("doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in _FINDINGS))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:

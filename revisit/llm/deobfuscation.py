@@ -92,8 +92,9 @@ def suspicious_stretches(text: str) -> list[tuple[int, int]]:
     letter, space, sign, spacer = (kinds & bit > 0 for bit in (_LETTER, _SPACE, _SIGN, _SPACER))
     tripled = (ahead(0, points) == ahead(1, points)) & (ahead(0, points) == ahead(2, points))
     disguised = ahead(1, sign & (points != ord("!"))) | ahead(1, spacer) & ~ahead(2, space) | tripled
-    lone = ~space[:-1] & (points[1:] == ord(" "))
-    spaced = ahead(-1, space) & ahead(0, lone) & ahead(2, lone) & ~ahead(4, space) & (ahead(5, kinds) & (_LETTER | _DIGIT) == 0)
+    before_blank = ~space[:-1] & (points[1:] == ord(" "))
+    third_is_lone = ~ahead(4, space) & (ahead(5, kinds) & (_LETTER | _DIGIT) == 0)
+    spaced = ahead(-1, space) & ahead(0, before_blank) & ahead(2, before_blank) & third_is_lone
     marks = np.flatnonzero(ahead(0, letter) & disguised | ahead(0, sign) & ahead(1, letter) | spaced)
     if not len(marks):
         return []

@@ -62,7 +62,8 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
             moments += units.T @ units
         yield from enumerate(moments)
 
-    partial = map_rows(vectors.where(f"width = {width}").select("embedding"), second_moments, "i int, row array<double>")
+    fitting = vectors.where(f"width = {width}").select("embedding")
+    partial = map_rows(fitting, second_moments, "i int, row array<double>")
     sums = partial.selectExpr("i", "posexplode(row) AS (j, moment)").groupBy("i", "j").sum("moment").toArrow()
     moments = np.zeros((width, width))
     moments[sums[0].to_numpy(), sums[1].to_numpy()] = sums[2].to_numpy()
@@ -140,7 +141,8 @@ def _tile_results(distinct: DataFrame, threshold: float, block_rows: int) -> tup
         coordinates[fits] = _unit(_matrix(vectors.filter(fits), len(axes.value))) @ axes.value[:, 0]
         return pa.array(coordinates)
 
-    placed = numbered(distinct.withColumn("lead", first_coordinate("embedding")), ["label", "width", "lead", "key"], "place")
+    projected = distinct.withColumn("lead", first_coordinate("embedding"))
+    placed = numbered(projected, ["label", "width", "lead", "key"], "place")
     placed = placed.withColumn("block", F.expr(f"place DIV {block_rows}"))
     blocks = placed.groupBy("label", "width", "block").agg(F.min("lead").alias("start"), F.max("lead").alias("stop"))
     blocks = materialize(blocks.withColumn("last", F.expr("max(block) OVER (PARTITION BY label, width)")))

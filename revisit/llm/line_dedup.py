@@ -54,7 +54,8 @@ class Run:
 
 
 def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Two runs as one. This must be a join: Spark 4.1 wrongly skips the shuffle of an aggregate over a union of runs."""
+    """Two runs as one."""
+    # Not an aggregate over their union: for bucketed scans, Spark 4.1.2 wrongly leaves out its shuffle.
     both = older.join(newer.toDF("line_hash", "more_docs", "new_owner").hint("merge"), "line_hash", "full")
     n_docs = "coalesce(n_docs, 0) + coalesce(more_docs, 0) AS n_docs"
     return both.selectExpr("line_hash", n_docs, "coalesce(owner, new_owner) AS owner")

@@ -113,7 +113,9 @@ def shard_plan(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFram
         F.unhex(F.md5(utf8("text"))).alias("digest"),
     )
     placed = assign_shards(rows, shards, size=F.col("size"), group=F.col("digest"), order=F.col("doc_id"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def _held_out() -> Column:

@@ -31,8 +31,9 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE split AS ({_words("documents", "doc_id AS id", _SPACE, _lower_ascii("text"))}),
 shingles AS (SELECT DISTINCT id, phrase FROM ({_windows("split WHERE len(words) > 0", "least(2, len(words))")})),
 nodes AS (SELECT id, count(phrase) AS size FROM split LEFT JOIN shingles USING (id) GROUP BY id),
-shared AS (SELECT a.id AS one, b.id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (phrase) GROUP BY ALL),
-links AS (
+shared AS (
+    SELECT a.id AS one, b.id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (phrase) GROUP BY ALL
+), links AS (
     SELECT one, other FROM shared JOIN nodes a ON a.id = one JOIN nodes b ON b.id = other
     WHERE 100 * n >= 80 * (a.size + b.size - n)
 ), {_COMPONENTS}
@@ -56,8 +57,8 @@ _NOT_IN_WORDS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 CONTAMINATION_REPORT_SQL = f"""
 WITH docs AS ({_words("documents", "doc_id", _NOT_IN_WORDS, _lower_ascii("text"))}),
 items AS (
-    SELECT *, least(10, len(words)) AS width FROM ({_words("benchmark", "item_id", _NOT_IN_WORDS, _lower_ascii("text"))})
-    WHERE len(words) > 0
+    SELECT *, least(10, len(words)) AS width
+    FROM ({_words("benchmark", "item_id", _NOT_IN_WORDS, _lower_ascii("text"))}) WHERE len(words) > 0
 ), item_windows AS (SELECT DISTINCT item_id, phrase FROM ({_windows("items", "width")})),
 doc_windows AS ({_windows("docs, (SELECT DISTINCT width FROM items)", "width")}),
 hits AS (
@@ -89,8 +90,9 @@ FROM components
 
 REPEATED_PASSAGE_REPORT_SQL = f"""
 WITH docs AS ({_words("documents", "doc_id", _SPACE, "text")}),
-repeats AS (SELECT doc_id, start FROM ({_windows("docs", "50")}) QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)),
-removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM repeats),
+repeats AS (
+    SELECT doc_id, start FROM ({_windows("docs", "50")}) QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)
+), removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM repeats),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

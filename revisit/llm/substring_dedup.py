@@ -30,7 +30,16 @@ from pyspark.sql import functions as F
 
 from revisit.llm.batches import prepare_workers
 from revisit.llm.corpus import id_and_bytes
-from revisit.llm.hashing import covered, find, ranges, scrambled, sorted_distinct, starts_run, window_hashes, word_hashes
+from revisit.llm.hashing import (
+    covered,
+    find,
+    ranges,
+    scrambled,
+    sorted_distinct,
+    starts_run,
+    window_hashes,
+    word_hashes,
+)
 from revisit.session import shuffle_partitions
 
 # A probe is 32 bits: a fingerprint, and below it these two flags.
@@ -150,7 +159,8 @@ class _Search:
         lost = np.sort(order[ids > earliest[np.cumsum(is_first) - 1]])
         lengths = _list_lengths(bucket, "high")
         numbers = ranges(bucket["first_number"].to_numpy(), lengths).astype(np.int32)
-        return pa.table(_packed("receiver", np.repeat(bucket["sender"].to_numpy(), lengths)[lost], losses=numbers[lost]))
+        senders = np.repeat(bucket["sender"].to_numpy(), lengths)
+        return pa.table(_packed("receiver", senders[lost], losses=numbers[lost]))
 
     def cut(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         shelf = _Shelf(docs, self.window)
@@ -176,7 +186,7 @@ class _Search:
 
 
 def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shelf_bytes: int = 4 << 20) -> DataFrame:
-    """Per row: ``doc_id``, ``n_words``, the removed ``spans`` of words (start, stop), ``n_removed`` and the ``text`` left.
+    """Per row: ``doc_id``, ``n_words``, the removed ``spans`` of words, ``n_removed`` and the ``text`` left.
 
     Words are separated by ASCII white space and compared unchanged. A word goes if it is in a window
     of ``window_words`` that a document with a smaller id also has, judged on the input. A kept word keeps
@@ -202,7 +212,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shelf_byte
         lambda shelf, answers: search.claims(shelf, answers),
         "bucket long, high array<long>, low array<int>, doc_ids array<long>, sender long, first_number int",
     )
-    losses = claims.groupBy("bucket").applyInArrow(lambda bucket: search.losses(bucket), "receiver long, losses array<int>")
+    losses = claims.groupBy("bucket").applyInArrow(
+        lambda bucket: search.losses(bucket), "receiver long, losses array<int>"
+    )
     results = shelves.cogroup(hits.unionByName(losses, allowMissingColumns=True).groupBy("receiver")).applyInArrow(
         lambda shelf, answers: search.cut(shelf, answers),
         "doc_id long, n_words long, spans array<struct<start: int, stop: int>>, text binary",

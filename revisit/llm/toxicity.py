@@ -129,9 +129,8 @@ def _evidence(toxic: Column, clean: Column, toxic_total: int, clean_total: int)
 def _find_cues(sample: DataFrame) -> list[dict[str, float]]:
     """The cues without each fold in turn, and last those of all folds. A strength is the log odds of toxic use."""
     partial = map_rows(sample, _count_words, "fold int, toxic int, word array<string>, n array<long>")
-    cells = [(fold, toxic) for fold in range(_FOLDS) for toxic in (0, 1)]
-    names = {cell: f"n_{cell[0]}_{cell[1]}" for cell in cells}
-    sums = (F.expr(f"sum(if(fold = {fold} AND toxic = {toxic}, n, 0)) AS {names[fold, toxic]}") for fold, toxic in cells)
+    names = {(fold, toxic): f"n_{fold}_{toxic}" for fold in range(_FOLDS) for toxic in (0, 1)}
+    sums = (F.expr(f"sum(if((fold, toxic) = {cell}, n, 0)) AS {name}") for cell, name in names.items())
     words = materialize(partial.selectExpr("fold", "toxic", "inline(arrays_zip(word, n))").groupBy("word").agg(*sums))
     totals = words.agg(*(F.sum(name).alias(name) for name in names.values())).first()
 
@@ -194,7 +193,8 @@ def _score_column(docs: DataFrame, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.score, map(shared.value.deobfuscator.restore, texts.to_pylist())), pa.float64())
+        restored = map(shared.value.deobfuscator.restore, texts.to_pylist())
+        return pa.array(map(shared.value.score, restored), pa.float64())
 
     return score(readable("text"))
 

@@ -22,7 +22,7 @@ def arc(version, *records):
     extra = " 200 - - 0 old.arc" if version == 2 else ""
     block = f"{version} 0 Someone\nthe legend of the fields\n".encode()
     records = [("filedesc://old.arc 0.0.0.0 19960923142103 text/plain", block), *records]
-    return b"".join(f"{start}{extra} {len(content)}\n".encode("latin-1") + content + b"\n" for start, content in records)
+    return b"".join(f"{start}{extra} {len(body)}\n".encode("latin-1") + body + b"\n" for start, body in records)
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +69,7 @@ def test_both_versions_convert_and_every_payload_reads_back(spark, source, tmp_p
 def test_headers_are_synthesised_the_same_way_in_every_conversion(spark, source, tmp_path):
     for name in ("once", "again"):
         convert_arc(spark, source, f"{tmp_path}/{name}", precedence=http_header("x-rank").cast("int"))
-    once, again = ({path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/*.gz")} for name in ("once", "again"))
+    once, again = ({gz.name: gz.read_bytes() for gz in tmp_path.glob(f"{name}/*.gz")} for name in ("once", "again"))
     assert once == again
 
     compressed = max(once.values(), key=len)

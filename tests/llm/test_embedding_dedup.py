@@ -37,7 +37,8 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, as_if_large, block_row
     rows = [(int(i), vector, int(i) % 5 // 4) for i, vector in zip(random.permutation(400), vectors)]
     odd = [None, [], [0.0] * 16, [math.nan] * 16, [math.inf] * 16, [None, *vectors[0][1:]], [1.0, 2.0], vectors[0]]
     rows += [(500 + n, vector, 0) for n, vector in enumerate(odd * 2)] + [(600 + n, vectors[1], 0) for n in range(60)]
-    rows += [(700, [x * 1e300 for x in vectors[2]], 0), (701, [x * 1e-300 for x in vectors[2]], 0), (702, [2.0, 4.1], 0)]
+    rows += [(700, [x * 1e300 for x in vectors[2]], 0), (701, [x * 1e-300 for x in vectors[2]], 0)]
+    rows += [(702, [2.0, 4.1], 0)]
     rows += [rows[3], (None, vectors[3], 0), (703, vectors[4], None), (704, vectors[4], None), (705, [1.0] * 5000, 0)]
     assert rows_of(similar_vectors(table(spark, rows), block_rows=block_rows)) == by_all_pairs(rows, 0.93)
 

@@ -31,7 +31,7 @@ def by_dictionary(rows):
 def test_lines_go_as_a_dictionary_says_however_the_corpus_is_batched(spark, as_if_large, batches, runs_per_level):
     random = Random(1)
     pool = [" ".join(words(random, 9)) for _ in range(40)] + ["é" * 39, "é" * 40, "É" * 40, "aÉ" * 20, "short", "", " "]
-    styles = [str, str.upper, " \t{}\r".format, "{} ".format]
+    styles = [str, str.upper, " \t{}\r".format, "{}\u00a0".format]
     lines = [[random.choice(styles)(line) for line in random.choices(pool, k=random.randrange(12))] for _ in range(90)]
     rows = [(3 * n - 50, "\n".join(of_doc)) for n, of_doc in enumerate(lines)]
     rows += [*rows[:3], (rows[4][0], rows[5][1]), (None, rows[6][1]), (None, rows[7][1]), (500, None), (501, "")]

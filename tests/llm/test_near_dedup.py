@@ -58,7 +58,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
     random = Random(3)
     long, just_enough, too_little = words(random, 60_000), words(random, 104), words(random, 104)
     rows = [
-        *enumerate([None, "", " \t\n", None, "One", "oNE\r\n", "É a", "é a", "a b", "a b", "a  b", "b a"]),
+        *enumerate([None, "", " \t\n", None, "One", "oNE\r\n", "É a", "é a", "a\u00a0b", "a b", "a  b", "b a"]),
         *((20, " ".join(just_enough)), (21, " ".join(just_enough[:84]))),
         *((22, " ".join(too_little)), (23, " ".join(too_little[:83]))),
         *((31, " ".join(long)), (30, " ".join(long[3000:])), (32, " ".join(long[:30_000] + words(random, 30_000)))),
@@ -94,7 +94,8 @@ def test_an_empty_corpus_has_no_groups(spark):
 
 def test_signatures_agree_as_often_as_sets_overlap():
     minhash, base = MinHash(shingle_words=1), [f"w{n}" for n in range(20_000)]
-    texts = [" ".join(base[start + shift : start + shift + 180]).encode() for start in range(0, 19_000, 200) for shift in (0, 20)]
+    starts = [first + shift for first in range(0, 19_000, 200) for shift in (0, 20)]
+    texts = [" ".join(base[start : start + 180]).encode() for start in starts]
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     signatures = np.array([list(row[3]) for row in minhash.sketch([batch])])
     agreement = (signatures[::2] == signatures[1::2]).sum(axis=1)

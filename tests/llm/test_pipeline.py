@@ -50,7 +50,8 @@ def test_every_stage_removes_its_own_kind_of_document(spark, medium_dir, tmp_pat
     assert rows_of(kept.where(F.col("text").contains(FOOTER)), "doc_id") == [(FIRST_WITH_FOOTER + 4,)]
     assert kept.where("n_chars != length(text) OR n_lines != 'mine' OR score != 'mine'").isEmpty()
     assert kept.where(f"doc_id IS NULL OR doc_id = {ORIGINAL}").count() == 2 and kept.count() > 0.7 * docs.count()
-    digests = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in rows_of(kept, "doc_id", "text")]
+    texts = rows_of(kept, "doc_id", "text")
+    digests = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in texts]
     assert rows_of(tokens, "doc_id", "decoded_sha256") == digests
 
 

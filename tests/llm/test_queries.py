@@ -34,7 +34,8 @@ def test_token_round_trip(spark, small_dir, texts):
     library, expected = library_encoding(queries.RANK_FILE), []
     for doc_id, text in texts:
         ids = library.encode_ordinary(text)
-        digests = (hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(queries.token_round_trip(spark, small_dir)) == expected
 

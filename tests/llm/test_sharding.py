@@ -63,7 +63,7 @@ def test_a_hot_group_stays_whole_and_the_rest_share_the_other_shards(spark, as_i
 
     write_shards(placed, f"{tmp_path}/shards")
     for folder in tmp_path.glob("shards/shard=*"):
-        slots = [slot for part in sorted(folder.glob("part-*")) for slot in pq.ParquetFile(part).read()["slot"].to_pylist()]
+        slots = pq.read_table(sorted(folder.glob("part-*")), columns=["slot"])["slot"].to_pylist()
         assert slots == list(range(len(slots)))
 
 

@@ -24,7 +24,7 @@ def by_dictionary(rows, width):
 
 def assert_like_dictionary(spark, rows, width, **options):
     cut = remove_repeated_passages(corpus(spark, rows), width, **options)
-    found = [(*counts, text.encode().split()) for *counts, text in rows_of(cut, "doc_id", "n_words", "n_removed", "text")]
+    found = [(*counts, text.encode().split()) for *counts, text in rows_of(cut.drop("spans"))]
     assert in_order(found) == in_order(by_dictionary(rows, width))
 
 
@@ -42,7 +42,8 @@ def test_passages_around_fifty_words_a_common_one_and_odd_rows(spark):
     texts = [source[start : start + 49 + start % 3] for start in range(80)] + [common] * 150 + [long[-55:], long]
     rows = [(n, " ".join(words(random, n % 31) + text + words(random, n % 7))) for n, text in enumerate(texts)]
     twice, again = " ".join(words(random, 60) * 2), " ".join(words(random, 60))
-    rows += [(-1, " ".join(source)), (300, twice), (301, "a " * 80), (302, "a\t" * 51), (303, None), (304, ""), (305, " ")]
+    rows += [(-1, " ".join(source)), (300, twice), (301, "a " * 80), (302, "a\t" * 51)]
+    rows += [(303, None), (304, ""), (305, " ")]
     rows += [(310, again), (310, again), (311, again), (311, again), (None, again), (312, again.upper())]
     assert_like_dictionary(spark, rows, 50, shelf_bytes=30_000)
 

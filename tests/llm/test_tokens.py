@@ -23,8 +23,8 @@ from tests.support import rows_of
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 PIECES = [
-    " ", " ", " ", "  ", "\n", "\r\n", "\t", " ", " ", "\x1c", "\x85", "\x00", "'", "'ll", "'s", "l", "the",
-    "Word", "12", "3.5", "!?", "_", "é", "é", "́", "東京", "🙂", "࢏", "▁", "<|endoftext|>", "<s>", "Σ",
+    " ", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "\x00", "'", "'ll", "'s", "l", "the",
+    "Word", "12", "3.5", "!?", "_", "é", "e\u0301", "\u0301", "東京", "🙂", "\u088f", "▁", "<|endoftext|>", "<s>", "Σ",
 ]
 
 
@@ -86,8 +86,12 @@ def test_an_unknown_kind_of_tokenizer_is_refused(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "chunking"), [(RANK_FILE, {}), (RANK_FILE, {"chunk_chars": 41, "overlap_chars": 30}),
-                           ("byte_bpe_multi_50k.tiktoken", {"chunk_chars": 9, "overlap_chars": 9})],
+    ("name", "chunking"),
+    [
+        (RANK_FILE, {}),
+        (RANK_FILE, {"chunk_chars": 41, "overlap_chars": 30}),
+        ("byte_bpe_multi_50k.tiktoken", {"chunk_chars": 9, "overlap_chars": 9}),
+    ],
 )
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name, chunking):
     rows, library, ranks = odd_rows(), library_encoding(name), tokenizer_file(name)
@@ -97,10 +101,11 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, name, chun
 
 
 def test_ordinary_text_is_stitched_and_an_endless_word_is_not(spark):
-    texts = spark.createDataFrame([(1, "they'll say it again,  " * 20), (2, "z" * 400)], "key long, text string")
+    ordinary = "they'll say it again,  " * 20
+    texts = spark.createDataFrame([(1, ordinary), (2, "z" * 400)], "key long, text string")
     stitched = bpe._stitched(bpe._pretokenised_chunks(texts, 50, 25), 50, 25).orderBy("chunk_no").collect()
     assert {chunk.key for chunk in stitched} == {1} and len(stitched) == 9
-    assert "".join(chunk.chunk[chunk.bounds[0] : chunk.bounds[-1]] for chunk in stitched) == "they'll say it again,  " * 20
+    assert "".join(chunk.chunk[chunk.bounds[0] : chunk.bounds[-1]] for chunk in stitched) == ordinary
 
 
 def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark):
