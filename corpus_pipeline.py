@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each writes a table of its name to ``output_dir``, which the next one reads."""
+    """Apply all stages to ``documents``. Each writes a table to ``output_dir``, which the next one reads."""
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
