@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -18,6 +18,8 @@ from revisit.schema import InputError
 from revisit.session import build_session
 from revisit.sources.tables import write_table
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -46,10 +48,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default:
         command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revisit", description="Repurchase features and models on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in _parameters(job):
@@ -64,14 +66,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. The master and other Spark settings come from ``spark-submit``."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("revisit").setLevel(logging.INFO)
 
-    job, values = JOBS[options["job"]], {}
+    job, values = jobs[options["job"]], {}
     for parameter in _parameters(job):
         if _is_settings(parameter):
             fields = dataclasses.fields(parameter.default)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
+from base64 import b64encode
 from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisit.session import shuffle_partitions
-from revisit.sources.tables import small_table
 
 # A key with about this many log rows is too much for one task.
 HOT_KEY_ROWS = 100_000
@@ -50,27 +51,32 @@ def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
 def find_salts(rows: DataFrame, columns: Sequence[str]) -> Salts:
     """The values that would crowd a shuffle partition, each with a number of parts in proportion to its share.
 
-    The columns must have one type. Each has at most ten such values per shuffle partition, however
-    many rows there are, and all of them are found.
+    The columns must have one integer, text or binary type. Each has at most ten such values per
+    shuffle partition, however many rows there are, and all of them are found.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     sample, is_heavy = _probe(rows.select(*columns), HOT_JOIN_ROWS)
     counts = sample.unpivot([], list(columns), "source", "id").dropna().rollup("source", "id").count()
-    # Only heavy keys reach the window. The count without an id is the column's total.
-    filled = partitions * F.col("count") / F.max("count").over(Window.partitionBy("source"))
-    crowding = counts.where(is_heavy).select("source", "id", filled.alias("filled"))
+    # The rows without an id are totals, and come before the values that they count.
+    most = len(columns) * (math.ceil(partitions / _CROWDING_SHARE) + 1) + 1
+    heaviest = counts.where(is_heavy).orderBy(F.desc("count"), "id").take(most)
+    totals = {source: count for source, value, count in heaviest if value is None}
     salts: dict[str, dict[Hashable, int]] = {column: {} for column in columns}
-    for source, value, filled in crowding.where(f"id IS NOT NULL AND filled >= {_CROWDING_SHARE}").collect():
-        # Parts are hashed to partitions, so they must be small to fill them evenly.
-        salts[source][value] = math.ceil(32 * filled)
+    for source, value, count in heaviest:
+        filled = partitions * count / totals[source]
+        if value is not None and filled >= _CROWDING_SHARE:
+            # Parts are hashed to partitions, so they must be small to fill them evenly.
+            salts[source][value] = math.ceil(32 * filled)
     return salts
 
 
 def _with_parts(frame: DataFrame, salts: Salts) -> DataFrame:
     """Add ``_parts``, the number of parts of a row's key. A composite key is only as hot as its coolest value."""
     for key, parts in salts.items():
-        schema = f"{key} {frame.schema[key].dataType.simpleString()}, _parts_{key} int"
-        hot = F.broadcast(small_table(frame.sparkSession, parts.items(), schema)).withColumnRenamed(key, "_hot")
+        entries = [{"_hot": value, f"_parts_{key}": count} for value, count in parts.items()]
+        literal = F.lit(json.dumps(entries, default=lambda binary: b64encode(binary).decode()))
+        schema = f"array<struct<_hot: {frame.schema[key].dataType.simpleString()}, _parts_{key}: int>>"
+        hot = F.broadcast(frame.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(literal, schema))))
         frame = frame.join(hot, F.expr(f"{key} = _hot"), "left").drop("_hot")
     counts = [f"_parts_{key}" for key in salts]
     return frame.withColumn("_parts", F.array_min(F.array(*(F.coalesce(c, F.lit(1)) for c in counts)))).drop(*counts)

@@ -40,7 +40,8 @@ LOG = [
 DELIVERED = [(8, 1, 104, 7, 30, 5, "0611", 2), (9, 3, 99, 7, 10, None, "0611", 0)]
 TRAIN = [(2, 1, 10, 1), (4, 2, 10, 0), (6, 1, 20, 0), (8, 3, 10, 1), (10, 1, 10, 1), (12, 2, 20, 0)]
 TEST = [(1, 1, 10), (2, 2, 10), (3, 1, 20), (4, 1, 10)]
-UPLOAD = ["\ufeffuser_id,age_range,gender,time_stamp,note,blank", "1,4.0,0,0511,x,", '"2",1,,0512,7,\r', "3,,1,,,", "cut"]
+HEADER = "\ufeffuser_id,age_range,gender,time_stamp,note,blank"
+UPLOAD = [HEADER, "1,4.0,0,0511,x,", '"2",1,,0512,7,\r', "3,,1,,,", "cut"]
 TABLES = {
     "user_log": LOG,
     "log_feed": [(*row, None, datetime(2025, 6, 20 - row[0])) for row in [LOG[-1], *DELIVERED, *DELIVERED]],
