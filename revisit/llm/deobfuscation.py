@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from revisit.llm.batches import Batches, Memo, balanced, byte_sizes, map_rows
 from revisit.llm.corpus import readable
 from revisit.llm.hashing import sorted_distinct, starts_run
+from revisit.sources.workspace import materialize
 
 # Signs and the letters they may stand for, and the characters that are put between letters to hide a word.
 LOOKALIKES = {
@@ -136,24 +137,30 @@ def _count_grams(batches: Batches) -> Iterator[tuple]:
         yield summed(pending)
 
 
-def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[int, int]:
-    """A character language model: the ``max_grams`` most frequent n-grams within the plain words of all texts."""
+def count_character_grams(docs: DataFrame, min_share: float = 1e-6) -> dict[int, int]:
+    """A character language model: the counts of the n-grams within the plain words of all texts.
+
+    An n-gram is listed if it ends at ``min_share`` of all places or more, and the counts of the others pass to
+    its shorter contexts. So a corpus of any size has at most 1 / ``min_share`` entries of each length.
+    """
     partial = map_rows(docs.select(readable("text").alias("text")), _count_grams, "gram array<long>, n array<long>")
     longest = partial.selectExpr("inline(arrays_zip(gram, n))").groupBy("gram").agg(F.sum("n").alias("n"))
+    longest = materialize(longest)
+    places = longest.agg(F.sum("n")).first()[0] or 0
     endings = ", ".join(f"gram & {(1 << length * _CODE_BITS) - 1}" for length in range(1, _ORDER + 1))
     grams = longest.selectExpr(f"explode(array_distinct(array({endings}))) AS gram", "n")
     counts = grams.groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    return dict(zip(top["gram"].to_pylist(), top["n"].to_pylist()))
+    listed = counts.where(F.col("n") >= min_share * places).toArrow()
+    return dict(zip(listed["gram"].to_pylist(), listed["n"].to_pylist()))
 
 
 class Deobfuscator:
     """Restores texts under the model of :func:`count_character_grams`."""
 
     def __init__(self, grams: Mapping[int, int]):
-        self._grams, self._contexts = grams, Counter()
+        self._grams, self._listed = grams, Counter()
         for gram, count in grams.items():
-            self._contexts[gram >> _CODE_BITS] += count
+            self._listed[gram >> _CODE_BITS] += count
         self._surprise = Memo(lambda gram: -math.log(self._probability(gram)), 16 << 20)
         self._decoded = Memo(self.decode, 16 << 20)
 
@@ -161,8 +168,9 @@ class Deobfuscator:
         """Of the last character after the others, interpolated with that after ever shorter contexts."""
         shorter = self._probability(gram[1:]) if len(gram) > 1 else _UNSEEN_CHARACTER
         packed = reduce(lambda context, character: context << _CODE_BITS | ord(character) % _CODES + 1, gram, 0)
-        seen = self._contexts[packed >> _CODE_BITS]
-        return (self._grams.get(packed, 0) + _BACKOFF_WEIGHT * shorter) / (seen + _BACKOFF_WEIGHT)
+        listed = self._listed[packed >> _CODE_BITS]
+        backoff = _BACKOFF_WEIGHT + max(self._grams.get(packed >> _CODE_BITS, 0) - listed, 0)
+        return (self._grams.get(packed, 0) + backoff * shorter) / (listed + backoff)
 
     @staticmethod
     def _readings(character: str, previous: str, repeat_cost: float) -> Iterator[tuple[str, str, float]]:

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from revisit.llm.corpus import DOCUMENT_KEY, keyed_rows
 from revisit.operators.skew import find_salts, lookup
@@ -110,8 +111,9 @@ class LineIndex:
 
     def entries(self, runs: list[Run] | None = None) -> DataFrame:
         """``line_hash``, ``n_docs`` and ``owner``, merged over the given runs or else over all."""
-        tables = [self.read(run) for run in runs or self.runs] or [self._spark.createDataFrame([], _RUN_COLUMNS)]
-        return reduce(_merged, tables)
+        if not (runs := runs or self.runs):
+            return self._spark.range(0).to(StructType.fromDDL(_RUN_COLUMNS))
+        return reduce(_merged, map(self.read, runs))
 
     def add(self, name: str, lines: DataFrame) -> None:
         """Take in the :func:`line_hashes` of a batch, unless a batch of that name is in already."""

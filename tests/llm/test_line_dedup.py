@@ -61,5 +61,6 @@ def test_the_index_grows_by_batches_compacts_and_survives_a_stop(spark, tmp_path
     assert len(re.findall("SortMergeJoin.*LeftAnti", plan)) == 2 and plan.count("Exchange") == 1
 
 
-def test_an_empty_corpus_stays_empty(spark):
+def test_an_empty_corpus_and_an_empty_index(spark, tmp_path):
+    assert LineIndex(spark, str(tmp_path)).entries().isEmpty()
     assert drop_repeated_lines(corpus(spark, [])).isEmpty()

@@ -6,7 +6,9 @@ import zlib
 
 import pytest
 
+from revisit.cli import main
 from revisit.llm import queries, queries_sql
+from revisit.llm.__main__ import JOBS
 from tests.llm.test_tokens import library_count, library_encoding
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -24,10 +26,11 @@ def test_a_query_equals_its_sql(spark, small_dir, name):
     assert_same_rows(getattr(queries, name)(spark, small_dir), expected)
 
 
-def test_token_lengths(spark, small_dir, texts):
+def test_token_lengths_from_the_command_line(spark, small_dir, texts, tmp_path):
+    main(["token_lengths", small_dir, "--result", f"{tmp_path}/lengths"], JOBS)
     count = library_count("byte_bpe_50k.json")
     expected = [(doc_id, len(text.encode()), count(text), count(text) > 512) for doc_id, text in texts]
-    assert rows_of(queries.token_lengths(spark, small_dir)) == expected
+    assert rows_of(spark.read.parquet(f"{tmp_path}/lengths")) == expected
 
 
 def test_token_round_trip(spark, small_dir, texts):
