@@ -8,6 +8,7 @@ and the language model's. The model is counted on the unsuspicious words of the
 from __future__ import annotations
 
 import math
+import re
 import sys
 import unicodedata
 from collections import Counter
@@ -37,6 +38,9 @@ _SPACER_COST = 1.5
 _ODD_SIGN_COST = 3.0
 _STRETCHED_COST = 0.3
 _DOUBLED_COST = 6.0
+# More than five copies of a character add no reading. A stretch longer than any word is decoded in pieces.
+_LONG_RUN = re.compile(r"((.)\2{4})\2++")
+_LATTICE_LENGTH = 1000
 
 # An n-gram is packed into an integer, the last character lowest. In very large scripts, letters share codes.
 _ORDER, _CODE_BITS = 5, 12
@@ -210,6 +214,8 @@ class Deobfuscator:
         """The text in compatibility form and lower case, with its :func:`suspicious_stretches` decoded."""
         text, parts, done = _folded(text), [], 0
         for start, stop in suspicious_stretches(text):
-            parts += text[done:start], self._decoded[text[start:stop]]
+            stretch = _LONG_RUN.sub(r"\1", text[start:stop])
+            pieces = (stretch[at : at + _LATTICE_LENGTH] for at in range(0, len(stretch), _LATTICE_LENGTH))
+            parts += text[done:start], *map(self._decoded.__getitem__, pieces)
             done = stop
         return "".join([*parts, text[done:]])

@@ -80,6 +80,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, grams: Mapping[int, int
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     chosen = texts.join(F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_rows)), "doc_id")
+    chosen = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(ToxicityModel(grams, {}))
 
     def restore(batches: Batches) -> Iterator[tuple]:
@@ -177,7 +178,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. The sample is drawn by a hash of the id and is the same
     in every run. Null ids, other label values and labels without a document are ignored; of conflicting
-    labels, 1 wins. If the labels reveal no cue, as when a class is missing, every score is 0.
+    labels 1 wins, and of several texts under one id the first in order. If the labels reveal no cue, as
+    when a class is missing, every score is 0.
     """
     require_columns(labels, ("doc_id", "toxic"), "the labels")
     grams = count_character_grams(docs)
