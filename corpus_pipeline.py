@@ -26,7 +26,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each line that five documents share to one of them. Every row stays, and ``n_chars`` follows its text."""
-    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", without_text.alias("original")))
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
