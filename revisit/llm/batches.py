@@ -29,7 +29,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send the package to the executors, and keep batches of texts small unless the session has a size of its own."""
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(8 * SLICE_BYTES))
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
 
 
 def arrow_schema(schema: str) -> pa.Schema:

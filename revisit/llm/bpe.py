@@ -13,15 +13,15 @@ import base64
 import re
 import sys
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache, lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisit.llm.batches import Memo, broadcast_vocabulary, prepare_workers
@@ -33,26 +33,33 @@ from revisit.sources.workspace import materialize
 _UNSURE_PIECES = 2
 
 
-def _members(character_class: str) -> str:
+def _members(character_class: str, last: int) -> str:
     """The characters that tiktoken counts to a class, as ranges. Python may know another version of Unicode."""
     ranks = {bytes([byte]): byte for byte in range(256)}
     matcher = tiktoken.Encoding("class", pat_str=f"{character_class}+", mergeable_ranks=ranks, special_tokens={})
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    everything = np.r_[:0xD800, 0xE000 : last + 1].astype("<u4").tobytes().decode("utf-32-le")
     points = np.array([ord(member) for member in matcher.decode(matcher.encode_ordinary(everything))])
     runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
     return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
 
 
 @cache
-def split_pattern() -> re.Pattern:
+def _split_pattern(last_code_point: int) -> re.Pattern:
     """The pre-tokeniser of byte-level vocabularies: contractions, and runs of letters, digits, signs or spaces."""
-    letter, digit, space = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
+    letter, digit, space = (_members(name, last_code_point) for name in (r"\p{L}", r"\p{N}", r"\s"))
     return re.compile(
         f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
         f"|[{space}]+(?![^{space}])|[{space}]+"
     )
 
 
+def pretokens(text: str) -> list[str]:
+    """The pieces of a text that are encoded separately."""
+    # Classes that stay within 16 bits are matched several times faster, and serve nearly every text.
+    is_narrow = len(text.encode("utf-16-le")) == 2 * len(text)
+    return _split_pattern(0xFFFF if is_narrow else sys.maxunicode).findall(text)
+
+
 class _Vocabulary:
     def __init__(self, content: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.strip().splitlines())}
@@ -96,7 +103,7 @@ def _pretokenised_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int)
 
     @F.arrow_udf("array<int>")
     def bounds(chunks: pa.Array) -> pa.Array:
-        lengths = (map(len, split_pattern().findall(chunk)) for chunk in chunks.to_pylist())
+        lengths = (map(len, pretokens(chunk)) for chunk in chunks.to_pylist())
         return pa.array((list(accumulate(each, initial=0)) for each in lengths), pa.list_(pa.int32()))
 
     spread = texts.select("key", F.posexplode(cut("text")).alias("chunk_no", "chunk")).repartition("key", "chunk_no")
@@ -132,6 +139,8 @@ def encode(docs: DataFrame, ranks_path: str, chunk_chars: int = 32_768, overlap_
     none. A text with a pre-token that fills a whole overlap cannot be stitched and is encoded in one
     piece. Every row is encoded on its own, so ids, repeated rows and other columns pass through
     untouched, and an empty table stays empty.
+
+    Spark encodes again for every Python function that reads ``ids``, so store the result if there are several.
     """
     require_columns(docs, ["text"], "the corpus")
     if not 0 < overlap_chars <= chunk_chars:
@@ -141,25 +150,31 @@ def encode(docs: DataFrame, ranks_path: str, chunk_chars: int = 32_768, overlap_
 
     @F.arrow_udf("array<int>")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return _vocabulary(ranks.value).encode(map(split_pattern().findall, texts.to_pylist()))
+        return _vocabulary(ranks.value).encode(map(pretokens, texts.to_pylist()))
 
     @F.arrow_udf("array<int>")
     def encode_pieces(chunks: pa.Array, bounds: pa.Array) -> pa.Array:
         pairs = zip(chunks.to_pylist(), (each.values.to_numpy().tolist() for each in bounds))
         return _vocabulary(ranks.value).encode([text[a:b] for a, b in pairwise(cuts)] for text, cuts in pairs)
 
-    # Otherwise Spark inlines the function, and encodes the text again for every later function that reads the ids.
-    encode_whole = encode_whole.asNondeterministic()
     is_long = F.length(readable("text")) > chunk_chars + overlap_chars
     # Rows get a key only as they are stored, so that a retried task cannot number them differently.
     key = F.monotonically_increasing_id().alias("key")
     long = materialize(docs.where(is_long).select(F.struct("*").alias("row"), key))
     chunks = _pretokenised_chunks(long.select("key", readable("row.text").alias("text")), chunk_chars, overlap_chars)
-    parts = _stitched(chunks, chunk_chars, overlap_chars).withColumn("ids", encode_pieces("chunk", "bounds"))
+    seamed = _stitched(chunks, chunk_chars, overlap_chars)
+    parts = seamed.withColumn("ids", encode_pieces("chunk", "bounds"))
     joined = parts.groupBy("key").agg(F.expr("flatten(sort_array(collect_list(struct(chunk_no, ids))).ids) AS ids"))
-    ids = F.coalesce("ids", encode_whole(readable(F.when(F.col("ids").isNull(), F.col("row.text")))))
-    long = long.join(joined, "key", "left").select(F.col("row").withField("ids", ids).alias("row"))
-    return docs.where(~is_long).withColumn("ids", encode_whole(readable("text"))).union(long.select("row.*"))
+    stitched = long.join(joined, "key").select(F.col("row").withField("ids", F.col("ids")).alias("row"))
+    whole = docs.where(~is_long).union(long.join(seamed.select("key"), "key", "left_anti").select("row.*"))
+    return whole.withColumn("ids", encode_whole(readable("text"))).union(stitched.select("row.*"))
+
+
+def decoder(spark: SparkSession, ranks_path: str) -> Callable[[pa.Array], pa.Array]:
+    """The function behind :func:`decode`, from lists of ids to bytes, for use inside an Arrow function."""
+    prepare_workers(spark)
+    ranks = broadcast_vocabulary(spark, ranks_path)
+    return lambda ids: _vocabulary(ranks.value).decode(ids)
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -169,11 +184,12 @@ def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     bytes. An id outside the vocabulary is an error.
     """
     require_columns(rows, ["ids"], "the token table")
-    prepare_workers(rows.sparkSession)
-    ranks = broadcast_vocabulary(rows.sparkSession, ranks_path)
+    concatenate = decoder(rows.sparkSession, ranks_path)
 
-    @F.arrow_udf("binary")
-    def concatenated(ids: pa.Array) -> pa.Array:
-        return _vocabulary(ranks.value).decode(ids)
+    # Handing the ids back leaves this function their only reader, so Spark runs it in the worker that makes them.
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def with_bytes(ids: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([ids, concatenate(ids)], ["ids", "decoded"])
 
-    return rows.withColumn("decoded", concatenated("ids"))
+    both = with_bytes("ids")
+    return rows.withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -63,27 +63,27 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    digests = (hashlib.sha256(each.values.to_numpy().astype("<u4")).hexdigest() for each in ids)
-    return pa.array(digests, pa.string())
+def round_trip(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """``doc_id``, the number of ``ids``, their digest as little-endian 32-bit integers, and that of their decoding."""
+    ranks = tokenizer_file(RANK_FILE, tokenizer_dir)
+    decode = bpe.decoder(docs.sparkSession, ranks)
 
+    @F.arrow_udf(f"n_tokens long, ids_sha256 string, decoded_sha256 string{', ids array<int>' if with_ids else ''}")
+    def report(ids: pa.Array) -> pa.Array:
+        columns = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [hashlib.sha256(each.values.to_numpy().astype("<u4")).hexdigest() for each in ids],
+            "decoded_sha256": [hashlib.sha256(content).hexdigest() for content in decode(ids).to_pylist()],
+        }
+        return pa.record_batch(columns | {"ids": ids} if with_ids else columns).to_struct_array()
 
-def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids``, their number, their digest as little-endian 32-bit integers, and that of their decoding."""
-    ranks = tokenizer_file(RANK_FILE, tokenizer_dir)
-    rows = bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks)
-    return rows.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "ids",
-    )
+    encoded = bpe.encode(docs.select("doc_id", "text"), ranks)
+    return encoded.select("doc_id", report("ids").alias("report")).select("doc_id", "report.*")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again."""
-    return round_trip(read(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return round_trip(read(spark, data_dir, "documents"), tokenizer_dir, with_ids=False)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,9 +108,11 @@ def test_ordinary_text_is_stitched_and_an_endless_word_is_not(spark):
     assert "".join(chunk.chunk[chunk.bounds[0] : chunk.bounds[-1]] for chunk in stitched) == ordinary
 
 
-def test_a_text_is_encoded_once_however_often_its_ids_are_used(spark):
-    plan = physical_plan(round_trip(corpus(spark, [(1, "short"), (2, "long " * 9000)])))
-    assert plan.count("encode_whole(") == 2
+def test_a_text_is_encoded_once_and_decoded_in_the_same_worker(spark):
+    docs, ranks = corpus(spark, [(1, "short"), (2, "long " * 9000), (3, "z" * 40_000)]), tokenizer_file(RANK_FILE)
+    for result in (round_trip(docs), bpe.decode(bpe.encode(docs, ranks), ranks)):
+        steps = [line for line in physical_plan(result).splitlines() if "encode_whole(" in line]
+        assert steps and all(step.count("encode_whole(") == 1 and "(encode_whole(" in step for step in steps)
 
 
 def test_decoding_gives_raw_bytes_and_refuses_foreign_ids(spark):
