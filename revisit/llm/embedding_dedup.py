@@ -36,6 +36,8 @@ _STRIP_ROWS = 128
 _CHECKPOINTS = (0, 1 / 8, 1 / 4, 1 / 2, 1)
 # Far more than a rotation's rounding error. Cosines this near the threshold are computed again without it.
 _SLACK = 1e-9
+# The sort key is rounded, so that a task that is retried on another kind of machine gets the same order.
+_LEAD_DECIMALS = 6
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -139,7 +141,7 @@ def _tile_results(distinct: DataFrame, threshold: float, block_rows: int) -> tup
         fits = pc.list_value_length(vectors).to_numpy() == len(axes.value)
         coordinates = np.zeros(len(vectors))
         coordinates[fits] = _unit(_matrix(vectors.filter(fits), len(axes.value))) @ axes.value[:, 0]
-        return pa.array(coordinates)
+        return pa.array(coordinates.round(_LEAD_DECIMALS))
 
     projected = distinct.withColumn("lead", first_coordinate("embedding"))
     placed = numbered(projected, ["label", "width", "lead", "key"], "place")
@@ -148,7 +150,7 @@ def _tile_results(distinct: DataFrame, threshold: float, block_rows: int) -> tup
     blocks = materialize(blocks.withColumn("last", F.expr("max(block) OVER (PARTITION BY label, width)")))
     later = blocks.selectExpr("label", "width", "block AS low_block", "stop", "explode(sequence(block, last)) AS block")
     # Unit vectors whose cosine reaches the threshold are no further apart than this, on any axis.
-    reach = math.sqrt(2 - 2 * threshold + _SLACK)
+    reach = math.sqrt(2 - 2 * threshold + _SLACK) + 10**-_LEAD_DECIMALS
     tiles = later.join(blocks.drop("stop"), ["label", "width", "block"]).where(F.col("start") - F.col("stop") <= reach)
     tile = ("label", "width", "low_block", "high_block")
     tiles = tiles.withColumnRenamed("block", "high_block")
