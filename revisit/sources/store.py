@@ -48,7 +48,8 @@ class Touched:
             return cls(rows, (), "false")
         cell = F.expr(f"{key} DIV {(high - low) // _PROBE_CELLS + 1}")
         buckets = F.expr(f"bit_or(shiftleft(1, {_bucket(key)}))")
-        _, firsts, lasts, masks = zip(*sorted(rows.groupBy(cell).agg(F.min(key), F.max(key), buckets).collect()))
+        cells = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key), buckets)
+        _, firsts, lasts, masks = zip(*sorted(cells.collect()))
         # Cutting at the widest gaps keeps one stray key from widening a range.
         gaps = sorted(range(1, len(firsts)), key=lambda place: lasts[place - 1] - firsts[place])[: _MAX_RANGES - 1]
         ranges = ((firsts[start], lasts[stop - 1]) for start, stop in pairwise([0, *sorted(gaps), len(firsts)]))
@@ -185,7 +186,7 @@ class Store:
 
         def write(name: str, rows: DataFrame) -> None:
             path, key = join(draft, name), self._probed_by.get(name.removesuffix(_MERGED))
-            if key and (is_first or name.endswith(_MERGED)):
+            if key and not partition_by and (is_first or name.endswith(_MERGED)):
                 spread = rows.withColumn("_bucket", F.expr(_bucket(key))).hint("rebalance", "_bucket")
                 spread.sortWithinPartitions("_bucket", key).write.parquet(path, partitionBy="_bucket")
                 # Without rows there is no bucket, and so no file that holds the schema.

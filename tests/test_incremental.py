@@ -37,7 +37,7 @@ def test_upserts_compaction_and_partial_reads_agree(spark, tmp_path):
     assert list(tmp_path.glob("batch=*/values.merged")) and list(tmp_path.glob("batch=*/journal.merged"))
     assert rows_of(reopened.rows("journal"), "version") == [(version,) for version in range(12) for _ in range(3)]
     assert rows_of(reopened.current("values", ["key"])) == sorted(expected.items())
-    some = spark.createDataFrame([(2,), (2,), (99,)], "key int")
+    some = spark.createDataFrame([(2,), (2,), (99,), (None,)], "key int")
     assert rows_of(reopened.current("values", ["key"], Touched.by(some, "key"))) == [(2, expected[2])]
 
 
