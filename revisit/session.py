@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -29,6 +30,8 @@ SETTINGS = {
     # Recording a call site for every column expression makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Unix sockets nearly halve the fixed cost of a boosting pass. A cluster must first give them a short enough folder.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -36,7 +39,8 @@ _shipping = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run in any session of the caller's."""
-    builder = SparkSession.builder.appName("revisit").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local[") else {}
+    builder = SparkSession.builder.appName("revisit").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
