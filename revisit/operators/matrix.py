@@ -70,11 +70,20 @@ class FeatureTables:
         return one_hot(self.behaviour(profiled, salts), PROFILE_INDICATORS)
 
 
+def _per_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    return rows.select(F.explode(F.lit(sorted(set(cutoffs)))).alias("cutoff"), "*")
+
+
+def with_features_at_cutoff(
+    candidates: DataFrame, log: DataFrame, user_info: DataFrame, aux_labels: DataFrame, cutoffs: Sequence[date]
+) -> DataFrame:
+    """Give each candidate the features of the days strictly before its ``cutoff``, which is one of ``cutoffs``."""
+    earlier = _per_cutoff(log, cutoffs).where("action_day < cutoff")
+    return FeatureTables.build(earlier, aux_labels, candidates, ["cutoff"]).matrix(candidates, user_info)
+
+
 def features_at_cutoffs(
     candidates: DataFrame, log: DataFrame, user_info: DataFrame, aux_labels: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
     """The feature matrix once per ``cutoff``, each from the actions on days strictly before it."""
-    cutoff = F.explode(F.lit(sorted(set(cutoffs)))).alias("cutoff")
-    earlier = log.select(cutoff, "*").where("action_day < cutoff")
-    features = FeatureTables.build(earlier, aux_labels, candidates, ["cutoff"])
-    return features.matrix(candidates.select(cutoff, "*"), user_info)
+    return with_features_at_cutoff(_per_cutoff(candidates, cutoffs), log, user_info, aux_labels, cutoffs)

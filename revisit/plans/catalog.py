@@ -2,6 +2,8 @@
 
 from revisit.plans import (
     attention,
+    backtest,
+    campaigns,
     estimates,
     evaluation,
     features,
@@ -22,6 +24,7 @@ _JOBS = (
     inputs.input_validation,
     inputs.log_clean,
     inputs.packed_activity_unpack,
+    inputs.export_reconciliation,
     inputs.user_sample_layout,
     features.feature_matrix,
     features.features_before_cutoff,
@@ -68,6 +71,8 @@ _JOBS = (
     trees.tree_feature_importance,
     trees.tree_parameter_search,
     trees.logistic_baseline,
+    backtest.repurchase_backtest,
+    campaigns.lookalike_prospects,
     saved_trees.saved_tree_submission,
     saved_trees.saved_tree_auc_curve,
     saved_trees.saved_tree_early_stop,

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisit.functions.numbers import DEFAULT_SEED, uniform_draw
+from revisit.operators.candidates import stack_pairs
 from revisit.operators.cleaning import clean_log, report_malformed_times
+from revisit.operators.reconciliation import COUNTS, disagreements, reconcile
 from revisit.operators.validation import check_inputs, raise_on_blocking_findings
-from revisit.schema import NEEDED_COLUMNS, ORDER_COLUMNS
+from revisit.schema import NEEDED_COLUMNS, ORDER_COLUMNS, PAIR_KEYS
 from revisit.session import side_by_side
 from revisit.sources.csv_files import input_paths, read_text_columns, write_ordered
 from revisit.sources.files import join
@@ -91,6 +93,19 @@ def packed_activity_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack_activity(read_table(spark, data_dir, "aux_labels"))
 
 
+def export_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check whether each row of the packed export has the same actions, label and profile as the other tables.
+
+    Writes the table ``disagreements``: the rows that differ, what differs, and the values on both sides.
+    """
+    tables = Tables(spark, data_dir)
+    candidates = stack_pairs(tables["train_pairs"], tables["test_pairs"])
+    compared = materialize(reconcile(tables["aux_labels"], tables["user_log"], tables["user_info"], candidates))
+    folder = output_folder(spark, output_dir, "export_reconciliation")
+    write_table(disagreements(compared), join(folder, "disagreements"))
+    return compared.select("row_id", *PAIR_KEYS, *COUNTS, "label_agrees", "profile_agrees")
+
+
 def user_sample_layout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:

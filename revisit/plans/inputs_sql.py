@@ -52,6 +52,32 @@ PACKED_ACTIVITY_UNPACK_SQL = """
            nullif(v[3], '')::BIGINT AS brand_id, nullif(v[4], '') AS time_stamp, nullif(v[5], '')::INT AS action_type
     FROM checked"""
 
+EXPORT_RECONCILIATION_SQL = f"""
+    WITH pieces AS (
+        SELECT *, row_number() OVER (PARTITION BY row_id, item_id, cat_id, brand_id, time_stamp, action_type) AS copy
+        FROM ({PACKED_ACTIVITY_UNPACK_SQL})),
+    actions AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY user_id, seller_id, item_id, cat_id, brand_id, nullif(time_stamp, ''), action_type) AS copy
+        FROM user_log),
+    matches AS (
+        SELECT row_id FROM pieces p JOIN actions a USING (user_id, item_id, cat_id, copy)
+        WHERE merchant_id = seller_id AND p.brand_id IS NOT DISTINCT FROM a.brand_id
+          AND p.time_stamp IS NOT DISTINCT FROM nullif(a.time_stamp, '')
+          AND p.action_type IS NOT DISTINCT FROM a.action_type),
+    pairs AS ({CANDIDATES})
+    SELECT row_id, r.user_id, merchant_id,
+           (SELECT count(*) FROM pieces p WHERE p.row_id = r.row_id AND is_valid) AS packed_rows,
+           (SELECT count(*) FROM pieces p WHERE p.row_id = r.row_id AND NOT is_valid) AS invalid_pieces,
+           (SELECT count(*) FROM user_log l WHERE l.user_id = r.user_id AND seller_id = r.merchant_id) AS log_rows,
+           (SELECT count(*) FROM matches m WHERE m.row_id = r.row_id) AS matched_rows,
+           CASE WHEN r.label = -1 THEN NOT EXISTS (FROM pairs other WHERE {_SAME_PAIR})
+                ELSE EXISTS (FROM pairs other WHERE {_SAME_PAIR} AND other.label IS NOT DISTINCT FROM r.label)
+           END AS label_agrees,
+           coalesce(r.age_range, 0) = coalesce(u.age_range, 0) AND coalesce(r.gender, 2) = coalesce(u.gender, 2)
+               AS profile_agrees
+    FROM aux_labels r LEFT JOIN user_info u ON u.user_id = r.user_id"""
+
 # Common table expressions: each upload's header, and its data lines beside that header.
 UPLOADS = """
     lines AS (
