@@ -22,6 +22,8 @@ _ARC_FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
     b"2": ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+# The fields that all versions start with. URL and content type may both hold spaces; the date tells them apart.
+_COMMON_FIELDS = re.compile(r"(.+) (\S*) (\d{8,}) (.*)")
 _VERSION_BLOCK = "filedesc://"
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _END_OF_RECORD = b"\r\n\r\n"
@@ -79,6 +81,14 @@ def _iso_date(digits: str) -> str:
     return datetime.fromisoformat(f"{digits[:8]}T{digits[8:14]:0<6}").isoformat() + "Z"
 
 
+def _common_fields(header: str, field_count: int) -> tuple[str, ...]:
+    if (found := header.count(" ") + 1) < field_count:
+        raise ValueError(f"its header has {found} of {field_count} fields")
+    if not (fields := _COMMON_FIELDS.fullmatch(header.rsplit(" ", field_count - _COMMON_FIELDS.groups)[0])):
+        raise ValueError("its header has no date")
+    return fields.groups()
+
+
 def _read_exactly(stream: BinaryIO, declared: str) -> bytes:
     if not declared.isdecimal():
         raise ValueError(f"{declared[:40]!r} is not a length")
@@ -105,10 +115,7 @@ def arc_records(stream: BinaryIO, name: str) -> Iterator[ArcRecord]:
                 names = _ARC_FIELDS.get(content.partition(b" ")[0])
             if names is None:
                 raise ValueError("no version block of version 1 or 2 comes first")
-            values = header.rsplit(" ", len(names) - 1)
-            if len(values) < len(names):
-                raise ValueError(f"its header has {len(values)} of {len(names)} fields")
-            url, ip, date, content_type, *_ = values
+            url, ip, date, content_type = _common_fields(header, len(names))
             record = ArcRecord(url.replace(" ", "%20"), ip, _iso_date(date), content_type, content)
         except ValueError as problem:
             raise InputError(f"record {number} of {name} is damaged: {problem}") from problem

@@ -117,3 +117,12 @@ def test_a_task_that_dies_leaves_no_archive(tmp_path):
         output.write(b"half")
         raise Stopped
     assert not list(tmp_path.glob("*.gz"))
+
+
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("content_type", ["text/html; charset=latin-1; level=1", ""])
+def test_the_date_tells_a_spaced_url_from_a_spaced_or_empty_content_type(version, content_type):
+    header = f"http://a.example/of the 19950101 issue 10.0.0.1 19970101120000 {content_type}"
+    _, record = arc_records(io.BytesIO(arc(version, (header, b"body"))), "spaced.arc")
+    assert record.url == "http://a.example/of%20the%2019950101%20issue"
+    assert (record.ip, record.date, record.content_type) == ("10.0.0.1", "1997-01-01T12:00:00Z", content_type)
