@@ -79,8 +79,8 @@ def reconcile(export: DataFrame, log: DataFrame, user_info: DataFrame, candidate
     salts = find_salts(rows, PAIR_KEYS)
     rows = _with_listings(with_profile(rows, user_info, salts), candidates, salts)
     same_profile = " AND ".join(f"export_{column} = {column}" for column in PROFILE_DEFAULTS)
-    verdicts = {"label_agrees": F.expr(_LABEL_AGREES), "profile_agrees": F.expr(same_profile)}
-    return _with_action_counts(rows, export, log, salts).withColumns(verdicts)
+    agreement = {"label_agrees": F.expr(_LABEL_AGREES), "profile_agrees": F.expr(same_profile)}
+    return _with_action_counts(rows, export, log, salts).withColumns(agreement)
 
 
 def disagreements(reconciled: DataFrame) -> DataFrame:
