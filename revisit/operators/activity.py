@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from revisit.functions.numbers import ratio
 from revisit.functions.times import hours_between
-from revisit.operators.skew import lookup, split_hot
+from revisit.operators.skew import find_salts, lookup, split_hot
 from revisit.schema import ACTIONS, CLICK, PAIR_KEYS, PURCHASE
 
 # The kind of the fact that stands for the action itself. Counted columns follow from 1.
@@ -134,7 +134,8 @@ def user_and_pair_profiles(log: DataFrame, user: Grain, pair: Grain, candidates:
     # Written as a plain equality, the merchant would become a join key, and the log would be shuffled again.
     same_pair = "user_id = wanted_user AND (merchant_id ^ wanted_merchant) <=> 0"
     narrowed = [by_user.join(wanted, F.expr(same_pair))]
-    narrowed += [lookup(part, wanted.toDF(*PAIR_KEYS), PAIR_KEYS, "left_semi") for part in hot]
+    for part in hot:
+        narrowed.append(lookup(part, wanted.toDF(*PAIR_KEYS), PAIR_KEYS, "left_semi", find_salts(part, PAIR_KEYS)))
     return [_from_routes([by_user, *hot], user), _from_routes(narrowed, pair)]
 
 

@@ -55,6 +55,12 @@ def test_only_candidate_pairs_are_profiled(spark, awkward_dir, as_if_large):
     assert 0 < expected.count() < everything.count()
 
 
+def test_a_hot_pair_is_salted_where_the_log_meets_the_candidates(spark, awkward_dir, as_if_large, final_plan):
+    tables, log = Tables(spark, awkward_dir), features.read_clean_log(spark, awkward_dir)
+    pairs = FeatureTables.build(log, tables["aux_labels"], tables["train_pairs"]).pairs
+    assert re.search(r"SortMergeJoin.*_salt.*LeftSemi", final_plan(pairs))
+
+
 def test_the_feature_matrix_is_written_once(spark, small_dir, monkeypatch):
     paths, parquet = [], DataFrameWriter.parquet
 
