@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import xxhash
@@ -36,6 +37,10 @@ _LEADERS_TRIED = 3
 _ROW_BYTES = 4096
 _TILE = ("bucket", "band", "low_block", "high_block")
 
+# Spark sizes a table by its compressed files and takes no account of exploded rows. Bands, seats and the texts of
+# near copies thus look small enough to broadcast when they are far too large, so their joins always shuffle.
+_merge = partial(lookup, may_broadcast=False)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -145,13 +150,13 @@ def _links_in_tiles(seats: DataFrame, suspects: DataFrame, minhash: MinHash) ->
         return rows.groupBy(*_TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
 
     salts = find_salts(seats, ["doc_id"])
-    signed = lookup(seats, suspects.select("doc_id", "signature"), ["doc_id"], "inner", salts)
+    signed = _merge(seats, suspects.select("doc_id", "signature"), ["doc_id"], "inner", salts)
     screened = map_rows(
         gathered(signed, "signature"),
         minhash.screen,
         "bucket long, band int, low_block long, high_block long, block long, doc_id long, label long, signature binary",
     )
-    with_texts = lookup(screened, suspects.select("doc_id", "text"), ["doc_id"], "inner", salts)
+    with_texts = _merge(screened, suspects.select("doc_id", "text"), ["doc_id"], "inner", salts)
     return map_rows(gathered(with_texts, "signature", "text"), minhash.confirm, "one long, other long")
 
 
@@ -162,7 +167,7 @@ def _shared_buckets(sets: DataFrame, minhash: MinHash) -> tuple[DataFrame, Salts
     bands = bands.selectExpr(f"xxhash64(band, {band_bytes}) AS bucket", "band", "doc_id")
     spans = bands.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     salts = find_salts(bands, ["bucket"])
-    return materialize(lookup(bands, spans.where("size > 1").drop("size"), ["bucket"], "inner", salts)), salts
+    return materialize(_merge(bands, spans.where("size > 1").drop("size"), ["bucket"], "inner", salts)), salts
 
 
 def _seats_beside_leaders(buckets: DataFrame) -> DataFrame:
@@ -181,7 +186,7 @@ def _seats_across_components(buckets: DataFrame, labels: DataFrame, salts: Salts
     A label that outweighs a block has blocks of its own, which are not paired with each other. All
     other labels of the bucket are pooled.
     """
-    members = lookup(buckets, labels, ["doc_id"], "inner")
+    members = _merge(buckets, labels, ["doc_id"], "inner")
     weights = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     sides = weights.groupBy("bucket", F.expr(f"if(weight > {block_bytes}, label, NULL)").alias("side")).agg(
         F.expr(f"ceil(sum(weight) / {block_bytes}) AS blocks"), F.count("*").alias("labels")
@@ -198,7 +203,7 @@ def _seats_across_components(buckets: DataFrame, labels: DataFrame, salts: Salts
     layout = "struct(first, blocks, total, if(side IS NULL, 0, blocks) AS skipped)"
     own = sides.where("side IS NOT NULL").selectExpr("bucket", "side AS label", f"{layout} AS own")
     pool = sides.where("side IS NULL").selectExpr("bucket", f"{layout} AS pool")
-    members = lookup(lookup(members, own, ["bucket", "label"], salts=salts), pool, ["bucket"], salts=salts)
+    members = _merge(_merge(members, own, ["bucket", "label"], salts=salts), pool, ["bucket"], salts=salts)
     members = members.withColumn("layout", F.coalesce("own", "pool")).where("layout IS NOT NULL")
     seats = members.select("bucket", "band", "doc_id", "label", "layout.*").selectExpr(
         "*", "first + pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0L, total - skipped - 1)) AS turn"
@@ -218,11 +223,11 @@ def _sketches_and_components(docs: DataFrame, minhash: MinHash) -> tuple[DataFra
     )
     originals = sets.where("copies > 1").selectExpr("digest", "doc_id AS original")
     copies = linkable.select("doc_id", "digest")
-    copies = lookup(copies, originals, ["digest"], "inner", find_salts(copies, ["digest"])).drop("digest")
+    copies = _merge(copies, originals, ["digest"], "inner", find_salts(copies, ["digest"])).drop("digest")
 
     buckets, salts = _shared_buckets(sets, minhash)
     signatures = sets.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "signature")
-    suspects = materialize(signatures.join(texts, "doc_id").distinct())
+    suspects = materialize(signatures.join(texts.hint("merge"), "doc_id").distinct())
     links = _links_in_tiles(materialize(_seats_beside_leaders(buckets)), suspects, minhash)
     components = connected_components(links.union(copies))
 

@@ -11,7 +11,8 @@ from revisit.llm import near_dedup
 from revisit.llm.components import connected_components
 from revisit.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
 from revisit.sources.tables import small_table
-from tests.llm.support import corpus, in_order, smallest_reachable, words
+from revisit.sources.workspace import materialize
+from tests.llm.support import corpus, in_order, physical_plan, smallest_reachable, words
 from tests.support import rows_of
 
 
@@ -88,6 +89,27 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(seats) <= 6 * 1500
 
 
+def test_neither_bands_nor_texts_pass_through_a_broadcast(spark, monkeypatch):
+    plans, links_in_tiles = [], near_dedup._links_in_tiles
+
+    def storing(frame):
+        if "leader" in frame.columns:
+            plans.append(physical_plan(frame))
+        return materialize(frame)
+
+    def linking(*arguments):
+        plans.append(physical_plan(links := links_in_tiles(*arguments)))
+        return links
+
+    monkeypatch.setattr(near_dedup, "materialize", storing)
+    monkeypatch.setattr(near_dedup, "_links_in_tiles", linking)
+    random = Random(5)
+    base = words(random, 200)
+    rows = [(n, " ".join(edited(random, base, 1))) for n in range(10)]
+    assert rows_of(near_duplicates(corpus(spark, rows))) == by_all_pairs(rows, 5)
+    assert len(plans) >= 2 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert near_duplicates(corpus(spark, [])).isEmpty()
 
