@@ -7,6 +7,7 @@ cluster, and then counted per key, which combines on the map side. No set is eve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -18,9 +19,12 @@ from revisit.functions.numbers import ratio
 from revisit.functions.times import hours_between
 from revisit.operators.skew import find_salts, lookup, split_hot
 from revisit.schema import ACTIONS, CLICK, PAIR_KEYS, PURCHASE
+from revisit.session import shuffle_partitions
 
 # The kind of the fact that stands for the action itself. Counted columns follow from 1.
 ACTION_FACT = 0
+# A task holds the distinct facts of its actions, which take over ten times the bytes that were shuffled for them.
+ACTIONS_PER_TASK = 2**19
 
 
 @dataclass(frozen=True)
@@ -109,6 +113,11 @@ def with_derived_measures(totals: DataFrame, grain: Grain) -> DataFrame:
     return totals.withColumns(derived).drop("first_time", "last_time")
 
 
+def profile_tasks(log: DataFrame) -> int:
+    """How many tasks must share a log, so that the memory of each does not grow with it."""
+    return max(1, math.ceil(log.count() / ACTIONS_PER_TASK))
+
+
 def user_routes(log: DataFrame) -> list[DataFrame]:
     """The log in parts that share no user, arranged for grains that are keyed by ``user_id``.
 
@@ -117,7 +126,12 @@ def user_routes(log: DataFrame) -> list[DataFrame]:
     Hot users are kept out of that shuffle, and their facts are spread by value as usual.
     """
     ordinary, hot = split_hot(log, "user_id")
-    by_user = ordinary.repartition("user_id")
+    tasks, partitions = profile_tasks(log), shuffle_partitions(log.sparkSession)
+    # Adaptive execution merges partitions by their shuffled bytes, down to one per core, unless their number is given.
+    if tasks > min(partitions, log.sparkSession.sparkContext.defaultParallelism):
+        by_user = ordinary.repartition(max(tasks, partitions), "user_id")
+    else:
+        by_user = ordinary.repartition("user_id")
     return [by_user] if hot is None else [by_user, hot]
 
 
