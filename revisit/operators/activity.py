@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,10 @@ ACTIONS_PER_TASK = 2**19
 
 @dataclass(frozen=True)
 class Grain:
-    """What to group the log by, and what to call each measure."""
+    """What to group the log by, and what to call each measure.
+
+    With ``cutoffs``, the measures are taken once per ``cutoff``, from a log that :func:`before_cutoffs` has prepared.
+    """
 
     keys: tuple[str, ...]
     distinct: Mapping[str, str]
@@ -38,6 +42,7 @@ class Grain:
     buy_click_ratio: str | None = None
     span: str | None = None
     time: str = "action_time"
+    cutoffs: tuple[date, ...] | None = None
 
     @property
     def counts(self) -> tuple[str, ...]:
@@ -89,6 +94,30 @@ def distinct_facts(log: DataFrame, grain: Grain) -> DataFrame:
     return facts(log, grain).groupBy(*grain.keys, "kind", "value").agg(*map(F.expr, measures))
 
 
+def before_cutoffs(log: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """The actions on days strictly before any of ``cutoffs``, each once, with the ``first_cutoff`` that counts it."""
+    day = F.col("action_day")
+    first = F.coalesce(*(F.when(day < cutoff, cutoff) for cutoff in sorted(cutoffs)), F.lit(None).cast("date"))
+    return log.where(day < max(cutoffs, default=None)).withColumn("first_cutoff", first)
+
+
+def _facts_at_cutoffs(log: DataFrame, grain: Grain) -> DataFrame:
+    """The facts known at each ``cutoff``. They are found once, and only then copied to the cutoffs that count them.
+
+    A counted value is known from its first action on. The actions and their times add up period by period.
+    """
+
+    def of_action(column: str) -> str:
+        return f"IF(kind = {ACTION_FACT}, {column}, NULL)"
+
+    measures = ["count(*) AS occurrences", "min(first_cutoff) AS first_cutoff"]
+    if grain.span:
+        measures += [f"min({of_action('time')}) AS first_time", f"max({of_action('time')}) AS last_time"]
+    period = F.expr(f"{of_action('first_cutoff')} AS period")
+    found = facts(log, grain, "first_cutoff").groupBy(*grain.keys, "kind", "value", period).agg(*map(F.expr, measures))
+    return found.withColumn("cutoff", F.explode(F.lit(sorted(set(grain.cutoffs))))).where("first_cutoff <= cutoff")
+
+
 def fact_totals(grain: Grain) -> list[Column]:
     """Aggregates that turn a key's distinct facts into its counts and its first and last time."""
     is_action = f"kind = {ACTION_FACT}"
@@ -137,8 +166,11 @@ def user_routes(log: DataFrame) -> list[DataFrame]:
 
 def activity_profile(log: DataFrame, grain: Grain) -> DataFrame:
     """One row of measures per key of ``grain`` in a clean log."""
-    totals = distinct_facts(log, grain).groupBy(*grain.keys).agg(*fact_totals(grain))
-    return with_derived_measures(totals, grain)
+    if grain.cutoffs is None:
+        by_key = distinct_facts(log, grain).groupBy(*grain.keys)
+    else:
+        by_key = _facts_at_cutoffs(log, grain).groupBy("cutoff", *grain.keys)
+    return with_derived_measures(by_key.agg(*fact_totals(grain)), grain)
 
 
 def user_and_pair_profiles(log: DataFrame, user: Grain, pair: Grain, candidates: DataFrame) -> list[DataFrame]:

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisit.functions.text import quoted
-from revisit.operators.activity import MERCHANT, PAIR, USER, activity_profile, shopper_profiles, user_and_pair_profiles
+from revisit.operators.activity import (
+    MERCHANT,
+    PAIR,
+    USER,
+    activity_profile,
+    before_cutoffs,
+    shopper_profiles,
+    user_and_pair_profiles,
+)
 from revisit.operators.candidates import with_profile
 from revisit.operators.indicators import Indicators, one_hot
 from revisit.operators.skew import Salts, find_salts, lookup
@@ -39,27 +47,34 @@ class FeatureTables:
 
     @classmethod
     def build(
-        cls, log: DataFrame, aux_labels: DataFrame, candidates: DataFrame | None = None, scope: Sequence[str] = ()
+        cls,
+        log: DataFrame,
+        aux_labels: DataFrame,
+        candidates: DataFrame | None = None,
+        cutoffs: Sequence[date] | None = None,
     ) -> FeatureTables:
-        """Profile a whole clean log, separately for each value of the ``scope`` columns if there are any.
+        """Profile a whole clean log, or with ``cutoffs`` its days strictly before each ``cutoff``.
 
         If the ``candidates`` are known already, no other pairs are profiled.
         """
-        grains = USER.within(*scope), PAIR.within(*scope)
+        user, pair, merchant, scope = USER, PAIR, MERCHANT, ()
+        if cutoffs is not None:
+            user, pair, merchant = (replace(grain, cutoffs=tuple(cutoffs)) for grain in (USER, PAIR, MERCHANT))
+            log, scope = before_cutoffs(log, cutoffs), ("cutoff",)
         if candidates is None:
-            users, pairs = shopper_profiles(log, *grains)
+            users, pairs = shopper_profiles(log, user, pair)
         else:
-            users, pairs = user_and_pair_profiles(log, *grains, candidates)
-        merchants = activity_profile(log, MERCHANT.within(*scope))
-        return cls(users, pairs, merchants, non_candidate_counts(aux_labels), tuple(scope))
+            users, pairs = user_and_pair_profiles(log, user, pair, candidates)
+        return cls(users, pairs, activity_profile(log, merchant), non_candidate_counts(aux_labels), scope)
 
     def behaviour(self, candidates: DataFrame, salts: Salts | None = None) -> DataFrame:
         """Add the 32 behaviour features to rows that have ``user_id`` and ``merchant_id``. What is unknown is 0."""
         salts = salts or find_salts(candidates, PAIR_KEYS)
-        rows = lookup(candidates, self.pairs, [*self.scope, *PAIR_KEYS], salts=salts)
+        # Every join shuffles what those before it have added, so the narrowest table comes first.
+        rows = lookup(candidates, self.non_candidates, ["merchant_id"], salts=salts)
+        rows = lookup(rows, self.pairs, [*self.scope, *PAIR_KEYS], salts=salts)
         rows = lookup(rows, self.users, [*self.scope, "user_id"], salts=salts)
         rows = lookup(rows, self.merchants, [*self.scope, "merchant_id"], salts=salts)
-        rows = lookup(rows, self.non_candidates, ["merchant_id"], salts=salts)
         features = (f"coalesce({feature}, 0) AS {feature}" for feature in BEHAVIOUR_FEATURES)
         return rows.selectExpr(*map(quoted, candidates.columns), *features)
 
@@ -78,8 +93,7 @@ def with_features_at_cutoff(
     candidates: DataFrame, log: DataFrame, user_info: DataFrame, aux_labels: DataFrame, cutoffs: Sequence[date]
 ) -> DataFrame:
     """Give each candidate the features of the days strictly before its ``cutoff``, which is one of ``cutoffs``."""
-    earlier = _per_cutoff(log, cutoffs).where("action_day < cutoff")
-    return FeatureTables.build(earlier, aux_labels, candidates, ["cutoff"]).matrix(candidates, user_info)
+    return FeatureTables.build(log, aux_labels, candidates, cutoffs).matrix(candidates, user_info)
 
 
 def features_at_cutoffs(
