@@ -13,12 +13,16 @@ from revisit.operators.activity import (
     Grain,
     distinct_facts,
     fact_totals,
+    profile_tasks,
     user_routes,
     with_derived_measures,
 )
-from revisit.sources.store import Store, Touched, without_stored
+from revisit.operators.skew import split_hot
+from revisit.sources.store import Store, Touched, dealt_by_bucket, without_stored
 from revisit.sources.workspace import materialized
 
+_PART = "_part"
+
 
 class StoredProfiles:
     """The activity profile of one grain, seeded from the batch log and updated from deliveries.
@@ -66,14 +70,26 @@ class StoredProfiles:
 
     def _seed(self) -> None:
         grain = self._grain
-        parts = user_routes(self._log) if "user_id" in grain.keys else [self._log]
-        with materialized(reduce(DataFrame.unionByName, (distinct_facts(part, grain) for part in parts))) as found:
-            tables = {
-                "profiles": found.groupBy(*grain.keys).agg(*fact_totals(grain), F.expr("0L AS added_rows")),
-                "members": found.where(f"kind != {ACTION_FACT}").select(*self._member_columns),
-                "counted": self._log.select("log_seq").where("false"),
-            }
-            self._store.commit(tables)
+        if grain.keys[0] != "user_id":
+            parts = user_routes(self._log) if "user_id" in grain.keys else [self._log]
+            with materialized(reduce(DataFrame.unionByName, (distinct_facts(part, grain) for part in parts))) as found:
+                self._store.commit(self._first_tables(found, grain))
+            return
+        # Each task profiles users of one hash bucket and writes them, so that no fact is shuffled or stored on the way.
+        ordinary, hot = split_hot(self._log, "user_id")
+        by_user, in_part = dealt_by_bucket(ordinary, "user_id", profile_tasks(self._log), _PART), grain.within(_PART)
+        tables = self._first_tables(distinct_facts(by_user, in_part), in_part)
+        if hot is not None:
+            of_hot = self._first_tables(distinct_facts(hot, grain), grain)
+            tables = {name: rows.unionByName(of_hot[name]) for name, rows in tables.items()}
+        self._store.commit(tables, dealt=True)
+
+    def _first_tables(self, found: DataFrame, grain: Grain) -> dict[str, DataFrame]:
+        return {
+            "profiles": found.groupBy(*grain.keys).agg(*fact_totals(grain), F.expr("0L AS added_rows")).drop(_PART),
+            "members": found.where(f"kind != {ACTION_FACT}").select(*self._member_columns),
+            "counted": self._log.select("log_seq").where("false"),
+        }
 
     def _profiles_after(self, found: DataFrame, touched: Touched) -> DataFrame:
         """The totals of each changed key after each delivery: its stored totals, and then a running sum."""

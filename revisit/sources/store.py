@@ -7,6 +7,7 @@ their hash buckets rule out folders, and their ranges the row groups and pages o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,10 +28,29 @@ _BUCKETS = 16
 # A probe sees its keys on a grid of cells, and covers them with a few ranges.
 _PROBE_CELLS = 4096
 _MAX_RANGES = 32
+# So many keys leave no gaps between their ranges. They also mark bits by their hash, in a bounded number of words.
+SIEVE_FROM_ROWS = 10_000
+_ROWS_PER_WORD = 3
+_MAX_WORDS = 2**21
 
 
-def _bucket(key: str) -> str:
-    return f"int(pmod(xxhash64(bigint({key})), {_BUCKETS}))"
+def _bucket(key: str, count: int = _BUCKETS) -> str:
+    return f"int(pmod(xxhash64(bigint({key})), {count}))"
+
+
+def dealt_by_bucket(rows: DataFrame, key: str, tasks: int, column: str) -> DataFrame:
+    """Deal rows by ``key`` over at least ``tasks`` partitions, numbered in ``column``, each within one hash bucket."""
+    count = _BUCKETS * math.ceil(tasks / _BUCKETS)
+    return rows.withColumn(column, F.expr(_bucket(key, count))).repartitionById(count, column)
+
+
+def _sieved(stored: DataFrame, rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """All of ``stored`` that agrees with one of ``rows`` in ``keys``, and a few other rows, without a shuffle of it."""
+    place = f"pmod(xxhash64({', '.join(keys)}), {64 * words})"
+    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+    alike = rows.select(*(rows[key].try_cast(stored.schema[key].dataType).alias(key) for key in keys))
+    marks = alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return stored.join(F.broadcast(marks), F.expr(f"{word} = _word AND (_bits & {bit}) != 0"), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -40,10 +60,11 @@ class Touched:
     rows: DataFrame
     buckets: tuple[int, ...]
     condition: str
+    row_count: int = 0
 
     @classmethod
     def by(cls, rows: DataFrame, key: str) -> Touched:
-        low, high = rows.agg(F.min(key), F.max(key)).first()
+        low, high, row_count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
         if low is None:
             return cls(rows, (), "false")
         cell = F.expr(f"{key} DIV {(high - low) // _PROBE_CELLS + 1}")
@@ -54,11 +75,15 @@ class Touched:
         gaps = sorted(range(1, len(firsts)), key=lambda place: lasts[place - 1] - firsts[place])[: _MAX_RANGES - 1]
         ranges = ((firsts[start], lasts[stop - 1]) for start, stop in pairwise([0, *sorted(gaps), len(firsts)]))
         condition = " OR ".join(f"({key} >= {first} AND {key} <= {last})" for first, last in ranges)
-        return cls(rows, tuple(bit for bit in range(_BUCKETS) if any(mask >> bit & 1 for mask in masks)), condition)
+        filled = tuple(bit for bit in range(_BUCKETS) if any(mask >> bit & 1 for mask in masks))
+        return cls(rows, filled, condition, row_count)
 
     def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The part of a stored table that agrees with one of the rows in ``keys``."""
-        return stored.where(self.condition).join(self.rows.select(*keys).distinct(), list(keys), "left_semi")
+        near = stored.where(self.condition)
+        if self.row_count >= SIEVE_FROM_ROWS:
+            near = _sieved(near, self.rows, keys, min(math.ceil(self.row_count / _ROWS_PER_WORD), _MAX_WORDS))
+        return near.join(self.rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def without_stored(rows: DataFrame, key: str, *stored: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -139,10 +164,13 @@ class Store:
     def is_empty(self) -> bool:
         return not self.batches()
 
-    def commit(self, tables: Mapping[str, DataFrame], batch: int | None = None) -> None:
-        """Write one batch, by default under the next free number."""
+    def commit(self, tables: Mapping[str, DataFrame], batch: int | None = None, dealt: bool = False) -> None:
+        """Write one batch, by default under the next free number.
+
+        Tables that are still ``dealt`` as :func:`dealt_by_bucket` left them are not shuffled again.
+        """
         with self._files.draft(self._root) as draft:
-            self._write(tables, draft)
+            self._write(tables, draft, dealt=dealt)
             self._publish(draft, batch)
 
     def commit_each(self, tables: Mapping[str, DataFrame], column: str) -> None:
@@ -181,13 +209,16 @@ class Store:
             merged = _latest(changes, keys) if keys else changes.drop("batch").hint("rebalance")
             self.commit({table + _MERGED: merged})
 
-    def _write(self, tables: Mapping[str, DataFrame], draft: str, partition_by: str | None = None) -> None:
+    def _write(
+        self, tables: Mapping[str, DataFrame], draft: str, partition_by: str | None = None, dealt: bool = False
+    ) -> None:
         is_first = self.is_empty()
 
         def write(name: str, rows: DataFrame) -> None:
             path, key = join(draft, name), self._probed_by.get(name.removesuffix(_MERGED))
             if key and not partition_by and (is_first or name.endswith(_MERGED)):
-                spread = rows.withColumn("_bucket", F.expr(_bucket(key))).hint("rebalance", "_bucket")
+                spread = rows.withColumn("_bucket", F.expr(_bucket(key)))
+                spread = spread if dealt else spread.hint("rebalance", "_bucket")
                 spread.sortWithinPartitions("_bucket", key).write.parquet(path, partitionBy="_bucket")
                 # Without rows there is no bucket, and so no file that holds the schema.
                 if not self._files.matching(path, "_bucket=*"):
