@@ -88,10 +88,14 @@ def facts(log: DataFrame, grain: Grain, *carried: str) -> DataFrame:
 
 def distinct_facts(log: DataFrame, grain: Grain) -> DataFrame:
     """Each fact once, with its ``occurrences`` and, if the grain has a span, its first and last time."""
+    return _each_once(facts(log, grain), grain)
+
+
+def _each_once(of_actions: DataFrame, grain: Grain) -> DataFrame:
     measures = ["count(*) AS occurrences"]
     if grain.span:
         measures += ["min(time) AS first_time", "max(time) AS last_time"]
-    return facts(log, grain).groupBy(*grain.keys, "kind", "value").agg(*map(F.expr, measures))
+    return of_actions.groupBy(*grain.keys, "kind", "value").agg(*map(F.expr, measures))
 
 
 def before_cutoffs(log: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
@@ -101,7 +105,7 @@ def before_cutoffs(log: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return log.where(day < max(cutoffs, default=None)).withColumn("first_cutoff", first)
 
 
-def _facts_at_cutoffs(log: DataFrame, grain: Grain) -> DataFrame:
+def _facts_at_cutoffs(of_actions: DataFrame, grain: Grain) -> DataFrame:
     """The facts known at each ``cutoff``. They are found once, and only then copied to the cutoffs that count them.
 
     A counted value is known from its first action on. The actions and their times add up period by period.
@@ -114,7 +118,7 @@ def _facts_at_cutoffs(log: DataFrame, grain: Grain) -> DataFrame:
     if grain.span:
         measures += [f"min({of_action('time')}) AS first_time", f"max({of_action('time')}) AS last_time"]
     period = F.expr(f"{of_action('first_cutoff')} AS period")
-    found = facts(log, grain, "first_cutoff").groupBy(*grain.keys, "kind", "value", period).agg(*map(F.expr, measures))
+    found = of_actions.groupBy(*grain.keys, "kind", "value", period).agg(*map(F.expr, measures))
     return found.withColumn("cutoff", F.explode(F.lit(sorted(set(grain.cutoffs))))).where("first_cutoff <= cutoff")
 
 
@@ -147,6 +151,14 @@ def profile_tasks(log: DataFrame) -> int:
     return max(1, math.ceil(log.count() / ACTIONS_PER_TASK))
 
 
+def _bounded_partitions(log: DataFrame) -> int | None:
+    """The number of partitions for a shuffle of a large log; none if the log is small enough to leave it to Spark."""
+    tasks, partitions = profile_tasks(log), shuffle_partitions(log.sparkSession)
+    # Adaptive execution merges partitions by their shuffled bytes, down to one per core, unless their number is given.
+    is_large = tasks > min(partitions, log.sparkSession.sparkContext.defaultParallelism)
+    return max(tasks, partitions) if is_large else None
+
+
 def user_routes(log: DataFrame) -> list[DataFrame]:
     """The log in parts that share no user, arranged for grains that are keyed by ``user_id``.
 
@@ -155,22 +167,34 @@ def user_routes(log: DataFrame) -> list[DataFrame]:
     Hot users are kept out of that shuffle, and their facts are spread by value as usual.
     """
     ordinary, hot = split_hot(log, "user_id")
-    tasks, partitions = profile_tasks(log), shuffle_partitions(log.sparkSession)
-    # Adaptive execution merges partitions by their shuffled bytes, down to one per core, unless their number is given.
-    if tasks > min(partitions, log.sparkSession.sparkContext.defaultParallelism):
-        by_user = ordinary.repartition(max(tasks, partitions), "user_id")
-    else:
-        by_user = ordinary.repartition("user_id")
+    partitions = _bounded_partitions(log)
+    by_user = ordinary.repartition(partitions, "user_id") if partitions else ordinary.repartition("user_id")
     return [by_user] if hot is None else [by_user, hot]
 
 
+def fact_routes(log: DataFrame, grain: Grain, *carried: str) -> list[DataFrame]:
+    """The :func:`facts` of a log in parts that share none, arranged so that no task holds many of a key's users.
+
+    Users hardly repeat within a key and a piece of the input, so combining them on the map side takes memory in
+    proportion to that piece. Those of a large log go straight to tasks of bounded size instead, unless they are hot.
+    """
+    counted = list(grain.distinct.values())
+    if "user_id" not in counted or not (partitions := _bounded_partitions(log)):
+        return [facts(log, grain, *carried)]
+    is_user = F.col("kind") == ACTION_FACT + 1 + counted.index("user_id")
+    parts = (part for part in split_hot(log, "user_id") if part is not None)
+    ordinary, *hot = (facts(part, grain, *carried).where(is_user) for part in parts)
+    return [ordinary.repartition(partitions, *grain.keys, "value"), *hot, facts(log, grain, *carried).where(~is_user)]
+
+
 def activity_profile(log: DataFrame, grain: Grain) -> DataFrame:
     """One row of measures per key of ``grain`` in a clean log."""
     if grain.cutoffs is None:
-        by_key = distinct_facts(log, grain).groupBy(*grain.keys)
+        keys, found = grain.keys, [_each_once(part, grain) for part in fact_routes(log, grain)]
     else:
-        by_key = _facts_at_cutoffs(log, grain).groupBy("cutoff", *grain.keys)
-    return with_derived_measures(by_key.agg(*fact_totals(grain)), grain)
+        keys = ("cutoff", *grain.keys)
+        found = [_facts_at_cutoffs(part, grain) for part in fact_routes(log, grain, "first_cutoff")]
+    return with_derived_measures(reduce(DataFrame.unionByName, found).groupBy(*keys).agg(*fact_totals(grain)), grain)
 
 
 def user_and_pair_profiles(log: DataFrame, user: Grain, pair: Grain, candidates: DataFrame) -> list[DataFrame]:

@@ -38,13 +38,13 @@ def _probe(rows: DataFrame, hot_rows: int) -> tuple[DataFrame, str]:
 def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """Divide rows into those of ordinary keys and those of the hottest keys, if any are hot.
 
-    Every row is in exactly one of the two parts. ``key`` must not be null.
+    Every row is in exactly one of the two parts. A null ``key`` is an ordinary one.
     """
     sample, is_heavy = _probe(rows.select(key), HOT_KEY_ROWS)
     heaviest = sample.groupBy(key).count().where(is_heavy).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not heaviest:
         return rows, None
-    is_hot = F.col(key).isin([row[key] for row in heaviest])
+    is_hot = F.col(key).isin([row[key] for row in heaviest]).eqNullSafe(True)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
