@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,9 @@ from revisit.functions.sequences import action_code, fixed_length
 from revisit.functions.text import quoted
 from revisit.operators.encoding import MERCHANTS, USERS, encode
 from revisit.operators.skew import Salts, find_salts, first_per_key, lookup
-from revisit.schema import HISTORY_LENGTH, PAIR_KEYS, PURCHASE
+from revisit.schema import HISTORY_LENGTH, PADDING, PAIR_KEYS, PURCHASE
+from revisit.sources.arrow_tables import arrow_reaches, write_batches
+from revisit.sources.tables import write_table
 
 MERCHANT_HISTORY = ("hist_merchant_id", "hist_action_type")
 # A candidate stands for a future purchase, so it carries that action's shifted code.
@@ -49,6 +54,29 @@ def padded(rows: DataFrame, lists: Sequence[str], length: int = HISTORY_LENGTH)
     return rows.withColumns({name: fixed_length(name, length) for name in lists})
 
 
+def _padded_batch(batch: pa.RecordBatch, lists: Sequence[str], length: int) -> pa.RecordBatch:
+    for name in lists:
+        entries = batch[name].flatten()
+        is_entry = (np.arange(length) < batch[name].value_lengths().fill_null(0).to_numpy()[:, None]).ravel()
+        values, is_null = np.full(len(is_entry), PADDING, entries.type.to_pandas_dtype()), np.zeros_like(is_entry)
+        values[is_entry], is_null[is_entry] = entries.fill_null(PADDING), entries.is_null()
+        full = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * length, pa.array(values, mask=is_null))
+        batch = batch.set_column(batch.schema.get_field_index(name), name, full)
+    return batch
+
+
+def write_padded(rows: DataFrame, lists: Sequence[str], path: str, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Write the :func:`padded` rows as a new table, and return them as read back.
+
+    Spark handles the elements of a list one by one, and most are padding. Wherever Arrow reaches ``path``,
+    the tasks pad and encode whole batches instead.
+    """
+    if not arrow_reaches(rows.sparkSession, path):
+        return write_table(padded(rows, lists, length), path)
+    heads = rows.withColumns({name: F.slice(name, 1, length) for name in lists})
+    return write_batches(heads, path, partial(_padded_batch, lists=lists, length=length))
+
+
 def merchant_histories(
     log: DataFrame, vocabularies: DataFrame, length: int = HISTORY_LENGTH, unknown: int | None = None
 ) -> DataFrame:

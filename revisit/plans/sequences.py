@@ -118,7 +118,7 @@ def sequence_matrix(
     report_unknown_ids(histories.with_codes(candidates, vocabularies, salts), PAIR_VOCABULARIES, strict)
     lists = histories.merchant_histories(clean_log(tables["user_log"]), vocabularies, length)
     matrix = histories.with_histories(histories.with_codes(features, vocabularies, salts), lists, salts)
-    return write_table(histories.padded(matrix, histories.MERCHANT_HISTORY, length), join(folder, "matrix"))
+    return histories.write_padded(matrix, histories.MERCHANT_HISTORY, join(folder, "matrix"), length)
 
 
 def feature_spec(spark: SparkSession, data_dir: str) -> DataFrame:
