@@ -20,7 +20,7 @@ from revisit.functions.numbers import ratio
 from revisit.functions.times import hours_between
 from revisit.operators.skew import find_salts, lookup, split_hot
 from revisit.schema import ACTIONS, CLICK, PAIR_KEYS, PURCHASE
-from revisit.session import shuffle_partitions
+from revisit.session import bounded_partitions
 
 # The kind of the fact that stands for the action itself. Counted columns follow from 1.
 ACTION_FACT = 0
@@ -153,10 +153,7 @@ def profile_tasks(log: DataFrame) -> int:
 
 def _bounded_partitions(log: DataFrame) -> int | None:
     """The number of partitions for a shuffle of a large log; none if the log is small enough to leave it to Spark."""
-    tasks, partitions = profile_tasks(log), shuffle_partitions(log.sparkSession)
-    # Adaptive execution merges partitions by their shuffled bytes, down to one per core, unless their number is given.
-    is_large = tasks > min(partitions, log.sparkSession.sparkContext.defaultParallelism)
-    return max(tasks, partitions) if is_large else None
+    return bounded_partitions(log.sparkSession, profile_tasks(log))
 
 
 def user_routes(log: DataFrame) -> list[DataFrame]:

@@ -21,7 +21,7 @@ from revisit.operators.activity import (
 )
 from revisit.operators.candidates import with_profile
 from revisit.operators.indicators import Indicators, one_hot
-from revisit.operators.skew import Salts, find_salts, lookup
+from revisit.operators.skew import Salts, find_salts, join_partitions, lookup
 from revisit.schema import AGE_RANGES, BEHAVIOUR_FEATURES, GENDERS, NOT_A_CANDIDATE, PAIR_KEYS
 
 PROFILE_INDICATORS = (Indicators("age_range", "age", AGE_RANGES), Indicators("gender", "g", GENDERS))
@@ -69,11 +69,14 @@ class FeatureTables:
 
     def behaviour(self, candidates: DataFrame, salts: Salts | None = None) -> DataFrame:
         """Add the 32 behaviour features to rows that have ``user_id`` and ``merchant_id``. What is unknown is 0."""
-        salts = salts or find_salts(candidates, PAIR_KEYS)
+        return self._behaviour(candidates, salts or find_salts(candidates, PAIR_KEYS), join_partitions(candidates))
+
+    def _behaviour(self, candidates: DataFrame, salts: Salts, partitions: int | None) -> DataFrame:
         # Every join shuffles what those before it have added, so the narrowest table comes first.
         rows = lookup(candidates, self.non_candidates, ["merchant_id"], salts=salts)
-        rows = lookup(rows, self.pairs, [*self.scope, *PAIR_KEYS], salts=salts)
-        rows = lookup(rows, self.users, [*self.scope, "user_id"], salts=salts)
+        rows = lookup(rows, self.pairs, [*self.scope, *PAIR_KEYS], salts=salts, partitions=partitions)
+        rows = lookup(rows, self.users, [*self.scope, "user_id"], salts=salts, partitions=partitions)
+        # Merchants are mostly few enough for a broadcast, which keeps these tasks and saves the widest shuffle.
         rows = lookup(rows, self.merchants, [*self.scope, "merchant_id"], salts=salts)
         features = (f"coalesce({feature}, 0) AS {feature}" for feature in BEHAVIOUR_FEATURES)
         return rows.selectExpr(*map(quoted, candidates.columns), *features)
@@ -82,7 +85,7 @@ class FeatureTables:
         """Add all 44 features: the behaviour, and indicators for every documented age band and gender."""
         salts = salts or find_salts(candidates, PAIR_KEYS)
         profiled = with_profile(candidates, user_info, salts).drop("has_profile")
-        return one_hot(self.behaviour(profiled, salts), PROFILE_INDICATORS)
+        return one_hot(self._behaviour(profiled, salts, join_partitions(candidates)), PROFILE_INDICATORS)
 
 
 def _per_cutoff(rows: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -6,16 +6,19 @@ import json
 import math
 from base64 import b64encode
 from collections.abc import Hashable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revisit.session import shuffle_partitions
+from revisit.session import bounded_partitions, shuffle_partitions
 
 # A key with about this many log rows is too much for one task.
 HOT_KEY_ROWS = 100_000
 # Joins make candidate rows hundreds of times wider, so far fewer of them are too many.
 HOT_JOIN_ROWS = 10_000
+# A task sorts the rows that it joins, and with their features these take several times the bytes that were shuffled.
+JOIN_ROWS_PER_TASK = 2**18
 _PROBES_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 10_000
 # A key is salted once it would fill this share of an average shuffle partition.
@@ -82,6 +85,18 @@ def _with_parts(frame: DataFrame, salts: Salts) -> DataFrame:
     return frame.withColumn("_parts", F.array_min(F.array(*(F.coalesce(c, F.lit(1)) for c in counts)))).drop(*counts)
 
 
+def join_partitions(rows: DataFrame) -> int | None:
+    """The ``partitions`` of a :func:`lookup` whose tasks do not grow with ``rows``; none if the rows are few."""
+    return bounded_partitions(rows.sparkSession, math.ceil(rows.count() / JOIN_ROWS_PER_TASK))
+
+
+def _dealt_for_join(rows: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Partition rows as a null-safe join on ``keys`` does, so that it need not shuffle them again."""
+    zeros = {key: date(1970, 1, 1) if dict(rows.dtypes)[key] == "date" else 0 for key in keys}
+    parts = (part for key, zero in zeros.items() for part in (F.coalesce(key, F.lit(zero)), F.isnull(key)))
+    return rows.repartition(partitions, *parts)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -89,6 +104,7 @@ def lookup(
     how: str = "left",
     salts: Salts | None = None,
     may_broadcast: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on ``keys``, without leaving a hot key of ``rows`` to one task.
 
@@ -98,12 +114,17 @@ def lookup(
     aggregate on the same keys, being fused with it, is never split. Null-safe equality partitions on
     other expressions. This keeps the join on its own, and shows Spark the true size of ``table``
     before it decides whether to broadcast. Without ``may_broadcast``, both sides are always shuffled.
+
+    A join on integer or date keys may be given its number of ``partitions``. These are neither merged
+    nor split afterwards, so it should be given the ``salts`` too.
     """
     probed = {key: salts[key] for key in keys if key in (salts or {})}
     if probed and all(probed.values()):
         rows = _with_parts(rows, probed).withColumn("_salt", F.expr("pmod(hash(*), _parts)")).drop("_parts")
         table = _with_parts(table, probed).selectExpr("* EXCEPT (_parts)", "explode(sequence(0, _parts - 1)) AS _salt")
         keys = [*keys, "_salt"]
+    if partitions:
+        rows = _dealt_for_join(rows, keys, partitions)
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     table = table if may_broadcast else table.hint("merge")

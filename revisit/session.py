@@ -49,6 +49,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_partitions(spark: SparkSession, tasks: int) -> int | None:
+    """The partitions for a shuffle that needs at least so many ``tasks``; none if Spark can be left to choose."""
+    partitions = shuffle_partitions(spark)
+    # Adaptive execution merges partitions by their shuffled bytes, down to one per core, unless their number is given.
+    return max(tasks, partitions) if tasks > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
     package = Path(__file__).parent
