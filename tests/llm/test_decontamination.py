@@ -70,6 +70,15 @@ def test_a_prefix_is_the_rarest_shingle():
     assert windows.prefixes(np.array([90.0, 2.0, 50.0])).sizes.tolist() == [0, 1, 0]
 
 
+def test_words_are_counted_exactly_without_a_regular_expression(spark, capsys):
+    texts = [f"{char}a{char}{char}Z {char}" for char in map(chr, [*range(256), 0x2003, 0x3000, 0x1F600])]
+    rows = list(enumerate([*texts, None, "", "w", "long " * 300_000]))
+    found = contamination(corpus(spark, rows), benchmark(spark, [(1, "absent")]))
+    assert rows_of(found, "doc_id", "n_words") == [(doc_id, len(split(text))) for doc_id, text in rows]
+    found.explain()
+    assert "regexp" not in capsys.readouterr().out
+
+
 def test_empty_tables(spark):
     assert rows_of(contamination(corpus(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, [], [])]
     assert contamination(corpus(spark, []), benchmark(spark, [(1, "a b")])).isEmpty()
